@@ -45,6 +45,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_c(end) - _c(start)).cast("interval second").cast("decimal(20,6)")
 
 
+def epoch_seconds(ts: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00 wall-clock, zone-free."""
+    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), ts)
+
+
 def month_start(month: Column | str) -> Column:
     """First day of a YYYY-MM month string, as a date."""
     return F.to_date(F.concat(_c(month), F.lit("-01")))
