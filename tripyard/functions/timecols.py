@@ -18,7 +18,7 @@ def _c(c: Column | str) -> Column:
 def month_of(ts: Column | str) -> Column:
     """YYYY-MM of a wall-clock timestamp."""
     ts = _c(ts)
-    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
 def date_of(ts: Column | str) -> Column:

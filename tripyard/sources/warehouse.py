@@ -85,6 +85,40 @@ class Warehouse:
     def read_batch(self, table: str, batch: str) -> DataFrame:
         return self.spark.read.schema(WAREHOUSE[table].spark_schema).parquet(self.batch_path(table, batch))
 
+    # -- load ledger and ids --------------------------------------------------
+    def load_status(self, batch: str) -> str | None:
+        """'loaded' or 'rejected' as recorded for a fact batch, None if never finished."""
+        return fs.read_text(self.spark, f"{self.root}/_loads/{batch}")
+
+    def record_load(self, batch: str, status: str) -> None:
+        fs.write_text(self.spark, f"{self.root}/_loads/{batch}", status)
+
+    def next_trip_id(self) -> int:
+        """Largest stored or loaded trip_id plus one (1 for an empty fact).
+
+        Each loaded batch records its largest id next to its data, so only the
+        stored fact (once per warehouse object) and unmarked batches are scanned.
+        """
+        if not hasattr(self, "_stored_max"):
+            m = None
+            if self.stored_trips is not None:
+                m = self.stored_trips.agg(F.max("trip_id")).first()[0]
+            self._stored_max = m
+        best = self._stored_max
+        for b in self.batches("trips"):
+            text = fs.read_text(self.spark, f"{self.batch_path('trips', b)}/_MAXID")
+            if text is None or text.strip() == "":
+                m = self.read_batch("trips", b).agg(F.max("trip_id")).first()[0]
+            else:
+                m = None if text.strip() == "none" else int(text)
+            if m is not None and (best is None or m > best):
+                best = m
+        return 1 if best is None else int(best) + 1
+
+    def mark_max_id(self, batch: str) -> None:
+        m = self.read_batch("trips", batch).agg(F.max("trip_id")).first()[0]
+        fs.write_text(self.spark, f"{self.batch_path('trips', batch)}/_MAXID", "none" if m is None else str(int(m)))
+
     # -- writes -------------------------------------------------------------
     def write_batch(self, table: str, df: DataFrame, batch: str) -> None:
         """Write (or rewrite) one batch of a table; no checks."""
