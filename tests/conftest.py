@@ -34,3 +34,14 @@ def small():
 @pytest.fixture(scope="session")
 def odd():
     return data_dir("odd")
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of a DataFrame, as explain() prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()

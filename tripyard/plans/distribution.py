@@ -59,19 +59,46 @@ FROM w GROUP BY RatecodeID
 """
 
 
-def approx_fare_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of fares per rate code.
+APPROX_PERCENTILES = [("p50", 50, 100), ("p90", 90, 100), ("p99", 99, 100)]
 
-    Each value is a fare of the group whose rank lies within n / accuracy of the
-    target rank (Spark's percentile_approx guarantee); trips is exact.
+
+def approx_fare_quantiles(spark: SparkSession, root: str, method: str = "counts", accuracy: int = 10_000) -> DataFrame:
+    """Median, 90th and 99th percentile of fares per rate code, each a fare of the group.
+
+    ``method="counts"`` (default) counts fares per (rate code, fare value) and
+    picks the value holding the rank nearest p * n, so the rank error is at most
+    half a rank; the work is bounded by the number of distinct cent amounts.
+    ``method="sketch"`` uses Spark's mergeable percentile_approx sketch
+    (rank error at most n / accuracy, constant memory per group), the choice
+    when a group holds too many distinct values to count.  trips is exact.
     """
-    q = F.percentile_approx("fare_amount", [0.5, 0.9, 0.99], accuracy)
-    return (
-        clean_trip_records(spark, root)
-        .groupBy(F.col("RatecodeID").alias("rate_code_id"))
-        .agg(F.count(F.lit(1)).alias("trips"), q.alias("q"))
-        .select("rate_code_id", "trips", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+    clean = clean_trip_records(spark, root)
+    if method == "sketch":
+        q = F.percentile_approx("fare_amount", [num / den for _, num, den in APPROX_PERCENTILES], accuracy)
+        return (
+            clean.groupBy(F.col("RatecodeID").alias("rate_code_id"))
+            .agg(F.count(F.lit(1)).alias("trips"), q.alias("q"))
+            .select("rate_code_id", "trips", *[F.col("q")[i].alias(n) for i, (n, _, _) in enumerate(APPROX_PERCENTILES)])
+        )
+    counts = clean.groupBy("RatecodeID", "fare_amount").agg(F.count(F.lit(1)).alias("c"))
+    upto = Window.partitionBy("RatecodeID").orderBy("fare_amount").rowsBetween(Window.unboundedPreceding, 0)
+    cum = counts.select(
+        "RatecodeID",
+        "fare_amount",
+        F.sum("c").over(upto).alias("cum"),
+        F.sum("c").over(Window.partitionBy("RatecodeID")).alias("n"),
     )
+    # Nearest rank to p * n, in exact integer arithmetic, kept within 1..n.
+    picks = [
+        F.min(
+            F.when(
+                F.col("cum") >= F.greatest(F.lit(1), F.expr(f"(n * {num} * 2 + {den}) div ({den} * 2)")),
+                F.col("fare_amount"),
+            )
+        ).alias(name)
+        for name, num, den in APPROX_PERCENTILES
+    ]
+    return cum.groupBy(F.col("RatecodeID").alias("rate_code_id")).agg(F.max("n").alias("trips"), *picks)
 
 
 def approx_distinct_od_pairs(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
