@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.oracle import run_sql
+from tests.duckdb_check import run_sql
 from tripyard.functions.timecols import seconds_between
 from tripyard.plans import graph, learning
 from tripyard.plans.common import CLEAN_TRIPS_SQL, clean_trip_records

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import data_dir
-from tests.oracle import assert_same_rows
+from tests.duckdb_check import assert_same_rows
 from tripyard.plans import demand, distribution, lake_jobs, quality, revenue, stream_jobs, warehouse_jobs, zones
 
 REPORTS = [
