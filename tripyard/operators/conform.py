@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.joins import bounded_broadcast
 from tripyard.operators.constraints import domain_violations
 from tripyard.schema import FACT_NAMES, RAW_TO_FACT, TRIPS
 from tripyard.session import ensure_checkpoint_dir
@@ -57,29 +56,35 @@ def assign_serial_ids(
     tiebreaker, so even a third of the data made of identical rows spreads over
     many tasks), sorted within each partition and numbered there.  The numbered
     rows are checkpointed to the shared checkpoint folder so the numbering is
-    computed once; per-partition counts then give each partition its offset.
-    No task sees more than its range and the driver only sees one count per
-    partition.
+    computed once; the row count of each partition (one number per partition,
+    the only thing that reaches the driver) gives each partition its offset.
     """
+    return assign_serial_ids_with_count(df, start, id_column, num_partitions)[0]
+
+
+def assign_serial_ids_with_count(
+    df: DataFrame, start: int | F.Column, id_column: str = "trip_id", num_partitions: int | None = None
+) -> tuple[DataFrame, int]:
+    """As assign_serial_ids, also returning the number of rows numbered."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = fact_order(df)
     tagged = df.withColumn("__tb", F.monotonically_increasing_id())
     ranged = tagged.repartitionByRange(n, *order, F.col("__tb")).sortWithinPartitions(*order, F.col("__tb"))
-    pid = F.spark_partition_id()
-    numbered = ranged.withColumn("__pid", pid).withColumn(
+    numbered = ranged.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__pos", F.monotonically_increasing_id() - F.shiftleft(F.col("__pid").cast("bigint"), 33)
     )
     numbered = numbered.checkpoint(eager=True)
-    sizes = numbered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    sizes = dict(numbered.groupBy("__pid").count().collect())
+    offsets, total = [], 0
+    for pid in range(max(sizes, default=-1) + 1):
+        offsets.append(total)
+        total += sizes.get(pid, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]), F.col("__pid") + 1)
     start_col = start if isinstance(start, F.Column) else F.lit(start)
-    out = numbered.join(bounded_broadcast(offsets), "__pid").withColumn(
-        id_column, (start_col + F.col("__off") + F.col("__pos")).cast("bigint")
-    )
-    return out.select(id_column, *[c for c in df.columns])
+    out = numbered.withColumn(id_column, (start_col + offset + F.col("__pos")).cast("bigint"))
+    return out.select(id_column, *[c for c in df.columns]), total
 
 
 def next_id(stored: DataFrame | None, id_column: str = "trip_id") -> int:

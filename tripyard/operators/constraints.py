@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.joins import bounded_broadcast
+from tripyard.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from tripyard.schema import TableSpec
 
 INT_MIN, INT_MAX = -2147483648, 2147483647
@@ -79,19 +79,39 @@ def check_column_domains(
     return long.select(*group_by, "v.column_name", "v.violations").where(F.col("violations") > 0)
 
 
-def with_missing_parent_flags(df: DataFrame, references: list[tuple[str, DataFrame, str]]) -> DataFrame:
+def prepare_parent_keys(references: list[tuple[str, DataFrame, str]]) -> list[tuple[str, DataFrame, str]]:
+    """Distinct non-NULL parent keys per reference, hinted for broadcast after one size check.
+
+    Parents are code lists and zone lookups; the check counts all of them at
+    once, and beyond the bound the joins are left to the planner.
+    """
+    keyed = []
+    for i, (column, parent, key) in enumerate(references):
+        tag = f"__parent_{i}"
+        keys = parent.select(F.col(key).cast("bigint").alias(tag)).where(F.col(tag).isNotNull()).distinct()
+        keyed.append((column, keys, tag))
+    total = None
+    for _, keys, tag in keyed:
+        part = keys.select(F.col(tag).alias("k"))
+        total = part if total is None else total.unionByName(part)
+    small = total is None or total.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    return [(c, F.broadcast(k) if small else k, t) for c, k, t in keyed]
+
+
+def with_missing_parent_flags(
+    df: DataFrame, references: list[tuple[str, DataFrame, str]], prepared: bool = False
+) -> DataFrame:
     """Add ``missing_<column>``: the row's non-NULL key has no parent row.
 
-    ``references`` lists (column, parent DataFrame, parent key).  Parents are
-    code lists and zone lookups, so each is broadcast after its size is checked
-    and the fact is scanned once, without a shuffle.
+    ``references`` lists (column, parent DataFrame, parent key), or the output
+    of ``prepare_parent_keys`` with ``prepared=True``.  The parents are small
+    and broadcast, so the fact is scanned once, without a shuffle.
     """
+    refs = references if prepared else prepare_parent_keys(references)
     out = df
-    for i, (column, parent, parent_key) in enumerate(references):
-        tag = f"__parent_{i}"
-        keys = parent.select(F.col(parent_key).cast("bigint").alias(tag)).where(F.col(tag).isNotNull()).distinct()
-        keys = bounded_broadcast(keys.withColumn(tag + "_hit", F.lit(True)))
-        out = out.join(keys, out[column].cast("bigint") == keys[tag], "left")
+    for column, keys, tag in refs:
+        hits = keys.withColumn(tag + "_hit", F.lit(True))
+        out = out.join(hits, out[column].cast("bigint") == hits[tag], "left")
         out = out.withColumn(f"missing_{column}", F.col(column).isNotNull() & F.col(tag + "_hit").isNull()).drop(
             tag, tag + "_hit"
         )

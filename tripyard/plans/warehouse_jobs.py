@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.money import MONEY, cents
 from tripyard.functions.timecols import month_of
-from tripyard.operators.conform import assign_serial_ids, conform_trips, next_id, renamed_trips
-from tripyard.operators.constraints import check_column_domains, check_primary_key, is_orphan, with_missing_parent_flags
+from tripyard.operators.conform import assign_serial_ids, assign_serial_ids_with_count, conform_trips, next_id, renamed_trips
+from tripyard.operators.constraints import (
+    check_column_domains,
+    check_primary_key,
+    is_orphan,
+    prepare_parent_keys,
+    with_missing_parent_flags,
+)
 from tripyard.operators.dimensions import (
     build_borough_dimension,
     build_location_dimension,
@@ -324,6 +330,7 @@ def load_fact_month(
     month: str,
     quarantine_root: str,
     batch: str | None = None,
+    prepared: bool = False,
 ) -> DataFrame:
     """Load one month of clean trips into the trips table; returns the appended rows.
 
@@ -342,14 +349,15 @@ def load_fact_month(
         warehouse.record_load(batch, "rejected")
         return spark.createDataFrame([], TRIPS.spark_schema)
     cols = [c for c, _, _ in references]
-    flagged = with_missing_parent_flags(conform_trips(clean), references)
+    flagged = with_missing_parent_flags(conform_trips(clean), references, prepared=prepared)
     failed = F.filter(F.array(*[F.when(F.col(f"missing_{c}"), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
     orphans = flagged.where(is_orphan(cols)).select(*FACT_NAMES, failed.alias("failed_keys"))
     lake.write_month(orphans, quarantine_root, month)
     loadable = flagged.where(~is_orphan(cols)).select(*FACT_NAMES)
-    numbered = assign_serial_ids(loadable, warehouse.next_trip_id())
+    start = warehouse.next_trip_id()
+    numbered, count = assign_serial_ids_with_count(loadable, start)
     warehouse.write_batch("trips", numbered, batch)
-    warehouse.mark_max_id(batch)
+    warehouse.mark_max_id(batch, start + count - 1 if count else None)
     warehouse.record_load(batch, "loaded")
     return warehouse.read_batch("trips", batch)
 
@@ -375,11 +383,14 @@ def resume_fact_loads(
     so a resumed run numbers exactly as an uninterrupted one.
     """
     loaded = []
+    done = set(warehouse.batches("trips"))
+    parents = None
     for m in sorted(months):
-        if warehouse.has_batch("trips", m) or warehouse.load_status(m) == "rejected":
+        if m in done or warehouse.load_status(m) == "rejected":
             continue
+        parents = parents or prepare_parent_keys(references)
         src = clean_months[m] if isinstance(clean_months, dict) else clean_months
-        load_fact_month(warehouse, src, references, m, quarantine_root, batch=m)
+        load_fact_month(warehouse, src, parents, m, quarantine_root, batch=m, prepared=True)
         loaded.append(m)
     return loaded
 

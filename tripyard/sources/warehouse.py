@@ -115,8 +115,9 @@ class Warehouse:
                 best = m
         return 1 if best is None else int(best) + 1
 
-    def mark_max_id(self, batch: str) -> None:
-        m = self.read_batch("trips", batch).agg(F.max("trip_id")).first()[0]
+    def mark_max_id(self, batch: str, max_id: int | None = -1) -> None:
+        """Record a committed fact batch's largest id (computed from the batch when not given)."""
+        m = self.read_batch("trips", batch).agg(F.max("trip_id")).first()[0] if max_id == -1 else max_id
         fs.write_text(self.spark, f"{self.batch_path('trips', batch)}/_MAXID", "none" if m is None else str(int(m)))
 
     # -- writes -------------------------------------------------------------

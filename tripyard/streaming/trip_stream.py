@@ -26,8 +26,8 @@ from tripyard.functions.joins import bounded_broadcast
 from tripyard.functions.money import MONEY, cents
 from tripyard.functions.timecols import hour_start, month_start
 from tripyard.operators.cleaning import clean_trips
-from tripyard.operators.conform import assign_serial_ids, conform_trips
-from tripyard.operators.constraints import is_orphan, with_missing_parent_flags
+from tripyard.operators.conform import assign_serial_ids_with_count, conform_trips
+from tripyard.operators.constraints import is_orphan, prepare_parent_keys, with_missing_parent_flags
 from tripyard.schema import FACT_NAMES, RAW_NAMES_WITH_MONTH, RAW_SCHEMA
 from tripyard.sources import lake
 from tripyard.sources.warehouse import Warehouse
@@ -180,18 +180,21 @@ def stream_fact_append(
     reuse or skip an id.  Orphans go to the quarantine zone under the same name.
     """
     cols = [c for c, _, _ in references]
+    parents = prepare_parent_keys(references)
 
     def load(batch: DataFrame, epoch: int) -> None:
         name = f"stream-{epoch:012d}"
         if warehouse.has_batch("trips", name):
             return
-        flagged = with_missing_parent_flags(conform_trips(batch), references)
+        flagged = with_missing_parent_flags(conform_trips(batch), parents, prepared=True)
         failed = F.filter(F.array(*[F.when(F.col(f"missing_{c}"), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
         orphans = flagged.where(is_orphan(cols)).select(*FACT_NAMES, failed.alias("failed_keys"))
         lake.overwrite_parquet(orphans, f"{quarantine_root.rstrip('/')}/batch={name}")
         loadable = flagged.where(~is_orphan(cols)).select(*FACT_NAMES)
-        warehouse.write_batch("trips", assign_serial_ids(loadable, warehouse.next_trip_id()), name)
-        warehouse.mark_max_id(name)
+        start = warehouse.next_trip_id()
+        numbered, count = assign_serial_ids_with_count(loadable, start)
+        warehouse.write_batch("trips", numbered, name)
+        warehouse.mark_max_id(name, start + count - 1 if count else None)
 
     rows = clean_trips(raw_stream(spark, raw_root))
     w = rows.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
