@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.functions.text import MISSING_TOKENS, SENTINELS, UNKNOWN, null_if_missing, strip_whitespace
+from tripyard.schema import DEFAULT_PAYMENT_CODES, DEFAULT_RATE_CODES, DEFAULT_VENDOR_CODES
 
 LOOKUP_TEXT_COLUMNS = ("Borough", "Zone", "service_zone")
 
@@ -130,3 +131,13 @@ def code_batches(vendor_codes: DataFrame, rate_codes: DataFrame, payment_codes:
             F.col("payment_type_id").cast("int"), F.col("payment_name").cast("string")
         ),
     }
+
+
+def published_code_lists(spark) -> dict[str, DataFrame]:
+    """The published vendor, rate-code and payment lists as code-list tables, for a
+    warehouse seeded without code-list files (a few fixed rows each)."""
+    return {
+        "vendor_codes": spark.createDataFrame(DEFAULT_VENDOR_CODES, "vendor_id int, vendor_name string"),
+        "rate_codes": spark.createDataFrame(DEFAULT_RATE_CODES, "rate_code_id int, rate_name string"),
+        "payment_codes": spark.createDataFrame(DEFAULT_PAYMENT_CODES, "payment_type_id int, payment_name string"),
+    }

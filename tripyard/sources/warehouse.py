@@ -26,6 +26,26 @@ from tripyard.sources.lake import SUCCESS, overwrite_parquet
 BATCH = "batch"
 
 
+def create_catalog_tables(spark: SparkSession, database: str, location: str) -> list[str]:
+    """Declare the six warehouse tables in the session catalog as Parquet tables under ``location``.
+
+    Column types come from the table specs, ``VARCHAR(n)`` included, so Spark
+    enforces the string lengths on insert.  Parquet tables accept no primary or
+    foreign keys; those rules are checked by ``Warehouse.insert_rows`` before
+    every write.  Returns the qualified table names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = []
+    for name, spec in WAREHOUSE.items():
+        qualified = f"{database}.{name}"
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({spec.ddl()}) USING parquet "
+            f"LOCATION '{location.rstrip('/')}/{name}'"
+        )
+        names.append(qualified)
+    return names
+
+
 @dataclass
 class InsertResult:
     table: str
