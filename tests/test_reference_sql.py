@@ -45,6 +45,7 @@ REPORTS = [
     (quality.implausible_trip_flags, quality.IMPLAUSIBLE_TRIP_FLAGS_SQL),
     (quality.check_trip_foreign_keys, quality.CHECK_TRIP_FOREIGN_KEYS_SQL),
     (quality.load_reconciliation, quality.LOAD_RECONCILIATION_SQL),
+    (quality.lookup_quality_report, quality.LOOKUP_QUALITY_REPORT_SQL),
     (warehouse_jobs.normalize_lookup_text, warehouse_jobs.NORMALIZED_ZONE_LOOKUP_SQL),
     (warehouse_jobs.borough_dimension, warehouse_jobs.BOROUGH_ROWS_SQL),
     (warehouse_jobs.location_dimension, warehouse_jobs.LOCATION_ROWS_SQL),

@@ -68,7 +68,8 @@ def assign_serial_ids_with_count(
     """As assign_serial_ids, also returning the number of rows numbered."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # At least one range per core: each range is sorted by a single task.
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     order = fact_order(df)
     tagged = df.withColumn("__tb", F.monotonically_increasing_id())
     ranged = tagged.repartitionByRange(n, *order, F.col("__tb")).sortWithinPartitions(*order, F.col("__tb"))

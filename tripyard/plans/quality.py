@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.money import MONEY, cents
@@ -278,3 +278,87 @@ SELECT source_month, count(*) AS raw_rows, count(*) FILTER (WHERE is_clean) AS c
        count(*) FILTER (WHERE is_clean AND NOT orphan AND RatecodeID IS NULL) AS null_rate_code_rows
 FROM f GROUP BY 1
 """
+
+
+def lookup_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Problems in the zone lookup that the dimension build has to absorb, one row per
+    (LocationID, column, issue, value) with the number of lookup rows carrying it.
+
+    Issues: missing_value (NULL, a missing-value token or 'NV'), padded_borough
+    (outer white space), case_variant_borough (same name in another case),
+    repeated_location_id, repeated_zone_name, too_long (beyond the warehouse
+    column's VARCHAR length).  The lookup is small; every issue is one
+    aggregation over it.
+    """
+    from tripyard.functions.text import MISSING_TOKENS, SENTINELS, strip_whitespace
+    from tripyard.operators.dimensions import normalize_lookup
+
+    lk = tables.zone_lookup(spark, root)
+    text = ["Borough", "Zone", "service_zone"]
+
+    def issue(df: DataFrame, column: str, name: str, value) -> DataFrame:
+        return df.select(
+            "LocationID", F.lit(column).alias("column_name"), F.lit(name).alias("issue"), value.cast("string").alias("value")
+        )
+
+    parts = []
+    for c in text:
+        missing = F.col(c).isNull() | F.col(c).isin(*(MISSING_TOKENS + SENTINELS))
+        parts.append(issue(lk.where(missing), c, "missing_value", F.col(c)))
+    parts.append(issue(lk.where(strip_whitespace("Borough") != F.col("Borough")), "Borough", "padded_borough", F.col("Borough")))
+    norm = normalize_lookup(lk)
+    names = norm.select("Borough").distinct()
+    variants = names.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(F.lower("Borough")))).where("n > 1")
+    parts.append(issue(norm.join(variants.select("Borough"), "Borough", "left_semi"), "Borough", "case_variant_borough", F.col("Borough")))
+    repeated_ids = lk.groupBy("LocationID").count().where("count > 1").select("LocationID")
+    parts.append(issue(lk.join(repeated_ids, "LocationID", "left_semi"), "LocationID", "repeated_location_id", F.col("LocationID")))
+    zone_ids = norm.groupBy("Zone").agg(F.countDistinct("LocationID").alias("ids")).where("ids > 1").select("Zone")
+    parts.append(issue(norm.join(zone_ids, "Zone", "left_semi"), "Zone", "repeated_zone_name", F.col("Zone")))
+    for c, n in (("Zone", 100), ("service_zone", 50), ("Borough", 50)):
+        parts.append(issue(norm.where(F.char_length(F.rtrim(c)) > n), c, "too_long", F.col(c)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("LocationID", "column_name", "issue", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _lookup_issue_sql() -> str:
+    from tripyard.plans.common import _TOKENS_SQL
+
+    parts = [
+        f"SELECT LocationID, '{c}' AS column_name, 'missing_value' AS issue, CAST({c} AS VARCHAR) AS value FROM zone_lookup "
+        f"WHERE {c} IS NULL OR {c} IN ({_TOKENS_SQL}, 'NV')"
+        for c in ("Borough", "Zone", "service_zone")
+    ]
+    parts.append(
+        "SELECT LocationID, 'Borough', 'padded_borough', Borough FROM zone_lookup "
+        "WHERE regexp_replace(Borough, '^\\s+|\\s+$', '', 'g') <> Borough"
+    )
+    parts.append(
+        "SELECT LocationID, 'Borough', 'case_variant_borough', Borough FROM lk WHERE Borough IN ("
+        "SELECT Borough FROM (SELECT DISTINCT Borough FROM lk) "
+        "QUALIFY count(*) OVER (PARTITION BY lower(Borough)) > 1)"
+    )
+    parts.append(
+        "SELECT LocationID, 'LocationID', 'repeated_location_id', CAST(LocationID AS VARCHAR) FROM zone_lookup "
+        "WHERE LocationID IN (SELECT LocationID FROM zone_lookup GROUP BY 1 HAVING count(*) > 1)"
+    )
+    parts.append(
+        "SELECT LocationID, 'Zone', 'repeated_zone_name', Zone FROM lk "
+        "WHERE Zone IN (SELECT Zone FROM lk GROUP BY 1 HAVING count(DISTINCT LocationID) > 1)"
+    )
+    for c, n in (("Zone", 100), ("service_zone", 50), ("Borough", 50)):
+        parts.append(f"SELECT LocationID, '{c}', 'too_long', {c} FROM lk WHERE length(rtrim({c})) > {n}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _lookup_quality_report_sql() -> str:
+    from tripyard.plans.common import NORMALIZED_LOOKUP_SQL
+
+    return (
+        f"WITH {NORMALIZED_LOOKUP_SQL}, issues AS ({_lookup_issue_sql()}) "
+        "SELECT LocationID, column_name, issue, value, count(*) AS rows FROM issues GROUP BY ALL"
+    )
+
+
+LOOKUP_QUALITY_REPORT_SQL = _lookup_quality_report_sql()

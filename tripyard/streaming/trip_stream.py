@@ -33,8 +33,12 @@ from tripyard.sources import lake
 from tripyard.sources.warehouse import Warehouse
 
 
-def raw_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int = 8) -> DataFrame:
-    """The raw zone as a stream of rows, files taken in arrival order."""
+def raw_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """The raw zone as a stream of rows, files taken in arrival order.
+
+    ``max_files_per_trigger`` bounds a micro-batch; a month lands as many part
+    files, so the bound is set well above one file.
+    """
     return (
         spark.readStream.schema(RAW_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
