@@ -98,7 +98,7 @@ def tip_rate_by_payment(spark: SparkSession, root: str) -> DataFrame:
         .agg(
             F.sum("trips").alias("trips"),
             F.sum("tipped").alias("tipped_trips"),
-            (F.sum("rate_sum") / F.sum("rate_n")).alias("mean_tip_rate"),
+            F.try_divide(F.sum("rate_sum"), F.sum("rate_n")).alias("mean_tip_rate"),
         )
     )
 

@@ -205,10 +205,10 @@ def airport_trip_summary(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("source_month")
         .agg(
             F.sum("trips").alias("trips"),
-            (F.sum("fare") / F.sum("fare_n")).alias("mean_fare"),
-            (F.sum("tip") / F.sum("tip_n")).alias("mean_tip"),
+            F.try_divide(F.sum("fare"), F.sum("fare_n")).alias("mean_fare"),
+            F.try_divide(F.sum("tip"), F.sum("tip_n")).alias("mean_tip"),
             (F.sum("fee_trips") / F.sum("trips")).alias("fee_share"),
-            (F.sum("miles") / F.sum("miles_n")).alias("mean_distance"),
+            F.try_divide(F.sum("miles"), F.sum("miles_n")).alias("mean_distance"),
         )
     )
 
