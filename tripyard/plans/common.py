@@ -32,7 +32,7 @@ def pickup_zone_labels(spark: SparkSession, root: str) -> DataFrame:
 
 # Shared pieces of the reference SQL (DuckDB dialect) used to test the reports.
 # The token list is the missing-value list of the lookup normalisation.
-_TOKENS_SQL = (
+MISSING_TOKENS_SQL = (
     "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
     "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
 )
@@ -54,10 +54,10 @@ clean AS (
 NORMALIZED_LOOKUP_SQL = f"""
 lk AS (
   SELECT LocationID,
-    regexp_replace(CASE WHEN Borough IS NULL OR Borough IN ({_TOKENS_SQL}, 'NV') THEN 'Unknown' ELSE Borough END,
+    regexp_replace(CASE WHEN Borough IS NULL OR Borough IN ({MISSING_TOKENS_SQL}, 'NV') THEN 'Unknown' ELSE Borough END,
                    '^\\s+|\\s+$', '', 'g') AS Borough,
-    CASE WHEN Zone IS NULL OR Zone IN ({_TOKENS_SQL}, 'NV') THEN 'Unknown' ELSE Zone END AS Zone,
-    CASE WHEN service_zone IS NULL OR service_zone IN ({_TOKENS_SQL}, 'NV') THEN 'Unknown' ELSE service_zone END
+    CASE WHEN Zone IS NULL OR Zone IN ({MISSING_TOKENS_SQL}, 'NV') THEN 'Unknown' ELSE Zone END AS Zone,
+    CASE WHEN service_zone IS NULL OR service_zone IN ({MISSING_TOKENS_SQL}, 'NV') THEN 'Unknown' ELSE service_zone END
       AS service_zone
   FROM zone_lookup
 )"""

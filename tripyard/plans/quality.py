@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.money import MONEY, cents
 from tripyard.functions.rules import clean_condition
+from tripyard.functions.text import MISSING_TOKENS, SENTINELS, strip_whitespace
 from tripyard.functions.timecols import month_of, seconds_between
 from tripyard.operators.cleaning import rejections_by_rule
 from tripyard.operators.constraints import check_foreign_keys, is_orphan, with_missing_parent_flags
-from tripyard.plans.common import CLEAN_PREDICATE_SQL, CLEAN_TRIPS_SQL, clean_trip_records
+from tripyard.operators.dimensions import normalize_lookup
+from tripyard.plans.common import (
+    MISSING_TOKENS_SQL,
+    CLEAN_PREDICATE_SQL,
+    CLEAN_TRIPS_SQL,
+    NORMALIZED_LOOKUP_SQL,
+    clean_trip_records,
+)
 from tripyard.schema import RAW_COLUMNS, RAW_FOREIGN_KEYS, RAW_NAMES_WITH_MONTH
 from tripyard.sources import tables
 
@@ -290,9 +298,6 @@ def lookup_quality_report(spark: SparkSession, root: str) -> DataFrame:
     column's VARCHAR length).  The lookup is small; every issue is one
     aggregation over it.
     """
-    from tripyard.functions.text import MISSING_TOKENS, SENTINELS, strip_whitespace
-    from tripyard.operators.dimensions import normalize_lookup
-
     lk = tables.zone_lookup(spark, root)
     text = ["Borough", "Zone", "service_zone"]
 
@@ -323,11 +328,9 @@ def lookup_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lookup_issue_sql() -> str:
-    from tripyard.plans.common import _TOKENS_SQL
-
     parts = [
         f"SELECT LocationID, '{c}' AS column_name, 'missing_value' AS issue, CAST({c} AS VARCHAR) AS value FROM zone_lookup "
-        f"WHERE {c} IS NULL OR {c} IN ({_TOKENS_SQL}, 'NV')"
+        f"WHERE {c} IS NULL OR {c} IN ({MISSING_TOKENS_SQL}, 'NV')"
         for c in ("Borough", "Zone", "service_zone")
     ]
     parts.append(
@@ -353,8 +356,6 @@ def _lookup_issue_sql() -> str:
 
 
 def _lookup_quality_report_sql() -> str:
-    from tripyard.plans.common import NORMALIZED_LOOKUP_SQL
-
     return (
         f"WITH {NORMALIZED_LOOKUP_SQL}, issues AS ({_lookup_issue_sql()}) "
         "SELECT LocationID, column_name, issue, value, count(*) AS rows FROM issues GROUP BY ALL"

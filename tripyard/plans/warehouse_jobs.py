@@ -7,6 +7,8 @@ from the input tables and read the result back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -363,8 +365,7 @@ def load_fact_month(
 
 
 def fs_token() -> str:
-    import uuid
-
+    """A short random suffix for batch names of repeatable loads."""
     return uuid.uuid4().hex[:8]
 
 
