@@ -65,6 +65,24 @@ def delete(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def _normal(uri: str) -> str:
+    """One spelling per location: ``file:///x`` and ``file:/x`` compare equal."""
+    uri = uri.rstrip("/")
+    return "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
+
+
 def is_under(spark: SparkSession, child: str, parent: str) -> bool:
     c, p = qualify(spark, child), qualify(spark, parent)
     return c == p or c.startswith(p + "/")
+
+
+def any_under(spark: SparkSession, uris: list[str], parent: str) -> str | None:
+    """The first of ``uris`` (fully qualified, as Spark lists input files) lying under
+    ``parent``, or None.  The parent is qualified once; the rest is string work,
+    so a listing of many files costs no file-system calls."""
+    p = _normal(qualify(spark, parent))
+    for u in uris:
+        n = _normal(u)
+        if n == p or n.startswith(p + "/"):
+            return u
+    return None

@@ -44,9 +44,9 @@ def overwrite_parquet(df: DataFrame, uri: str) -> None:
     Spark would delete its own input first and then fail.
     """
     spark = df.sparkSession
-    for f in df.inputFiles():
-        if fs.is_under(spark, f, uri):
-            raise ValueError(f"refusing to overwrite {uri}: it holds the job's input {f}")
+    clash = fs.any_under(spark, df.inputFiles(), uri)
+    if clash:
+        raise ValueError(f"refusing to overwrite {uri}: it holds the job's input {clash}")
     df.write.mode("overwrite").parquet(uri)
     if not fs.exists(spark, f"{uri.rstrip('/')}/{SUCCESS}"):
         # Committers that skip the marker: write it ourselves after the commit.
