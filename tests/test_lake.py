@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 
@@ -69,7 +70,7 @@ def test_backfill_redoes_half_written_months_and_skips_complete_ones(spark, tmp_
     assert backfill_clean_zone(spark, raw, clean) == ["2024-01", "2024-02"]
     expected = _rows(lake.read_zone(spark, clean))
     # Simulate a stop in the middle of writing February: the marker is gone and a stray file is left.
-    fs.delete(spark, lake.month_path(clean, "2024-02") + "/_SUCCESS")
+    os.remove(os.path.join(lake.month_path(clean, "2024-02"), "_SUCCESS"))
     fs.write_text(spark, lake.month_path(clean, "2024-02") + "/part-stray.parquet", "partial")
     assert lake.zone_months(spark, clean) == ["2024-01"]
     assert backfill_clean_zone(spark, raw, clean) == ["2024-02"]

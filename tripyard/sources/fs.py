@@ -58,13 +58,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove a path this library created in the same run (recursive)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def _normal(uri: str) -> str:
     """One spelling per location: ``file:///x`` and ``file:/x`` compare equal."""
     uri = uri.rstrip("/")
