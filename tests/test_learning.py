@@ -81,3 +81,34 @@ def test_clusters_give_every_zone_one_cluster(spark):
     zones = clean_trip_records(spark, root).where("PULocationID IS NOT NULL").select("PULocationID").distinct().count()
     assert c.count() == zones == c.select("PULocationID").distinct().count()
     assert {r.cluster for r in c.collect()} <= {0, 1, 2}
+
+
+def test_forecast_equals_the_seasonal_mean_computed_directly(spark):
+    root = data_dir("odd")
+    got = {(r.PULocationID, r.hour_start): r.forecast_trips for r in learning.forecast_zone_demand(spark, root).collect()}
+    _, rows = run_sql(
+        root,
+        f"""WITH {CLEAN_TRIPS_SQL},
+        ws AS (SELECT last_day(CAST(max(source_month) || '-01' AS DATE)) + 1 AS d FROM clean),
+        recent AS (SELECT PULocationID, isodow(tpep_pickup_datetime) AS wd, hour(tpep_pickup_datetime) AS h
+                   FROM clean, ws WHERE PULocationID IS NOT NULL
+                     AND CAST(tpep_pickup_datetime AS DATE) >= ws.d - 56 AND CAST(tpep_pickup_datetime AS DATE) < ws.d),
+        zones AS (SELECT DISTINCT PULocationID FROM recent),
+        cells AS (SELECT z.PULocationID, ws.d + INTERVAL (i // 24) DAY + INTERVAL (i % 24) HOUR AS ts
+                  FROM zones z, ws, range(168) t(i))
+        SELECT c.PULocationID, c.ts,
+               (SELECT count(*) FROM recent r WHERE r.PULocationID = c.PULocationID
+                  AND r.wd = isodow(c.ts) AND r.h = hour(c.ts)) / 8.0
+        FROM cells c""",
+    )
+    assert len(got) == len(rows)
+    for z, ts, v in rows:
+        assert abs(got[(z, ts)] - v) < 1e-9
+
+
+def test_tip_model_is_no_worse_than_the_majority_class(spark):
+    root = data_dir("sf0.01")
+    out = learning.predict_tip_given(spark, root).where("tipped IS NOT NULL")
+    acc = out.select(F.avg((F.col("predicted_tip") == F.col("tipped")).cast("double"))).first()[0]
+    rate = out.select(F.avg(F.col("tipped").cast("double"))).first()[0]
+    assert acc >= max(rate, 1 - rate) - 0.02
