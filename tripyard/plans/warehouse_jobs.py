@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.money import MONEY, cents
-from tripyard.functions.timecols import month_of
+from tripyard.functions.joins import bounded_broadcast
+from tripyard.functions.timecols import date_of, month_of
 from tripyard.operators.conform import assign_serial_ids, assign_serial_ids_with_count, conform_trips, next_id, renamed_trips
 from tripyard.operators.constraints import (
     check_column_domains,
@@ -546,14 +547,22 @@ def reload_duplicate_detection(spark: SparkSession, root: str) -> DataFrame:
     """Per source month: conformed rows and how many equal a stored fact row on all 18 columns.
 
     Both sides are first collapsed to distinct rows (with counts on the new
-    side), so a row repeated many times is one join key, not a skewed one.
+    side), so a row repeated many times is one join key, not a skewed one, and
+    the stored fact is first cut to the pickup dates the new rows have.
     """
     new = (
         conform_trips(clean_trip_records(spark, root), keep=["source_month"])
         .groupBy("source_month", *FACT_NAMES)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    stored = tables.warehouse_trips(spark, root).select(*FACT_NAMES).distinct()
+    # Only stored rows on a pickup date of the new rows can match; the dates are
+    # few (bounded by the calendar), so they prune the stored fact before its shuffle.
+    dates = new.select(date_of("pickup_datetime").alias("__d")).distinct()
+    stored_all = tables.warehouse_trips(spark, root).select(*FACT_NAMES)
+    stored = (
+        stored_all.join(bounded_broadcast(dates), date_of(stored_all["pickup_datetime"]).eqNullSafe(F.col("__d")), "left_semi")
+        .distinct()
+    )
     a, b = new.alias("a"), stored.alias("b")
     cond = None
     for c in FACT_NAMES:
