@@ -113,3 +113,33 @@ def test_conform_leaves_out_values_that_do_not_fit(spark):
     df = trips_df(spark, [trip(), trip(RatecodeID=3_000_000_000), trip(tip_amount=1e300)])
     out = conform_trips(df)
     assert out.count() == 1 and out.columns == FACT_NAMES
+
+
+def _refs(spark):
+    return [
+        ("vendor_id", spark.createDataFrame([(1,), (2,)], "vendor_id int"), "vendor_id"),
+        ("pickup_location_id", spark.createDataFrame([(10,), (20,)], "LocationID int"), "LocationID"),
+        ("dropoff_location_id", spark.createDataFrame([(10,), (20,)], "LocationID int"), "LocationID"),
+    ]
+
+
+def test_a_month_with_a_value_beyond_its_column_is_rejected_whole(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.create()
+    month = trips_df(spark, [trip(), trip(RatecodeID=3_000_000_000)])
+    out = wj.load_fact_month(wh, month, _refs(spark), "2024-03", str(tmp_path / "q"), batch="2024-03")
+    assert out.count() == 0
+    assert wh.read("trips").count() == 0
+    assert wh.load_status("2024-03") == "rejected"
+
+
+def test_orphans_go_to_quarantine_with_their_failing_keys(spark, tmp_path):
+    from tripyard.sources import lake
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.create()
+    month = trips_df(spark, [trip(), trip(VendorID=5), trip(VendorID=None), trip(VendorID=9, DOLocationID=99)])
+    out = wj.load_fact_month(wh, month, _refs(spark), "2024-03", str(tmp_path / "q"))
+    assert sorted(r.trip_id for r in out.collect()) == [1, 2]
+    q = lake.read_month(spark, str(tmp_path / "q"), "2024-03").collect()
+    assert sorted(tuple(r.failed_keys) for r in q) == [("vendor_id",), ("vendor_id", "dropoff_location_id")]
