@@ -94,3 +94,17 @@ def test_preview_orders_and_breaks_ties_by_all_columns(spark):
     out = lake.preview_rows(df, 3, ["tpep_pickup_datetime"]).collect()
     assert [(r.tpep_pickup_datetime.hour, r.VendorID) for r in out] == [(0, 1), (0, 2), (1, None)]
     assert lake.preview_rows(df, 10).count() == 4
+
+
+def test_zone_reads_months_whose_column_types_drift(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+    jan = trips_df(spark, [trip(source_month="2024-01", passenger_count=2)])
+    lake.land_raw_month(spark, jan, raw, "2024-01")
+    # February's file stores passenger_count as a double, as a source file might.
+    feb = trips_df(spark, [trip(source_month="2024-02")])
+    feb = feb.withColumn("passenger_count", feb["passenger_count"].cast("double"))
+    lake.land_raw_month(spark, feb, raw, "2024-02")
+    assert dict(lake.read_month(spark, raw, "2024-02").dtypes)["passenger_count"] == "double"
+    zone = lake.read_zone(spark, raw)
+    assert dict(zone.dtypes)["passenger_count"] == "bigint"
+    assert sorted((r.source_month, r.passenger_count) for r in zone.collect()) == [("2024-01", 2), ("2024-02", 1)]

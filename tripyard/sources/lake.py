@@ -68,20 +68,45 @@ def zone_months(spark: SparkSession, zone_root: str, complete_only: bool = True)
     return sorted(months)
 
 
-def read_zone(spark: SparkSession, zone_root: str, months: list[str] | None = None) -> DataFrame | None:
+def read_zone(
+    spark: SparkSession, zone_root: str, months: list[str] | None = None, schema: T.StructType | None = None
+) -> DataFrame | None:
     """Complete months of a zone as one DataFrame with a string ``source_month``.
 
-    Returns None when the zone holds no complete month.
+    Monthly files may drift in column types (a count stored as double one
+    month and bigint the next), which a single Parquet read cannot merge.  Each
+    month is read with its own footer schema and, when the months disagree,
+    cast by name to ``schema`` (default: the first month's types) before the
+    union.  Returns None when the zone holds no complete month.
     """
     available = zone_months(spark, zone_root)
     wanted = available if months is None else [m for m in months if m in available]
     if not wanted:
         return None
     paths = [month_path(zone_root, m) for m in wanted]
-    data_schema = spark.read.parquet(paths[0]).schema
-    fields = [f for f in data_schema.fields if f.name != MONTH_COLUMN]
-    schema = T.StructType(fields + [T.StructField(MONTH_COLUMN, T.StringType(), True)])
-    return spark.read.schema(schema).option("basePath", zone_root).parquet(*paths)
+    own = [spark.read.parquet(p).schema for p in paths]
+    data = [T.StructType([f for f in sch.fields if f.name != MONTH_COLUMN]) for sch in own]
+    target = schema or data[0]
+    month_field = T.StructField(MONTH_COLUMN, T.StringType(), True)
+    if all(d == target for d in data):
+        full = T.StructType(list(target.fields) + [month_field])
+        return spark.read.schema(full).option("basePath", zone_root).parquet(*paths)
+    parts = []
+    for path, d in zip(paths, data):
+        df = spark.read.schema(T.StructType(list(d.fields) + [month_field])).option("basePath", zone_root).parquet(path)
+        parts.append(
+            df.select(
+                *[
+                    (F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                    for f in target.fields
+                ],
+                MONTH_COLUMN,
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def read_month(spark: SparkSession, zone_root: str, month: str) -> DataFrame:
