@@ -161,18 +161,25 @@ class Warehouse:
             batch_df.unpersist()
 
     def violations(self, spec: TableSpec, batch_df: DataFrame) -> list[str]:
-        reasons = []
-        keys = check_primary_key(batch_df, spec.key, self.read(spec.name))
-        if keys.limit(1).count():
-            reasons.append(f"{spec.name}: NULL or repeated {spec.key}")
-        domains = check_column_domains(batch_df, spec)
-        if domains.limit(1).count():
-            reasons.append(f"{spec.name}: values outside their column types")
+        """Reasons the batch breaks a key, length or reference rule (empty when it loads).
+
+        The three checks are one union, so a single Spark job answers them all.
+        """
+        checks = [
+            check_primary_key(batch_df, spec.key, self.read(spec.name)).select(
+                F.lit(f"{spec.name}: NULL or repeated {spec.key}").alias("reason")
+            ),
+            check_column_domains(batch_df, spec).select(
+                F.lit(f"{spec.name}: values outside their column types").alias("reason")
+            ),
+        ]
         for fk in spec.foreign_keys:
             parent = self.read(fk.parent).select(F.col(fk.parent_column).alias("__k"))
             missing = batch_df.where(F.col(fk.column).isNotNull()).join(
                 parent, F.col(fk.column) == F.col("__k"), "left_anti"
             )
-            if missing.limit(1).count():
-                reasons.append(f"{spec.name}: {fk.column} without a {fk.parent} row")
-        return reasons
+            checks.append(missing.select(F.lit(f"{spec.name}: {fk.column} without a {fk.parent} row").alias("reason")))
+        found = checks[0]
+        for c in checks[1:]:
+            found = found.unionByName(c)
+        return sorted({r.reason for r in found.distinct().collect()})
