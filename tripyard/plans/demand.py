@@ -15,6 +15,7 @@ from tripyard.plans.common import (
     pickup_zone_labels,
 )
 from tripyard.plans.revenue import cents_sum_sql
+from tripyard.session import materialize
 from tripyard.sources import tables
 
 
@@ -92,11 +93,13 @@ def hourly_demand_profile(spark: SparkSession, root: str) -> DataFrame:
     """
     clean = clean_trip_records(spark, root)
     # One row per (month, date, hour): the fact is reduced before anything else.
-    per_hour = clean.groupBy(
-        "source_month",
-        date_of("tpep_pickup_datetime").alias("d"),
-        hour_of("tpep_pickup_datetime").alias("hour"),
-    ).agg(F.count(F.lit(1)).alias("n"))
+    per_hour = materialize(
+        clean.groupBy(
+            "source_month",
+            date_of("tpep_pickup_datetime").alias("d"),
+            hour_of("tpep_pickup_datetime").alias("hour"),
+        ).agg(F.count(F.lit(1)).alias("n"))
+    )
     span = per_hour.agg(
         month_start(F.min("source_month")).alias("lo"), F.last_day(month_start(F.max("source_month"))).alias("hi")
     )
@@ -274,7 +277,7 @@ def month_over_month_growth(spark: SparkSession, root: str) -> DataFrame:
     per_zone = clean_trip_records(spark, root).groupBy("PULocationID", "source_month").agg(
         F.count(F.lit(1)).alias("trips")
     )
-    counts = (
+    counts = materialize(
         per_zone.join(_pickup_borough_labels(spark, root), "PULocationID", "left")
         .groupBy("pickup_borough", "source_month")
         .agg(F.sum("trips").alias("trips"))

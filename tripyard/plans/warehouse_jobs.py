@@ -42,7 +42,7 @@ from tripyard.plans.common import (
 )
 from tripyard.plans.lake_jobs import clean_month, latest_month, source_months
 from tripyard.schema import DIMENSIONS, FACT_NAMES, RAW_TO_FACT, TRIPS
-from tripyard.session import fresh_work_dir
+from tripyard.session import fresh_work_dir, materialize
 from tripyard.sources import fs, lake, tables
 from tripyard.sources.warehouse import Warehouse
 
@@ -550,7 +550,7 @@ def reload_duplicate_detection(spark: SparkSession, root: str) -> DataFrame:
     side), so a row repeated many times is one join key, not a skewed one, and
     the stored fact is first cut to the pickup dates the new rows have.
     """
-    new = (
+    new = materialize(
         conform_trips(clean_trip_records(spark, root), keep=["source_month"])
         .groupBy("source_month", *FACT_NAMES)
         .agg(F.count(F.lit(1)).alias("n"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.money import MONEY, cents
 from tripyard.functions.timecols import epoch_seconds, hour_of, seconds_between
+from tripyard.session import materialize
 from tripyard.operators.dimensions import build_borough_dimension, build_location_dimension, location_borough_ids
 from tripyard.plans.common import (
     BOROUGH_DIMENSION_SQL,
@@ -255,8 +256,8 @@ def zone_fare_outliers(spark: SparkSession, root: str) -> DataFrame:
     the outlier count are computed from that, so a zone holding most trips never
     lands in one task as raw rows.
     """
-    fares = clean_trip_records(spark, root).groupBy("PULocationID", "fare_amount").agg(
-        F.count(F.lit(1)).alias("n")
+    fares = materialize(
+        clean_trip_records(spark, root).groupBy("PULocationID", "fare_amount").agg(F.count(F.lit(1)).alias("n"))
     )
     fn = F.col("fare_amount") * F.col("n")
     stats = fares.groupBy("PULocationID").agg(

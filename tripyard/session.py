@@ -58,6 +58,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
+def materialize(df):
+    """Write a (small) intermediate result to the shared checkpoint folder and read
+    it from there, so a report that uses it several times scans the fact once and
+    a lost executor does not recompute it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def object_store_settings(endpoint: str | None = None, path_style_access: bool = True) -> dict[str, str]:
     """Session settings for an S3-compatible store through Hadoop's s3a connector.
 
