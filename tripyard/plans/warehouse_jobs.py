@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from tripyard.functions.money import MONEY, cents
 from tripyard.functions.joins import bounded_broadcast
 from tripyard.functions.timecols import date_of, month_of
-from tripyard.operators.conform import assign_serial_ids, assign_serial_ids_with_count, conform_trips, next_id, renamed_trips
+from tripyard.operators.conform import (
+    assign_serial_ids,
+    assign_serial_ids_with_count,
+    conform_trips,
+    fits_fact_types,
+    next_id,
+    renamed_trips,
+)
 from tripyard.operators.constraints import (
     check_column_domains,
     check_primary_key,
@@ -343,20 +350,28 @@ def load_fact_month(
     rest are numbered after the largest stored id and written as one batch.
     ``batch`` defaults to a fresh name, so loading a month twice appends it
     twice; the resumable jobs pass the month itself.
+
+    The source month is read once: a staging pass writes the conformed values
+    with their fit and parent flags to the shared checkpoint folder, and the
+    domain check, the quarantine and the numbering all read that stage.
     """
     spark = warehouse.spark
     batch = batch or f"{month}-{fs_token()}"
     clean = clean.where(F.col("source_month") == month) if "source_month" in clean.columns else clean
     renamed = renamed_trips(clean)
-    if check_column_domains(renamed, TRIPS).limit(1).count():
+    casts = {fact: t for _, fact, t in RAW_TO_FACT}
+    typed = renamed.select(
+        fits_fact_types(renamed).alias("__fits"), *[F.col(c).try_cast(casts[c]).alias(c) for c in FACT_NAMES]
+    )
+    cols = [c for c, _, _ in references]
+    staged = materialize(with_missing_parent_flags(typed, references, prepared=prepared))
+    if staged.where(~F.col("__fits")).limit(1).count():
         warehouse.record_load(batch, "rejected")
         return spark.createDataFrame([], TRIPS.spark_schema)
-    cols = [c for c, _, _ in references]
-    flagged = with_missing_parent_flags(conform_trips(clean), references, prepared=prepared)
     failed = F.filter(F.array(*[F.when(F.col(f"missing_{c}"), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
-    orphans = flagged.where(is_orphan(cols)).select(*FACT_NAMES, failed.alias("failed_keys"))
+    orphans = staged.where(is_orphan(cols)).select(*FACT_NAMES, failed.alias("failed_keys"))
     lake.write_month(orphans, quarantine_root, month)
-    loadable = flagged.where(~is_orphan(cols)).select(*FACT_NAMES)
+    loadable = staged.where(~is_orphan(cols)).select(*FACT_NAMES)
     start = warehouse.next_trip_id()
     numbered, count = assign_serial_ids_with_count(loadable, start)
     warehouse.write_batch("trips", numbered, batch)
