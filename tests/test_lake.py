@@ -108,3 +108,14 @@ def test_zone_reads_months_whose_column_types_drift(spark, tmp_path):
     zone = lake.read_zone(spark, raw)
     assert dict(zone.dtypes)["passenger_count"] == "bigint"
     assert sorted((r.source_month, r.passenger_count) for r in zone.collect()) == [("2024-01", 2), ("2024-02", 1)]
+
+
+def test_one_pass_landing_replaces_only_the_months_it_writes(spark, tmp_path, two_months):
+    raw = str(tmp_path / "raw")
+    assert lake.land_months(spark, two_months, raw) == ["2024-01", "2024-02"]
+    assert lake.land_months(spark, two_months, raw) == ["2024-01", "2024-02"]
+    assert _rows(lake.read_zone(spark, raw)) == _rows(two_months)
+    march = trips_df(spark, [trip(source_month="2024-03")])
+    lake.land_months(spark, march, raw)
+    assert lake.zone_months(spark, raw) == ["2024-01", "2024-02", "2024-03"]
+    assert lake.read_month(spark, raw, "2024-01").count() == 2

@@ -57,11 +57,8 @@ def latest_month(trips: DataFrame) -> str:
 
 
 def land_all_months(spark: SparkSession, trip_records: DataFrame, raw_root: str) -> list[str]:
-    """Land every source month of a trip table into the raw zone, in month order."""
-    months = source_months(trip_records)
-    for m in months:
-        lake.land_raw_month(spark, trip_records, raw_root, m)
-    return months
+    """Land every source month of a trip table into the raw zone in one pass."""
+    return lake.land_months(spark, trip_records, raw_root)
 
 
 # -- runnable jobs over the input tables ----------------------------------------

@@ -6,18 +6,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.plans.common import CLEAN_TRIPS_SQL, NORMALIZED_LOOKUP_SQL, ZONE_LABELS_SQL, pickup_zone_labels
-from tripyard.plans.lake_jobs import land_all_months
+from tripyard.plans.lake_jobs import source_months
 from tripyard.plans.revenue import cents_sum_sql
 from tripyard.plans.warehouse_jobs import fact_references
 from tripyard.session import fresh_work_dir
-from tripyard.sources import tables
+from tripyard.sources import lake, tables
 from tripyard.sources.warehouse import Warehouse
 from tripyard.streaming import trip_stream as ts
 
 
 def _landed(spark: SparkSession, root: str, work_root: str | None) -> str:
+    """Land the source months one after another, so their files arrive in month order."""
     base = work_root or fresh_work_dir(spark, "stream")
-    land_all_months(spark, tables.trip_records(spark, root), base + "/raw")
+    trips = tables.trip_records(spark, root)
+    for m in source_months(trips):
+        lake.land_raw_month(spark, trips, base + "/raw", m)
     return base
 
 

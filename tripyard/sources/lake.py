@@ -139,6 +139,33 @@ def land_raw_month(spark: SparkSession, source: DataFrame | str, raw_root: str,
     write_month(df, raw_root, month)
 
 
+def land_months(spark: SparkSession, source: DataFrame, raw_root: str) -> list[str]:
+    """Land every month present in ``source`` (which carries ``source_month``) in one job.
+
+    One scan of the source and one partitioned write, with no shuffle (each
+    task writes its rows into their month folders): dynamic partition
+    overwrite replaces exactly the months written and leaves the others alone.
+    Every month in the source has rows, so none is skipped.  Completion markers
+    are written only after the job commits; a month left unmarked by a stop is
+    incomplete and is landed again.  Returns the months landed.
+    """
+    clash = fs.any_under(spark, source.inputFiles(), raw_root)
+    if clash:
+        raise ValueError(f"refusing to overwrite {raw_root}: it holds the job's input {clash}")
+    months = [r[0] for r in source.select(MONTH_COLUMN).distinct().collect()]
+    for m in months:
+        check_month(m)
+    (
+        source.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH_COLUMN)
+        .parquet(raw_root)
+    )
+    for m in sorted(months):
+        fs.write_text(spark, f"{month_path(raw_root, m)}/{SUCCESS}", "")
+    return sorted(months)
+
+
 def describe_schema(df: DataFrame) -> DataFrame:
     """One row per column: position (from 1), stored name, Spark SQL type name, nullability."""
     rows = [(i + 1, f.name, f.dataType.simpleString(), bool(f.nullable)) for i, f in enumerate(df.schema.fields)]
