@@ -63,3 +63,23 @@ def test_dedupe_stream_passes_each_row_once_across_restarts(spark, odd, tmp_path
     ts.stream_dedupe_trips(spark, raw, out, ck)
     got = ts.read_stream_zone(spark, out)
     assert got.count() == trips.distinct().count() == got.distinct().count()
+
+
+def test_restarted_aggregate_streams_equal_the_whole_stream(spark, odd, tmp_path):
+    from tests.duckdb_check import assert_same_rows
+    from tripyard.plans.common import pickup_zone_labels
+    from tripyard.plans.stream_jobs import HOURLY_PICKUPS_BY_BOROUGH_SQL, RUNNING_REVENUE_BY_VENDOR_SQL
+
+    trips = tables.trip_records(spark, odd)
+    months = source_months(trips)
+    raw = str(tmp_path / "raw")
+    labels = pickup_zone_labels(spark, odd)
+    for part in (months[:3], months[3:]):
+        for m in part:
+            lake.land_raw_month(spark, trips, raw, m)
+        ts.stream_hourly_pickups_by_borough(spark, raw, labels, str(tmp_path / "hourly"), str(tmp_path / "ck-h"))
+        ts.stream_running_revenue_by_vendor(spark, raw, str(tmp_path / "vendor"), str(tmp_path / "ck-v"))
+    hourly = ts.hourly_pickups_in_span(spark, str(tmp_path / "hourly")).select("window_start", "pickup_borough", "trips")
+    assert_same_rows(hourly, odd, HOURLY_PICKUPS_BY_BOROUGH_SQL)
+    vendor = spark.read.parquet(str(tmp_path / "vendor")).select("vendor_id", "trips", "total_amount_sum")
+    assert_same_rows(vendor, odd, RUNNING_REVENUE_BY_VENDOR_SQL)
