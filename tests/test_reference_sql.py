@@ -17,6 +17,7 @@ REPORTS = [
     (zones.zone_share_of_borough, zones.ZONE_SHARE_OF_BOROUGH_SQL),
     (zones.zone_fare_outliers, zones.ZONE_FARE_OUTLIERS_SQL),
     (zones.longest_idle_gap_per_zone, zones.LONGEST_IDLE_GAP_PER_ZONE_SQL),
+    (zones.od_travel_time_percentiles, zones.OD_TRAVEL_TIME_PERCENTILES_SQL),
     (revenue.revenue_by_vendor_month, revenue.REVENUE_BY_VENDOR_MONTH_SQL),
     (revenue.payment_mix_by_month, revenue.PAYMENT_MIX_BY_MONTH_SQL),
     (revenue.tip_rate_by_payment, revenue.TIP_RATE_BY_PAYMENT_SQL),
@@ -46,6 +47,7 @@ REPORTS = [
     (quality.check_trip_foreign_keys, quality.CHECK_TRIP_FOREIGN_KEYS_SQL),
     (quality.load_reconciliation, quality.LOAD_RECONCILIATION_SQL),
     (quality.lookup_quality_report, quality.LOOKUP_QUALITY_REPORT_SQL),
+    (quality.vendor_rule_failure_rates, quality.VENDOR_RULE_FAILURE_RATES_SQL),
     (warehouse_jobs.normalize_lookup_text, warehouse_jobs.NORMALIZED_ZONE_LOOKUP_SQL),
     (warehouse_jobs.borough_dimension, warehouse_jobs.BOROUGH_ROWS_SQL),
     (warehouse_jobs.location_dimension, warehouse_jobs.LOCATION_ROWS_SQL),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.money import MONEY, cents
-from tripyard.functions.rules import clean_condition
+from tripyard.functions.rules import clean_condition, rule_failed, validity_rules
 from tripyard.functions.text import MISSING_TOKENS, SENTINELS, strip_whitespace
 from tripyard.functions.timecols import month_of, seconds_between
 from tripyard.operators.cleaning import rejections_by_rule
@@ -363,3 +363,22 @@ def _lookup_quality_report_sql() -> str:
 
 
 LOOKUP_QUALITY_REPORT_SQL = _lookup_quality_report_sql()
+
+
+def vendor_rule_failure_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per source month, vendor (NULL is a group) and validity rule: raw rows, rows the
+    rule rejects and their share, to send each meter vendor its own error rates."""
+    rules = validity_rules()
+    wide = tables.trip_records(spark, root).groupBy("source_month", F.col("VendorID").alias("vendor_id")).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count(F.when(rule_failed(p), 1)).alias(n) for n, p in rules]
+    )
+    long = wide.unpivot(["source_month", "vendor_id", "rows"], [n for n, _ in rules], "rule", "rejected")
+    return long.withColumn("share", F.col("rejected") / F.col("rows"))
+
+
+VENDOR_RULE_FAILURE_RATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT source_month, VendorID AS vendor_id, count(*) AS rows, '{n}' AS rule, "
+    f"count(*) FILTER (WHERE ({p}) IS NOT TRUE) AS rejected, "
+    f"count(*) FILTER (WHERE ({p}) IS NOT TRUE) / count(*) AS share FROM trip_records GROUP BY 1, 2"
+    for n, p in _RULES_SQL
+)

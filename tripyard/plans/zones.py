@@ -370,3 +370,32 @@ r AS (SELECT PULocationID, CAST(epoch(t - prev) AS BIGINT) AS gap, prev,
       FROM g)
 SELECT PULocationID, pickups, gap AS max_gap_seconds, prev AS gap_start FROM r WHERE rn = 1
 """
+
+
+def od_travel_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th-percentile duration (seconds) of clean trips per (pickup zone, drop-off zone).
+
+    An arrival-time table for dispatch.  Percentiles interpolate between the two
+    nearest ranks.  Spark's exact percentile keeps one count per distinct
+    duration and merges partial results, so a pair holding a large share of all
+    trips costs memory in its distinct durations, not in its trips.
+    """
+    secs = seconds_between("tpep_pickup_datetime", "tpep_dropoff_datetime").cast("double")
+    return (
+        clean_trip_records(spark, root)
+        .groupBy("PULocationID", "DOLocationID")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.percentile(secs, 0.5).alias("p50_seconds"),
+            F.percentile(secs, 0.9).alias("p90_seconds"),
+        )
+    )
+
+
+OD_TRAVEL_TIME_PERCENTILES_SQL = f"""
+WITH {CLEAN_TRIPS_SQL}
+SELECT PULocationID, DOLocationID, count(*) AS trips,
+       quantile_cont(epoch(tpep_dropoff_datetime - tpep_pickup_datetime), 0.5) AS p50_seconds,
+       quantile_cont(epoch(tpep_dropoff_datetime - tpep_pickup_datetime), 0.9) AS p90_seconds
+FROM clean GROUP BY 1, 2
+"""
