@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: cleaning, dimensions, checks, conforming, ids, enrichment."""
