@@ -49,9 +49,11 @@ def test_bad_month_names_are_refused(spark, tmp_path, two_months):
 
 def test_clean_month_rerun_and_empty_month(spark, tmp_path, two_months):
     raw, clean = str(tmp_path / "raw"), str(tmp_path / "clean")
+    written = {}
     for m in ("2024-01", "2024-02"):
         lake.land_raw_month(spark, two_months, raw, m)
-        clean_month(spark, raw, clean, m)
+        written[m] = clean_month(spark, raw, clean, m, str(tmp_path / "quarantine"))
+    assert written == {"2024-01": {"clean": 2, "quarantine": 0}, "2024-02": {"clean": 1, "quarantine": 1}}
     first = _rows(lake.read_zone(spark, clean))
     clean_month(spark, raw, clean, "2024-02")
     assert _rows(lake.read_zone(spark, clean)) == first

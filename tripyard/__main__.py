@@ -72,7 +72,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.cmd == "land":
         lake.land_raw_month(spark, tables.trip_records(spark, args.tables), args.raw, args.month)
     elif args.cmd == "clean":
-        clean_month(spark, args.raw, args.clean, args.month, args.quarantine)
+        print(clean_month(spark, args.raw, args.clean, args.month, args.quarantine))
     elif args.cmd == "backfill":
         print("cleaned:", ", ".join(backfill_clean_zone(spark, args.raw, args.clean, args.quarantine)) or "nothing")
     elif args.cmd == "refresh":

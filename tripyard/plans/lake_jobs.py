@@ -8,7 +8,7 @@ run the job and read its zone back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.cleaning import clean_trips, rejected_trips
@@ -19,18 +19,27 @@ from tripyard.sources import lake, tables
 
 
 # -- month jobs ---------------------------------------------------------------
-def clean_month(spark: SparkSession, raw_root: str, clean_root: str, month: str, quarantine_root: str | None = None) -> None:
+def clean_month(
+    spark: SparkSession, raw_root: str, clean_root: str, month: str, quarantine_root: str | None = None
+) -> dict[str, int]:
     """Raw-to-clean job for one month; safe to rerun and leaves other months alone.
 
     Reads the complete raw month, keeps the rows passing the validity rules and
     replaces the clean zone's month (empty if every row fails).  With
     ``quarantine_root`` the failing rows, with the rules they break, replace the
-    quarantine zone's month as well.
+    quarantine zone's month as well.  Returns the rows written per zone,
+    gathered by observed metrics during the writes (placed after the filter, so
+    the rules are still pushed into the scan).
     """
     raw = lake.read_month(spark, raw_root, month)
-    lake.write_month(clean_trips(raw), clean_root, month)
+    kept = Observation(f"clean-{month}")
+    lake.write_month(clean_trips(raw).observe(kept, F.count(F.lit(1)).alias("rows")), clean_root, month)
+    written = {"clean": int(kept.get["rows"])}
     if quarantine_root:
-        lake.write_month(rejected_trips(raw), quarantine_root, month)
+        held = Observation(f"quarantine-{month}")
+        lake.write_month(rejected_trips(raw).observe(held, F.count(F.lit(1)).alias("rows")), quarantine_root, month)
+        written["quarantine"] = int(held.get["rows"])
+    return written
 
 
 def backfill_clean_zone(spark: SparkSession, raw_root: str, clean_root: str, quarantine_root: str | None = None) -> list[str]:
