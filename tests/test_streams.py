@@ -83,3 +83,23 @@ def test_restarted_aggregate_streams_equal_the_whole_stream(spark, odd, tmp_path
     assert_same_rows(hourly, odd, HOURLY_PICKUPS_BY_BOROUGH_SQL)
     vendor = spark.read.parquet(str(tmp_path / "vendor")).select("vendor_id", "trips", "total_amount_sum")
     assert_same_rows(vendor, odd, RUNNING_REVENUE_BY_VENDOR_SQL)
+
+
+def test_clean_stream_runs_continuously_and_picks_up_new_files(spark, small, tmp_path):
+    trips = tables.trip_records(spark, small)
+    months = source_months(trips)
+    raw, out, ck = str(tmp_path / "raw"), str(tmp_path / "clean"), str(tmp_path / "ck")
+    lake.land_raw_month(spark, trips, raw, months[0])
+    q = ts.stream_clean_trips(spark, raw, out, ck, processing_time="1 second", wait=False)
+    try:
+        q.processAllAvailable()
+        first = ts.read_stream_zone(spark, out).count()
+        lake.land_raw_month(spark, trips, raw, months[1])
+        q.processAllAvailable()
+        both = ts.read_stream_zone(spark, out).count()
+    finally:
+        q.stop()
+    from tripyard.operators.cleaning import clean_trips
+
+    assert first == clean_trips(trips.where(trips.source_month == months[0])).count()
+    assert both == clean_trips(trips.where(trips.source_month.isin(months[:2]))).count()
