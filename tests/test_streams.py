@@ -103,3 +103,24 @@ def test_clean_stream_runs_continuously_and_picks_up_new_files(spark, small, tmp
 
     assert first == clean_trips(trips.where(trips.source_month == months[0])).count()
     assert both == clean_trips(trips.where(trips.source_month.isin(months[:2]))).count()
+
+
+def test_dedupe_state_forgets_months_left_behind(spark, small, tmp_path):
+    trips = tables.trip_records(spark, small)
+    months = source_months(trips)
+    raw, out, ck = str(tmp_path / "raw"), str(tmp_path / "distinct"), str(tmp_path / "ck")
+    lake.land_raw_month(spark, trips, raw, months[0])
+    q = ts.stream_dedupe_trips(spark, raw, out, ck, processing_time="1 second", wait=False)
+    try:
+        q.processAllAvailable()
+        for m in months[1:]:
+            lake.land_raw_month(spark, trips, raw, m)
+            q.processAllAvailable()
+        # One more trigger lets the last watermark advance evict state.
+        lake.land_raw_month(spark, trips, raw, months[-1])
+        q.processAllAvailable()
+        state_rows = q.lastProgress["stateOperators"][0]["numRowsTotal"]
+    finally:
+        q.stop()
+    assert ts.read_stream_zone(spark, out).count() == trips.distinct().count()
+    assert state_rows < trips.distinct().count() / 2

@@ -80,17 +80,33 @@ def read_stream_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedupe_trips(
-    spark: SparkSession, raw_root: str, out_root: str, checkpoint: str, processing_time: str | None = None, wait: bool = True
+    spark: SparkSession,
+    raw_root: str,
+    out_root: str,
+    checkpoint: str,
+    processing_time: str | None = None,
+    wait: bool = True,
+    month_lag: str | None = "31 days",
 ) -> StreamingQuery:
     """Each distinct raw row passes once, however many files repeat it.
 
-    The state is the set of rows seen, keyed by all columns (Spark normalises
-    NaN and -0.0 in keys).  It grows with the distinct rows, so on a cluster run
-    it with the RocksDB state store provider
-    (spark.sql.streaming.stateStore.providerClass), which keeps it on local
-    disk and in the checkpoint instead of executor memory.
+    Repeats share their ``source_month`` (it is part of the row), and files
+    arrive in month order, so a month's keys can be forgotten once later months
+    arrive: the month's first day is the event time, and a watermark
+    ``month_lag`` behind the newest month lets Spark evict older months' state.
+    State therefore holds about two months of distinct rows instead of all of
+    them.  ``month_lag=None`` keeps every key forever (for sources that may
+    deliver an old month again).  Spark normalises NaN and -0.0 in the keys.
     """
-    rows = raw_stream(spark, raw_root).dropDuplicates(RAW_NAMES_WITH_MONTH)
+    rows = raw_stream(spark, raw_root)
+    if month_lag:
+        # Watermarks need a zoned timestamp; at month granularity with a month of
+        # slack the session zone cannot change which rows pass.
+        rows = rows.withColumn("__month_start", F.to_timestamp(F.concat("source_month", F.lit("-01 00:00:00"))))
+        rows = rows.withWatermark("__month_start", month_lag).dropDuplicates(RAW_NAMES_WITH_MONTH + ["__month_start"])
+        rows = rows.drop("__month_start")
+    else:
+        rows = rows.dropDuplicates(RAW_NAMES_WITH_MONTH)
     w = rows.writeStream.format("parquet").partitionBy("source_month").option("checkpointLocation", checkpoint)
     return _run(_trigger(w, processing_time).start(out_root), wait)
 
