@@ -38,6 +38,7 @@ def report_functions() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one step; returns the exit code."""
     p = argparse.ArgumentParser(prog="tripyard")
     sub = p.add_subparsers(dest="cmd", required=True)
     a = sub.add_parser("land")

@@ -39,6 +39,7 @@ _OUTER_WHITESPACE = r"(?U)^\s+|\s+$"
 
 
 def strip_whitespace(c: Column | str) -> Column:
+    """The text without leading and trailing Unicode white space (tabs included)."""
     c = F.col(c) if isinstance(c, str) else c
     return F.regexp_replace(c, _OUTER_WHITESPACE, "")
 

@@ -119,6 +119,7 @@ def with_missing_parent_flags(
 
 
 def is_orphan(columns: list[str]) -> Column:
+    """True when any of the columns' missing_<column> flags is set."""
     return reduce(lambda a, b: a | b, [F.col(f"missing_{c}") for c in columns])
 
 

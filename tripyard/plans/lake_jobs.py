@@ -62,6 +62,7 @@ def source_months(trips: DataFrame) -> list[str]:
 
 
 def latest_month(trips: DataFrame) -> str:
+    """The largest source_month (one value reaches the driver)."""
     return trips.agg(F.max("source_month")).first()[0]
 
 

@@ -330,6 +330,7 @@ WITH {NORMALIZED_LOOKUP_SQL}, {BOROUGH_DIMENSION_SQL}, {LOCATION_ROWS_CTE_SQL},
 
 # -- fact loads ---------------------------------------------------------------------
 def fact_references(spark: SparkSession, root: str) -> list[tuple[str, DataFrame, str]]:
+    """(fact column, parent table, parent key) for the five fact references, from the input tables."""
     return [(c, tables.read_table(spark, root, t), k) for c, t, k in FACT_REFERENCES]
 
 

@@ -81,6 +81,8 @@ FACT_COLUMNS: list[tuple[str, str]] = [("trip_id", "bigint")] + [(f, t) for _, f
 
 @dataclass(frozen=True)
 class Column:
+    """One warehouse column: name, Spark type name and optional VARCHAR length."""
+
     name: str
     type: str
     length: int | None = None  # VARCHAR(n) limit in characters
@@ -88,6 +90,8 @@ class Column:
 
 @dataclass(frozen=True)
 class ForeignKey:
+    """A column that must hold a key of a parent table (NULL passes)."""
+
     column: str
     parent: str
     parent_column: str
@@ -95,6 +99,8 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A warehouse table: columns, primary key and references; drives DDL, casts and checks."""
+
     name: str
     columns: tuple[Column, ...]
     key: str

@@ -23,6 +23,7 @@ SUCCESS = "_SUCCESS"
 
 
 def check_month(month: str) -> str:
+    """The month itself if it is YYYY-MM; anything else (a path fragment, say) is refused."""
     if not isinstance(month, str) or not _MONTH.match(month):
         raise ValueError(f"month must be YYYY-MM, got {month!r}")
     return month
@@ -54,6 +55,7 @@ def overwrite_parquet(df: DataFrame, uri: str) -> None:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a month or batch folder carries its commit marker."""
     return fs.exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
 
 

@@ -48,6 +48,8 @@ def create_catalog_tables(spark: SparkSession, database: str, location: str) ->
 
 @dataclass
 class InsertResult:
+    """Outcome of one checked insert: rows offered, rows stored after it, status and reasons."""
+
     table: str
     offered: int
     stored: int
@@ -56,6 +58,8 @@ class InsertResult:
 
 
 class Warehouse:
+    """The six warehouse tables under one root, with checked inserts and a load ledger."""
+
     def __init__(self, spark: SparkSession, root: str, stored_trips: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -69,6 +73,7 @@ class Warehouse:
         return f"{self.table_path(table)}/{BATCH}={batch}"
 
     def exists(self) -> bool:
+        """Whether create() has run for this root."""
         return fs.exists(self.spark, f"{self.root}/_CREATED")
 
     def create(self) -> None:
@@ -92,6 +97,7 @@ class Warehouse:
 
     # -- reads --------------------------------------------------------------
     def read(self, table: str, include_stored: bool = True) -> DataFrame:
+        """All complete batches of a table (plus the stored fact for trips unless excluded)."""
         spec = WAREHOUSE[table]
         paths = [self.batch_path(table, b) for b in self.batches(table)]
         if paths:
