@@ -37,6 +37,8 @@ REPORTS = [
     (demand.rolling_7day_trips_by_borough, demand.ROLLING_7DAY_TRIPS_BY_BOROUGH_SQL),
     (demand.month_over_month_growth, demand.MONTH_OVER_MONTH_GROWTH_SQL),
     (distribution.fare_percentiles_by_rate_code, distribution.FARE_PERCENTILES_BY_RATE_CODE_SQL),
+    (distribution.approx_fare_quantiles, distribution.APPROX_FARE_QUANTILES_SQL),
+    (distribution.approx_heavy_hitter_zones, distribution.APPROX_HEAVY_HITTER_ZONES_SQL),
     (quality.clean_rejections_by_rule, quality.CLEAN_REJECTIONS_BY_RULE_SQL),
     (quality.late_row_report, quality.LATE_ROW_REPORT_SQL),
     (quality.duplicate_trip_report, quality.DUPLICATE_TRIP_REPORT_SQL),

@@ -9,6 +9,8 @@ cheap as any other.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -126,9 +128,15 @@ def approx_heavy_hitter_zones(spark: SparkSession, root: str, share: float = 0.0
     """
     per_zone = clean_trip_records(spark, root).groupBy("PULocationID").agg(F.count(F.lit(1)).alias("est_trips"))
     total = F.sum("est_trips").over(Window.partitionBy())
+    # est >= share * n in exact integer arithmetic (share as a fraction), so no
+    # zone flips at the boundary through floating-point rounding.
+    frac = Fraction(str(share))
     return (
         per_zone.withColumn("n", total)
-        .where(F.col("PULocationID").isNotNull() & (F.col("est_trips") >= F.col("n") * share))
+        .where(
+            F.col("PULocationID").isNotNull()
+            & (F.col("est_trips") * frac.denominator >= F.col("n") * frac.numerator)
+        )
         .select("PULocationID", "est_trips")
     )
 
@@ -147,3 +155,23 @@ def stratified_trip_sample(spark: SparkSession, root: str, fraction: float = 0.0
     kept = clean_trip_records(spark, root).where(F.rand(seed) < fraction)
     joined = kept.join(bounded_broadcast(labels), kept["PULocationID"] == F.col("__zone"), "left")
     return joined.select(*RAW_NAMES_WITH_MONTH, "pickup_borough")
+
+
+# Reference SQL for the two reports above that are deterministic as built: the
+# nearest-rank quantiles of the default method and the exact heavy-hitter counts.
+APPROX_FARE_QUANTILES_SQL = f"""
+WITH {CLEAN_TRIPS_SQL},
+f AS (SELECT RatecodeID, fare_amount, count(*) AS c FROM clean GROUP BY 1, 2),
+w AS (SELECT *, sum(c) OVER (PARTITION BY RatecodeID ORDER BY fare_amount ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(c) OVER (PARTITION BY RatecodeID) AS n FROM f)
+SELECT RatecodeID AS rate_code_id, CAST(max(n) AS BIGINT) AS trips,
+       {", ".join(f"min(fare_amount) FILTER (WHERE cum >= greatest(1, (n * {num} * 2 + {den}) // ({den} * 2))) AS {name}"
+                  for name, num, den in APPROX_PERCENTILES)}
+FROM w GROUP BY RatecodeID
+"""
+
+APPROX_HEAVY_HITTER_ZONES_SQL = f"""
+WITH {CLEAN_TRIPS_SQL},
+z AS (SELECT PULocationID, count(*) AS est_trips, sum(count(*)) OVER () AS n FROM clean GROUP BY 1)
+SELECT PULocationID, est_trips FROM z WHERE PULocationID IS NOT NULL AND est_trips * 100 >= n
+"""
