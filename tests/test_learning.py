@@ -112,3 +112,12 @@ def test_tip_model_is_no_worse_than_the_majority_class(spark):
     acc = out.select(F.avg((F.col("predicted_tip") == F.col("tipped")).cast("double"))).first()[0]
     rate = out.select(F.avg(F.col("tipped").cast("double"))).first()[0]
     assert acc >= max(rate, 1 - rate) - 0.02
+
+
+def test_one_month_is_not_enough_to_learn(spark):
+    import pytest
+
+    from tests.rows import trip, trips_df
+
+    with pytest.raises(ValueError):
+        learning.split_last_month(trips_df(spark, [trip(), trip()]))
