@@ -9,6 +9,10 @@ references are not enforced by Parquet, so every insert runs the checks of
 
 An optional stored fact (rows loaded before this warehouse existed) is read in
 place as part of the trips table instead of being copied.
+
+Checking and then writing is not a transaction: one job writes to a warehouse
+at a time (a scheduler runs the monthly refresh serially); readers may run
+at any time and only ever see committed batches.
 """
 
 from __future__ import annotations
