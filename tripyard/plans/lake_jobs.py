@@ -8,6 +8,8 @@ run the job and read its zone back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,17 +44,27 @@ def clean_month(
     return written
 
 
-def backfill_clean_zone(spark: SparkSession, raw_root: str, clean_root: str, quarantine_root: str | None = None) -> list[str]:
+def backfill_clean_zone(
+    spark: SparkSession,
+    raw_root: str,
+    clean_root: str,
+    quarantine_root: str | None = None,
+    concurrent_months: int = 4,
+) -> list[str]:
     """Clean every complete raw month lacking a complete clean copy; returns the months cleaned.
 
     A month left half-written by a stopped run has no ``_SUCCESS`` and is
     cleaned again, replacing the partial folder; complete months are skipped.
-    Each month is one Spark job that uses the whole cluster.
+    Months are independent, so up to ``concurrent_months`` of them are
+    submitted at once and the Spark scheduler shares the cluster between their
+    jobs; a failed month raises after the others finish, and a rerun redoes it.
     """
     done = set(lake.zone_months(spark, clean_root))
     todo = [m for m in lake.zone_months(spark, raw_root) if m not in done]
-    for m in todo:
-        clean_month(spark, raw_root, clean_root, m, quarantine_root)
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_months)) as pool:
+        futures = [pool.submit(clean_month, spark, raw_root, clean_root, m, quarantine_root) for m in todo]
+        for f in futures:
+            f.result()
     return todo
 
 
