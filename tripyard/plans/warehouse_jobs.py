@@ -8,6 +8,7 @@ from the input tables and read the result back.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -334,6 +335,46 @@ def fact_references(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
     return [(c, tables.read_table(spark, root, t), k) for c, t, k in FACT_REFERENCES]
 
 
+def stage_fact_month(
+    clean: DataFrame, references: list[tuple[str, DataFrame, str]], month: str, prepared: bool = False
+) -> DataFrame:
+    """One pass over a month of clean trips: fact-typed values with their fit and
+    missing-parent flags, checkpointed to the shared checkpoint folder."""
+    clean = clean.where(F.col("source_month") == month) if "source_month" in clean.columns else clean
+    renamed = renamed_trips(clean)
+    casts = {fact: t for _, fact, t in RAW_TO_FACT}
+    typed = renamed.select(
+        fits_fact_types(renamed).alias("__fits"), *[F.col(c).try_cast(casts[c]).alias(c) for c in FACT_NAMES]
+    )
+    return materialize(with_missing_parent_flags(typed, references, prepared=prepared))
+
+
+def finish_fact_month(
+    warehouse: Warehouse,
+    staged: DataFrame,
+    references: list[tuple[str, DataFrame, str]],
+    month: str,
+    quarantine_root: str,
+    batch: str,
+) -> DataFrame:
+    """Reject the staged month whole if a value does not fit, else quarantine its
+    orphans, number the rest after the largest stored id and append them."""
+    if staged.where(~F.col("__fits")).limit(1).count():
+        warehouse.record_load(batch, "rejected")
+        return warehouse.spark.createDataFrame([], TRIPS.spark_schema)
+    cols = [c for c, _, _ in references]
+    failed = F.filter(F.array(*[F.when(F.col(f"missing_{c}"), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
+    orphans = staged.where(is_orphan(cols)).select(*FACT_NAMES, failed.alias("failed_keys"))
+    lake.write_month(orphans, quarantine_root, month)
+    loadable = staged.where(~is_orphan(cols)).select(*FACT_NAMES)
+    start = warehouse.next_trip_id()
+    numbered, count = assign_serial_ids_with_count(loadable, start)
+    warehouse.write_batch("trips", numbered, batch)
+    warehouse.mark_max_id(batch, start + count - 1 if count else None)
+    warehouse.record_load(batch, "loaded")
+    return warehouse.read_batch("trips", batch)
+
+
 def load_fact_month(
     warehouse: Warehouse,
     clean: DataFrame,
@@ -356,29 +397,8 @@ def load_fact_month(
     with their fit and parent flags to the shared checkpoint folder, and the
     domain check, the quarantine and the numbering all read that stage.
     """
-    spark = warehouse.spark
-    batch = batch or f"{month}-{fs_token()}"
-    clean = clean.where(F.col("source_month") == month) if "source_month" in clean.columns else clean
-    renamed = renamed_trips(clean)
-    casts = {fact: t for _, fact, t in RAW_TO_FACT}
-    typed = renamed.select(
-        fits_fact_types(renamed).alias("__fits"), *[F.col(c).try_cast(casts[c]).alias(c) for c in FACT_NAMES]
-    )
-    cols = [c for c, _, _ in references]
-    staged = materialize(with_missing_parent_flags(typed, references, prepared=prepared))
-    if staged.where(~F.col("__fits")).limit(1).count():
-        warehouse.record_load(batch, "rejected")
-        return spark.createDataFrame([], TRIPS.spark_schema)
-    failed = F.filter(F.array(*[F.when(F.col(f"missing_{c}"), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
-    orphans = staged.where(is_orphan(cols)).select(*FACT_NAMES, failed.alias("failed_keys"))
-    lake.write_month(orphans, quarantine_root, month)
-    loadable = staged.where(~is_orphan(cols)).select(*FACT_NAMES)
-    start = warehouse.next_trip_id()
-    numbered, count = assign_serial_ids_with_count(loadable, start)
-    warehouse.write_batch("trips", numbered, batch)
-    warehouse.mark_max_id(batch, start + count - 1 if count else None)
-    warehouse.record_load(batch, "loaded")
-    return warehouse.read_batch("trips", batch)
+    staged = stage_fact_month(clean, references, month, prepared)
+    return finish_fact_month(warehouse, staged, references, month, quarantine_root, batch or f"{month}-{fs_token()}")
 
 
 def fs_token() -> str:
@@ -392,6 +412,7 @@ def resume_fact_loads(
     references: list[tuple[str, DataFrame, str]],
     months: list[str],
     quarantine_root: str,
+    concurrent_months: int = 4,
 ) -> list[str]:
     """Load every month not yet in the warehouse, ascending; returns the months loaded now.
 
@@ -400,17 +421,23 @@ def resume_fact_loads(
     under the same batch name.  Ids continue from the largest complete batch,
     so a resumed run numbers exactly as an uninterrupted one.
     """
-    loaded = []
     done = set(warehouse.batches("trips"))
-    parents = None
-    for m in sorted(months):
-        if m in done or warehouse.load_status(m) == "rejected":
-            continue
-        parents = parents or prepare_parent_keys(references)
+    todo = [m for m in sorted(months) if m not in done and warehouse.load_status(m) != "rejected"]
+    if not todo:
+        return []
+    parents = prepare_parent_keys(references)
+
+    def stage(m: str) -> DataFrame:
         src = clean_months[m] if isinstance(clean_months, dict) else clean_months
-        load_fact_month(warehouse, src, parents, m, quarantine_root, batch=m, prepared=True)
-        loaded.append(m)
-    return loaded
+        return stage_fact_month(src, parents, m, prepared=True)
+
+    # Staging does not depend on ids, so months are staged side by side; the
+    # numbering then runs strictly in month order.
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_months)) as pool:
+        staged = [pool.submit(stage, m) for m in todo]
+        for m, future in zip(todo, staged):
+            finish_fact_month(warehouse, future.result(), parents, m, quarantine_root, batch=m)
+    return todo
 
 
 def _new_warehouse(spark: SparkSession, root: str, warehouse_root: str | None) -> Warehouse:
