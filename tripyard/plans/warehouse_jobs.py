@@ -132,14 +132,18 @@ def load_dimensions(warehouse: Warehouse, batches: dict[str, DataFrame]) -> Data
     A batch already stored completely is left as it is, so the job can be rerun
     after a stop.
     """
-    rows = []
-    for name in DIMENSION_ORDER:
+    def insert(name: str) -> tuple[str, int, int, str]:
         if warehouse.has_batch(name, SEED_BATCH):
             n = warehouse.read(name).count()
-            rows.append((name, n, n, "loaded"))
-            continue
+            return (name, n, n, "loaded")
         r = warehouse.insert_rows(name, batches[name], SEED_BATCH)
-        rows.append((r.table, r.offered, r.stored, r.status))
+        return (r.table, r.offered, r.stored, r.status)
+
+    # The three code lists reference nothing, so they load side by side; the
+    # boroughs then load before the locations that reference them.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        rows = list(pool.map(insert, DIMENSION_ORDER[:3]))
+    rows += [insert(name) for name in DIMENSION_ORDER[3:]]
     schema = "table_name string, offered bigint, stored bigint, status string"
     return warehouse.spark.createDataFrame(rows, schema)
 
