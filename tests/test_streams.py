@@ -124,3 +124,20 @@ def test_dedupe_state_forgets_months_left_behind(spark, small, tmp_path):
         q.stop()
     assert ts.read_stream_zone(spark, out).count() == trips.distinct().count()
     assert state_rows < trips.distinct().count() / 2
+
+
+def test_fact_stream_quarantines_every_orphan(spark, odd, tmp_path):
+    from tripyard.operators.conform import conform_trips
+    from tripyard.plans.common import clean_trip_records
+
+    trips = tables.trip_records(spark, odd)
+    raw = str(tmp_path / "raw")
+    for m in source_months(trips):
+        lake.land_raw_month(spark, trips, raw, m)
+    wh = Warehouse(spark, str(tmp_path / "wh"), tables.warehouse_trips(spark, odd))
+    wh.create()
+    ts.stream_fact_append(spark, raw, wh, wj.fact_references(spark, odd), str(tmp_path / "q"), str(tmp_path / "ck"))
+    appended = wh.read("trips", include_stored=False).count()
+    orphans = spark.read.parquet(str(tmp_path / "q"))
+    assert appended + orphans.count() == conform_trips(clean_trip_records(spark, odd)).count()
+    assert orphans.where("size(failed_keys) = 0").count() == 0
