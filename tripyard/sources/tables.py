@@ -37,3 +37,14 @@ def zone_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def code_lists(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in ("vendor_codes", "rate_codes", "payment_codes")}
+
+
+def register_views(spark: SparkSession, root: str, names: tuple[str, ...] = TABLES) -> list[str]:
+    """Register the input tables as temporary views under their own names, for Spark SQL.
+
+    Views are lazy: nothing is read until a query runs, and Catalyst prunes
+    columns and pushes filters into each Parquet scan as for DataFrame code.
+    """
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return list(names)
