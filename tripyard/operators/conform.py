@@ -68,11 +68,14 @@ def assign_serial_ids_with_count(
     """As assign_serial_ids, also returning the number of rows numbered."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    # At least one range per core: each range is sorted by a single task.
-    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     order = fact_order(df)
     tagged = df.withColumn("__tb", F.monotonically_increasing_id())
-    ranged = tagged.repartitionByRange(n, *order, F.col("__tb")).sortWithinPartitions(*order, F.col("__tb"))
+    # Without an explicit count the ranges start at spark.sql.shuffle.partitions
+    # and adaptive execution merges small neighbours; merged ranges stay in key
+    # order, so numbering within each resulting partition is still correct.
+    keys = [*order, F.col("__tb")]
+    ranged = tagged.repartitionByRange(num_partitions, *keys) if num_partitions else tagged.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*order, F.col("__tb"))
     numbered = ranged.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__pos", F.monotonically_increasing_id() - F.shiftleft(F.col("__pid").cast("bigint"), 33)
     )
