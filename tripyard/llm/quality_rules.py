@@ -29,7 +29,7 @@ MORE_COUNTS = ("n_lines", "n_upper", "n_marks", "n_digits", "n_distinct_words")
 _BYTES = np.arange(256)
 _SYMBOL = np.isin(_BYTES, np.frombuffer(b"#*$%&|<>", np.uint8))
 _UPPER = (_BYTES >= 0x41) & (_BYTES <= 0x5A)
-_MARK = np.isin(_BYTES, np.frombuffer(b"!?{}[]=_/\;:", np.uint8))
+_MARK = np.isin(_BYTES, np.frombuffer(b"!?{}[]=_/;:", np.uint8))
 _DIGIT = (_BYTES >= 0x30) & (_BYTES <= 0x39)
 _CHARACTER = (_BYTES & 0xC0) != 0x80
 
