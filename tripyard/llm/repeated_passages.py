@@ -72,17 +72,18 @@ def _anchor_rows(docs: DataFrame) -> DataFrame:
                 columns = [pa.array(lead.view(np.int64)), pa.array(ids[first + text]), pa.array(place)]
                 yield pa.RecordBatch.from_arrays(columns, ["lead", "doc_id", "place"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "lead long, doc_id long, place long")
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "lead long, doc_id long, place long")
 
 
 def _suffix_rows(texts: DataFrame) -> DataFrame:
-    """For rows (doc_id, text, places): the leading bytes of each suffix, and the bytes of
-    the windows around it with their position."""
+    """For rows with doc_id, text and places (null for none): the leading bytes of each
+    suffix, and the bytes of the windows around it with their position."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, leads, begins, around = [], [], [], []
-            for doc_id, text, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            batch = batch.filter(batch.column(2).is_valid())
+            for doc_id, text, places in zip(*(c.to_pylist() for c in batch.columns[:3]), strict=True):
                 text = text.encode()
                 for place in places:
                     anchor = place >> 16
@@ -100,7 +101,7 @@ def _suffix_rows(texts: DataFrame) -> DataFrame:
         columns = [pa.array(leads, pa.binary()), pa.array(ids, pa.int64()), pa.array(begins, pa.int64())]
         return pa.RecordBatch.from_arrays([*columns, pa.array(around, pa.binary())], ["lead", "doc_id", "begin", "around"])
 
-    return texts.select("doc_id", "text", "places").mapInArrow(run, "lead binary, doc_id long, begin long, around binary")
+    return texts.select("doc_id", "text", "places", "row").mapInArrow(run, "lead binary, doc_id long, begin long, around binary")
 
 
 def _window_hashes(around: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,16 +164,20 @@ def _match_windows(suffixes: DataFrame) -> DataFrame:
 
 def find_repeated_passages(docs: DataFrame, frequent: int = 50_000) -> DataFrame:
     """doc_id and spans (start, end in UTF-8 bytes; they may overlap) of all windows of
-    200 bytes that start anywhere else, too.  Leading bytes that occur more than
-    ``frequent`` times are matched in a distributed way instead of in one task."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    200 bytes that start anywhere else, too, for rows (doc_id, row, text).  Leading
+    bytes that occur more than ``frequent`` times are matched in a distributed way
+    instead of in one task.
+
+    The texts are joined to their anchors with the same columns and the same kind of
+    join as the caller's join to the spans, so Spark exchanges them once for both.
+    """
     anchors = _anchor_rows(docs)
     counts = anchors.groupBy("lead").agg(F.count("*").alias("times")).where("times > 1")
     counts = tables.saved(counts, "suffix-leads")
 
     def suffixes(leads: DataFrame) -> DataFrame:
         places = anchors.join(leads.select("lead"), "lead").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-        return _suffix_rows(docs.join(places, "doc_id"))
+        return _suffix_rows(docs.join(places, "doc_id", "left"))
 
     usual = suffixes(counts.where(F.col("times") <= frequent))
     ranges = usual.repartitionByRange("lead").sortWithinPartitions("lead")
@@ -222,8 +227,8 @@ def remove_repeated_passages(docs: DataFrame, whole_characters: bool = False, fr
                 yield pa.RecordBatch.from_arrays(columns, ["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("key"), others.alias("row"), "text")
-    rows = rows.join(find_repeated_passages(docs, frequent), F.col("key") == F.col("doc_id"), "left").select("row", "text", "spans")
+    rows = docs.select(F.col("doc_id").cast("long"), others.alias("row"), "text")
+    rows = rows.join(find_repeated_passages(rows, frequent), "doc_id", "left").select("row", "text", "spans")
     kind = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(run, f"row {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
 
