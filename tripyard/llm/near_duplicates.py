@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.functions.joins import bounded_broadcast
 from tripyard.llm import tables
 from tripyard.llm.components import connected_components
 from tripyard.llm.words import LOWER, SPACED_WORD, SpanHash, mix, text_slices, windows, word_spans
@@ -250,7 +251,8 @@ def link_similar_documents(docs: DataFrame, size: int = 5, min_percent: int = 80
     edges = keys.join(hubs, "key").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     groups = connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    linked = similar_within_groups(texts.join(groups, "doc_id"), size, min_percent)
+    # Few texts have a candidate partner; while their list is small, the others stay put.
+    linked = similar_within_groups(texts.join(bounded_broadcast(groups, 1_000_000), "doc_id"), size, min_percent)
     linked = linked.groupBy(F.col("doc_id").alias("first_id")).agg(F.min("component").alias("component"))
     return (
         sketches.join(same, ["n_shingles", "digest_a", "digest_b"], "left")
