@@ -66,19 +66,32 @@ class Vocabulary:
         self.tokenizer.encode_special_tokens = True
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.words = WordCache(lambda text: self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids))
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether a token begins with a space, which the vocabulary file writes as this letter.
+        self.begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins_word[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
 
     def _pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self.width).tobytes()
 
+    def learn(self, words: list[str]) -> None:
+        """Encode new words many at a time, and cut the ids where a token begins with a space."""
+        runs = [words[k : k + 1000] for k in range(0, len(words), 1000)]
+        found = self.tokenizer.encode_batch_fast([f" {' '.join(run)}" for run in runs], add_special_tokens=False)
+        for run, encoding in zip(runs, found, strict=True):
+            ids = np.array(encoding.ids, self.width)
+            starts = (np.flatnonzero(self.begins_word[ids]) * ids.itemsize).tolist()
+            packed = ids.tobytes()
+            self.words.update(zip(run, map(packed.__getitem__, map(slice, starts, [*starts[1:], len(packed)])), strict=True))
+
     def encode_all(self, texts: list[str], end_id: int) -> list[bytes]:
-        new = {w for w in chain.from_iterable(t.split(" ")[1:] for t in texts) if w and w not in self.words}
-        new = [w for w in new if not (w[0].isspace() or w[-1].isspace())]
+        split = [text.split(" ") for text in texts]
+        new = set(chain.from_iterable(split)).difference(self.words)
+        new = [w for w in new if w and not (w[0].isspace() or w[-1].isspace())]
         if len(self.words) + len(new) > MAX_WORDS:
             self.words.clear()
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([" " + w for w in part], add_special_tokens=False), strict=True):
-                self.words[word] = self._pack(found.ids)
+            new = [w for w in set(chain.from_iterable(split)) if w and not (w[0].isspace() or w[-1].isspace())]
+        self.learn(new)
         end = self._pack([end_id])
         return [encode_by_words(t, self.words) + end if t else end for t in texts]
 
