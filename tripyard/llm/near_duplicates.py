@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -122,13 +123,15 @@ class _Branch:
 class PrefixTree:
     """Sets of n-grams in one order, joined into groups by similarity.
 
-    N-grams are ordered as they are first seen, so copies of a text share the
-    beginning of their paths.
+    ``order`` ranks the n-grams, the rarest first: a similar set has one of the first
+    few n-grams of a path, so only paths listed under an own n-gram are entered, and
+    texts that merely share a passage do not meet.
     """
 
-    def __init__(self, min_percent: int):
-        self.percent, self.order, self.groups, self.root = min_percent, {}, [], _Branch((), 0, 0)
+    def __init__(self, min_percent: int, order: dict[int, int]):
+        self.percent, self.order, self.groups, self.root = min_percent, order, [], _Branch((), 0, 0)
         self.root.shortest, self.root.group = 1 << 62, None
+        self.entries: dict[int, set[int]] = defaultdict(set)  # n-gram -> first n-grams of paths
 
     def find(self, group: int) -> int:
         while self.groups[group] != group:
@@ -140,9 +143,11 @@ class PrefixTree:
         """Link a set with all groups that hold a similar one; returns its number."""
         me = len(self.groups)
         self.groups.append(me)
-        path = tuple(sorted([self.order.setdefault(g, len(self.order)) for g in grams]))
+        path = tuple(sorted(map(self.order.__getitem__, grams)))
         self._link(path, me)
         self._insert(path, self.find(me), me)
+        for gram in path[: len(path) * (100 - self.percent) // 100 + 1]:
+            self.entries[gram].add(path[0])
         return me
 
     def _required(self, a: int, b: int) -> int:
@@ -152,7 +157,8 @@ class PrefixTree:
     def _link(self, path: tuple, me: int) -> None:
         own, size = frozenset(path), len(path)
         ranks = np.array(path)
-        stack = [(branch, 0, 0) for branch in self.root.next.values()]
+        entered = set().union(*(self.entries[gram] for gram in path if gram in self.entries))
+        stack = [(self.root.next[first], 0, 0) for first in entered]
         while stack:
             branch, shared, depth = stack.pop()
             if branch.group is not None and self.find(branch.group) == self.find(me):
@@ -200,22 +206,24 @@ class PrefixTree:
 def similar_within_groups(texts: DataFrame, size: int, min_percent: int) -> DataFrame:
     """doc_id -> component for rows (candidate group, doc_id, text)."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, list[int]]]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
         for batch in batches:
             groups, ids = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for first, last, data, offsets in text_slices(batch):
                 grams, at = ngram_sets(data, offsets, size)
                 for i in range(first, last):
-                    yield groups[i], ids[i], grams[at[i - first] : at[i - first + 1]].tolist()
+                    yield groups[i], ids[i], grams[at[i - first] : at[i - first + 1]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
         components: list[int] = []
         for _, members in groupby(rows(batches), key=lambda row: row[0]):
-            tree, own = PrefixTree(min_percent), []
-            for _, doc_id, grams in members:
-                tree.add(grams)
-                own.append(doc_id)
+            own, sets = zip(*((doc_id, grams) for _, doc_id, grams in members), strict=True)
+            grams, times = np.unique(np.concatenate(sets), return_counts=True)
+            ranked = grams[np.argsort(times, kind="stable")].tolist()
+            tree = PrefixTree(min_percent, dict(zip(ranked, range(len(ranked)), strict=True)))
+            for grams in sets:
+                tree.add(grams.tolist())
             lowest: dict[int, int] = {}
             for k, doc_id in enumerate(own):
                 root = tree.find(k)
