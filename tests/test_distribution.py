@@ -70,3 +70,14 @@ def test_stratified_sample_is_a_seeded_sub_multiset_within_bounds(spark):
     clean = Counter(tuple(r) for r in _clean(spark, root))
     for r, c in Counter(tuple(r)[:-1] for r in rows).items():
         assert clean[r] >= c
+
+
+def test_sample_does_not_depend_on_file_splits(spark, small):
+    def sample(split_bytes):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            return sorted(map(str, distribution.stratified_trip_sample(spark, small, fraction=0.2).collect()))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    assert sample("128m") == sample("20k") != []

@@ -108,7 +108,7 @@ def test_zone_reads_months_whose_column_types_drift(spark, tmp_path):
     lake.land_raw_month(spark, feb, raw, "2024-02")
     assert dict(lake.read_month(spark, raw, "2024-02").dtypes)["passenger_count"] == "double"
     zone = lake.read_zone(spark, raw)
-    assert dict(zone.dtypes)["passenger_count"] == "bigint"
+    assert dict(zone.dtypes)["passenger_count"] == "double"  # the type that holds both months' values
     assert sorted((r.source_month, r.passenger_count) for r in zone.collect()) == [("2024-01", 2), ("2024-02", 1)]
 
 
@@ -121,3 +121,24 @@ def test_one_pass_landing_replaces_only_the_months_it_writes(spark, tmp_path, tw
     lake.land_months(spark, march, raw)
     assert lake.zone_months(spark, raw) == ["2024-01", "2024-02", "2024-03"]
     assert lake.read_month(spark, raw, "2024-01").count() == 2
+
+
+def test_zone_keeps_later_columns_and_fractions(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+    jan = trips_df(spark, [trip(source_month="2024-01")]).drop("cbd_congestion_fee")
+    feb = trips_df(spark, [trip(source_month="2024-02", cbd_congestion_fee=0.75)])
+    feb = feb.selectExpr("* EXCEPT (passenger_count)", "1.5D AS passenger_count")
+    lake.land_raw_month(spark, jan, raw, "2024-01")
+    lake.land_raw_month(spark, feb, raw, "2024-02")
+    rows = {r.source_month: (r.passenger_count, r.cbd_congestion_fee) for r in lake.read_zone(spark, raw).collect()}
+    assert rows == {"2024-01": (1.0, None), "2024-02": (1.5, 0.75)}
+
+
+def test_backfill_quarantines_a_month_whose_run_stopped_after_cleaning(spark, tmp_path):
+    raw, clean, rejected = (str(tmp_path / name) for name in ("raw", "clean", "rejected"))
+    rows = trips_df(spark, [trip(source_month="2024-01"), trip(source_month="2024-01", passenger_count=0)])
+    lake.land_raw_month(spark, rows, raw, "2024-01")
+    clean_month(spark, raw, clean, "2024-01")  # stopped before its quarantine
+    assert backfill_clean_zone(spark, raw, clean, rejected) == ["2024-01"]
+    assert lake.read_zone(spark, clean).count() + lake.read_zone(spark, rejected).count() == 2
+    assert backfill_clean_zone(spark, raw, clean, rejected) == []

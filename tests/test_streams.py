@@ -110,7 +110,7 @@ def test_dedupe_state_forgets_months_left_behind(spark, small, tmp_path):
     months = source_months(trips)
     raw, out, ck = str(tmp_path / "raw"), str(tmp_path / "distinct"), str(tmp_path / "ck")
     lake.land_raw_month(spark, trips, raw, months[0])
-    q = ts.stream_dedupe_trips(spark, raw, out, ck, processing_time="1 second", wait=False)
+    q = ts.stream_dedupe_trips(spark, raw, out, ck, processing_time="1 second", wait=False, month_lag="31 days")
     try:
         q.processAllAvailable()
         for m in months[1:]:
@@ -141,3 +141,26 @@ def test_fact_stream_quarantines_every_orphan(spark, odd, tmp_path):
     orphans = spark.read.parquet(str(tmp_path / "q"))
     assert appended + orphans.count() == conform_trips(clean_trip_records(spark, odd)).count()
     assert orphans.where("size(failed_keys) = 0").count() == 0
+
+
+def test_second_fact_stream_with_its_own_checkpoint_loses_nothing(spark, small, tmp_path):
+    trips = tables.trip_records(spark, small)
+    warehouse = Warehouse(spark, str(tmp_path / "wh"), tables.warehouse_trips(spark, small))
+    warehouse.create()
+    counts = []
+    for k, month in enumerate(source_months(trips)[:2]):
+        lake.land_raw_month(spark, trips, str(tmp_path / f"raw{k}"), month)
+        refs = wj.fact_references(spark, small)
+        ts.stream_fact_append(spark, str(tmp_path / f"raw{k}"), warehouse, refs, str(tmp_path / "q"), str(tmp_path / f"ck{k}"))
+        counts.append(warehouse.read("trips", include_stored=False).count())
+    assert 0 < counts[0] < counts[1]
+
+
+def test_dedupe_stream_keeps_an_old_month_that_comes_late(spark, small, tmp_path):
+    trips = tables.trip_records(spark, small)
+    raw, out, ck = (str(tmp_path / name) for name in ("raw", "distinct", "ck"))
+    months = source_months(trips)[:3]
+    for month in reversed(months):
+        lake.land_raw_month(spark, trips, raw, month)
+        ts.stream_dedupe_trips(spark, raw, out, ck)
+    assert ts.read_stream_zone(spark, out).count() == trips.where(trips.source_month.isin(months)).distinct().count()

@@ -282,7 +282,7 @@ def month_over_month_growth(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("pickup_borough", "source_month")
         .agg(F.sum("trips").alias("trips"))
     )
-    months = counts.select("source_month").distinct().withColumnRenamed("source_month", "prev_month")
+    months = tables.trip_records(spark, root).select(F.col("source_month").alias("prev_month")).distinct()
     prev_month = month_of(F.add_months(month_start("source_month"), -1))
     cur = counts.withColumn("prev_month", prev_month)
     prev = counts.select(

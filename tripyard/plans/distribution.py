@@ -145,14 +145,15 @@ def stratified_trip_sample(spark: SparkSession, root: str, fraction: float = 0.0
     """Clean trips kept independently with probability ``fraction``, labelled with the pickup borough.
 
     Every row draws its own uniform number, so per-borough counts follow a
-    binomial around fraction * n; the same seed and input layout give the same
-    rows.  The zone labels are broadcast after a size check; the fact is never
+    binomial around fraction * n.  The number is a hash of the seed and the row's
+    place in its file, so the same seed gives the same rows however files are split.  The zone labels are broadcast after a size check; the fact is never
     shuffled.
     """
     labels = pickup_zone_labels(spark, root).select(
         F.col("LocationID").alias("__zone"), F.col("borough").alias("pickup_borough")
     )
-    kept = clean_trip_records(spark, root).where(F.rand(seed) < fraction)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    kept = clean_trip_records(spark, root).where(F.pmod(draw, F.lit(1 << 53)) < int(fraction * (1 << 53)))
     joined = kept.join(bounded_broadcast(labels), kept["PULocationID"] == F.col("__zone"), "left")
     return joined.select(*RAW_NAMES_WITH_MONTH, "pickup_borough")
 

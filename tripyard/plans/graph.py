@@ -90,5 +90,7 @@ def zone_flow_pagerank(spark: SparkSession, root: str, damping: float = 0.85) ->
     """
     clean = clean_trip_records(spark, root)
     edges = flow_edges(clean).checkpoint(eager=True)
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    # A zone whose trips all lack the other end has no edge, but is a node.
+    ends = clean.select(F.explode(F.array("PULocationID", "DOLocationID")).alias("node"))
+    nodes = ends.where("node IS NOT NULL").distinct()
     return pagerank(nodes, edges, damping).select(F.col("node").cast("int").alias("zone_id"), "rank")

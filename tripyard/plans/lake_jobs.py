@@ -54,12 +54,15 @@ def backfill_clean_zone(
     """Clean every complete raw month lacking a complete clean copy; returns the months cleaned.
 
     A month left half-written by a stopped run has no ``_SUCCESS`` and is
-    cleaned again, replacing the partial folder; complete months are skipped.
+    cleaned again, replacing the partial folder; complete months are skipped.  With a quarantine
+    zone, a month is complete when both its copies are.
     Months are independent, so up to ``concurrent_months`` of them are
     submitted at once and the Spark scheduler shares the cluster between their
     jobs; a failed month raises after the others finish, and a rerun redoes it.
     """
     done = set(lake.zone_months(spark, clean_root))
+    if quarantine_root:
+        done &= set(lake.zone_months(spark, quarantine_root))
     todo = [m for m in lake.zone_months(spark, raw_root) if m not in done]
     with ThreadPoolExecutor(max_workers=max(1, concurrent_months)) as pool:
         futures = [pool.submit(clean_month, spark, raw_root, clean_root, m, quarantine_root) for m in todo]
@@ -108,7 +111,7 @@ def run_inspect_raw_month(spark: SparkSession, root: str, month: str | None = No
     month = month or latest_month(trips)
     raw_root = _lake(spark, lake_root) + "/raw"
     lake.land_raw_month(spark, trips, raw_root, month)
-    return lake.describe_schema(lake.read_zone(spark, raw_root))
+    return lake.describe_schema(lake.read_zone(spark, raw_root, [month]))
 
 
 RAW_MONTH_SCHEMA_SQL = "SELECT * FROM (VALUES " + ", ".join(

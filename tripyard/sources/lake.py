@@ -70,6 +70,24 @@ def zone_months(spark: SparkSession, zone_root: str, complete_only: bool = True)
     return sorted(months)
 
 
+def _common_schema(schemas: list[T.StructType]) -> T.StructType:
+    """Every column of any month, in order of appearance, with a type that holds all values."""
+    found: dict[str, T.DataType] = {}
+    whole = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    for field in (f for s in schemas for f in s.fields):
+        a, b = found.get(field.name, field.dataType), field.dataType
+        if a == b:
+            kind = a
+        elif isinstance(a, whole) and isinstance(b, whole):
+            kind = T.LongType()
+        elif isinstance(a, T.NumericType) and isinstance(b, T.NumericType):
+            kind = T.DoubleType()
+        else:
+            kind = T.StringType()
+        found[field.name] = kind
+    return T.StructType([T.StructField(name, kind, True) for name, kind in found.items()])
+
+
 def read_zone(
     spark: SparkSession, zone_root: str, months: list[str] | None = None, schema: T.StructType | None = None
 ) -> DataFrame | None:
@@ -88,7 +106,7 @@ def read_zone(
     paths = [month_path(zone_root, m) for m in wanted]
     own = [spark.read.parquet(p).schema for p in paths]
     data = [T.StructType([f for f in sch.fields if f.name != MONTH_COLUMN]) for sch in own]
-    target = schema or data[0]
+    target = schema or _common_schema(data)
     month_field = T.StructField(MONTH_COLUMN, T.StringType(), True)
     if all(d == target for d in data):
         full = T.StructType(list(target.fields) + [month_field])

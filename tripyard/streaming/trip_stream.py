@@ -18,6 +18,8 @@ stop), which suits a scheduled run; pass ``processingTime`` to run continuously.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +31,7 @@ from tripyard.operators.cleaning import clean_trips
 from tripyard.operators.conform import assign_serial_ids_with_count, conform_trips
 from tripyard.operators.constraints import is_orphan, prepare_parent_keys, with_missing_parent_flags
 from tripyard.schema import FACT_NAMES, RAW_NAMES_WITH_MONTH, RAW_SCHEMA
-from tripyard.sources import lake
+from tripyard.sources import fs, lake
 from tripyard.sources.warehouse import Warehouse
 
 
@@ -86,17 +88,15 @@ def stream_dedupe_trips(
     checkpoint: str,
     processing_time: str | None = None,
     wait: bool = True,
-    month_lag: str | None = "31 days",
+    month_lag: str | None = None,
 ) -> StreamingQuery:
     """Each distinct raw row passes once, however many files repeat it.
 
-    Repeats share their ``source_month`` (it is part of the row), and files
-    arrive in month order, so a month's keys can be forgotten once later months
-    arrive: the month's first day is the event time, and a watermark
-    ``month_lag`` behind the newest month lets Spark evict older months' state.
-    State therefore holds about two months of distinct rows instead of all of
-    them.  ``month_lag=None`` keeps every key forever (for sources that may
-    deliver an old month again).  Spark normalises NaN and -0.0 in the keys.
+    Every key is kept, so files of several months may interleave and an old month
+    may arrive again.  Where months are sure to arrive complete and in order,
+    ``month_lag`` (such as "31 days") bounds the state: keys of months that far
+    behind the newest are forgotten, and rows of those months are then dropped.
+    Spark normalises NaN and -0.0 in the keys.
     """
     rows = raw_stream(spark, raw_root)
     if month_lag:
@@ -194,16 +194,22 @@ def stream_fact_append(
 ) -> StreamingQuery:
     """Append clean, conformed, non-orphan trips to the fact with new consecutive ids.
 
-    Micro-batch ``n`` becomes warehouse batch ``stream-<n>``.  A batch already
+    Micro-batch ``n`` becomes warehouse batch ``stream-<id>-<n>``; the id is kept beside
+    the stream's checkpoint, so streams with other checkpoints never share a batch.  A batch already
     complete (a replay after a restart) is skipped; a half-written one is
     rewritten.  Ids start after the largest complete batch, so restarts never
     reuse or skip an id.  Orphans go to the quarantine zone under the same name.
     """
     cols = [c for c, _, _ in references]
     parents = prepare_parent_keys(references)
+    id_file = f"{checkpoint.rstrip('/')}/stream-id"
+    stream_id = fs.read_text(spark, id_file)
+    if not stream_id:
+        stream_id = uuid.uuid4().hex[:12]
+        fs.write_text(spark, id_file, stream_id)
 
     def load(batch: DataFrame, epoch: int) -> None:
-        name = f"stream-{epoch:012d}"
+        name = f"stream-{stream_id}-{epoch:012d}"
         if warehouse.has_batch("trips", name):
             return
         flagged = with_missing_parent_flags(conform_trips(batch), parents, prepared=True)
