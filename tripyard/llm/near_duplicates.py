@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
@@ -114,7 +115,7 @@ class _Branch:
 
     __slots__ = ("grams", "next", "shortest", "longest", "group", "members")
 
-    def __init__(self, grams: tuple, size: int, group: int):
+    def __init__(self, grams: array, size: int, group: int):
         self.grams, self.next, self.shortest, self.longest = grams, {}, size, size
         self.group: int | None = group  # of all sets below, or None if they differ
         self.members: list[int] = []
@@ -123,13 +124,14 @@ class _Branch:
 class PrefixTree:
     """Sets of n-grams in one order, joined into groups by similarity.
 
-    ``order`` ranks the n-grams, the rarest first: a similar set has one of the first
+    N-grams are given by rank, the rarest first: a similar set has one of the first
     few n-grams of a path, so only paths listed under an own n-gram are entered, and
-    texts that merely share a passage do not meet.
+    texts that merely share a passage do not meet.  Ranks below ``single`` occur in
+    one set only and lead nowhere, so no path is listed under them.
     """
 
-    def __init__(self, min_percent: int, order: dict[int, int]):
-        self.percent, self.order, self.groups, self.root = min_percent, order, [], _Branch((), 0, 0)
+    def __init__(self, min_percent: int, single: int):
+        self.percent, self.single, self.groups, self.root = min_percent, single, [], _Branch(array("i"), 0, 0)
         self.root.shortest, self.root.group = 1 << 62, None
         self.entries: dict[int, set[int]] = defaultdict(set)  # n-gram -> first n-grams of paths
 
@@ -139,22 +141,23 @@ class PrefixTree:
             group = self.groups[group]
         return group
 
-    def add(self, grams: list[int]) -> int:
+    def add(self, ranks: np.ndarray) -> int:
         """Link a set with all groups that hold a similar one; returns its number."""
         me = len(self.groups)
         self.groups.append(me)
-        path = tuple(sorted(map(self.order.__getitem__, grams)))
+        path = array("i", np.sort(ranks).astype(np.int32).tobytes())
         self._link(path, me)
         self._insert(path, self.find(me), me)
         for gram in path[: len(path) * (100 - self.percent) // 100 + 1]:
-            self.entries[gram].add(path[0])
+            if gram >= self.single:
+                self.entries[gram].add(path[0])
         return me
 
     def _required(self, a: int, b: int) -> int:
         # 100 * overlap >= percent * (a + b - overlap)
         return -(-self.percent * (a + b) // (100 + self.percent))
 
-    def _link(self, path: tuple, me: int) -> None:
+    def _link(self, path: array, me: int) -> None:
         own, size = frozenset(path), len(path)
         ranks = np.array(path)
         entered = set().union(*(self.entries[gram] for gram in path if gram in self.entries))
@@ -177,7 +180,7 @@ class PrefixTree:
                     self.groups[self.find(other)] = self.find(me)
             stack.extend((b, shared, depth) for b in branch.next.values())
 
-    def _insert(self, path: tuple, group: int, me: int) -> None:
+    def _insert(self, path: array, group: int, me: int) -> None:
         at, i, size = self.root, 0, len(path)
         while i < size:
             branch = at.next.get(path[i])
@@ -220,10 +223,11 @@ def similar_within_groups(texts: DataFrame, size: int, min_percent: int) -> Data
         for _, members in groupby(rows(batches), key=lambda row: row[0]):
             own, sets = zip(*((doc_id, grams) for _, doc_id, grams in members), strict=True)
             grams, times = np.unique(np.concatenate(sets), return_counts=True)
-            ranked = grams[np.argsort(times, kind="stable")].tolist()
-            tree = PrefixTree(min_percent, dict(zip(ranked, range(len(ranked)), strict=True)))
-            for grams in sets:
-                tree.add(grams.tolist())
+            rank = np.empty(len(grams), np.int32)
+            rank[np.argsort(times, kind="stable")] = np.arange(len(grams))
+            tree = PrefixTree(min_percent, int((times == 1).sum()))
+            for own_grams in sets:
+                tree.add(rank[np.searchsorted(grams, own_grams)])
             lowest: dict[int, int] = {}
             for k, doc_id in enumerate(own):
                 root = tree.find(k)
