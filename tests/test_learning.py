@@ -121,3 +121,25 @@ def test_one_month_is_not_enough_to_learn(spark):
 
     with pytest.raises(ValueError):
         learning.split_last_month(trips_df(spark, [trip(), trip()]))
+
+
+def test_forecast_from_one_month_divides_by_its_own_weekdays(spark, tmp_path):
+    import datetime as dt
+
+    from tests.rows import trip, trips_df
+
+    # Made-up trips: one at 08:30 on each day of March 2024.
+    starts = [dt.datetime(2024, 3, day, 8, 30) for day in range(1, 32)]
+    rows = [trip(tpep_pickup_datetime=t, tpep_dropoff_datetime=t + dt.timedelta(minutes=9)) for t in starts]
+    trips_df(spark, rows).write.parquet(str(tmp_path / "trip_records.parquet"))
+    busy = learning.forecast_zone_demand(spark, str(tmp_path)).where("forecast_trips > 0").collect()
+    assert [r.forecast_trips for r in busy] == [1.0] * 7
+
+
+def test_equal_fares_do_not_deviate(spark, tmp_path):
+    from tests.rows import trip, trips_df
+    from tripyard.plans.zones import zone_fare_outliers
+
+    trips_df(spark, [trip(fare_amount=12.1)] * 7).write.parquet(str(tmp_path / "trip_records.parquet"))
+    row = zone_fare_outliers(spark, str(tmp_path)).first()
+    assert (row.trips, row.mean_fare, row.std_fare, row.outliers) == (7, 12.1, 0.0, 0)

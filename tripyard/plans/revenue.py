@@ -229,16 +229,18 @@ FROM t GROUP BY ROLLUP (pickup_borough, source_month)
 
 
 def vendor_payment_cube(spark: SparkSession, root: str) -> DataFrame:
-    """Trips and revenue for every vendor and payment combination with all subtotals."""
+    """Trips and revenue for every vendor and payment combination with all subtotals,
+    which are summed from the combinations, not from the trips."""
     return (
         clean_trip_records(spark, root)
-        .withColumnRenamed("VendorID", "vendor_id")
+        .groupBy(F.col("VendorID").alias("vendor_id"), "payment_type")
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum(cents("total_amount")).alias("total"))
         .cube("vendor_id", "payment_type")
         .agg(
             (F.grouping("vendor_id") == 1).alias("vendor_all"),
             (F.grouping("payment_type") == 1).alias("payment_all"),
-            F.count(F.lit(1)).alias("trips"),
-            money_sum("total_amount").alias("total_amount_sum"),
+            F.sum("trips").alias("trips"),
+            F.sum("total").cast(MONEY).alias("total_amount_sum"),
         )
         .select("vendor_all", "payment_all", "vendor_id", "payment_type", "trips", "total_amount_sum")
     )

@@ -259,17 +259,15 @@ def zone_fare_outliers(spark: SparkSession, root: str) -> DataFrame:
     fares = materialize(
         clean_trip_records(spark, root).groupBy("PULocationID", "fare_amount").agg(F.count(F.lit(1)).alias("n"))
     )
-    fn = F.col("fare_amount") * F.col("n")
-    stats = fares.groupBy("PULocationID").agg(
-        F.sum("n").alias("trips"), F.sum(fn).alias("s1"), F.sum(fn * F.col("fare_amount")).alias("s2")
-    )
-    stats = stats.select(
-        "PULocationID",
-        "trips",
-        (F.col("s1") / F.col("trips")).alias("mean_fare"),
-        F.sqrt(F.greatest(F.col("s2") / F.col("trips") - (F.col("s1") / F.col("trips")) ** 2, F.lit(0.0))).alias(
-            "std_fare"
-        ),
+    mean = F.sum(F.col("fare_amount") * F.col("n")) / F.sum("n")
+    # Rounding must not carry the mean of equal fares past them.
+    mean = F.least(F.greatest(mean, F.min("fare_amount")), F.max("fare_amount"))
+    means = fares.groupBy(F.col("PULocationID").alias("zone")).agg(mean.alias("mean_fare"))
+    squares = F.col("n") * (F.col("fare_amount") - F.col("mean_fare")) ** 2
+    stats = (
+        fares.join(means, F.col("PULocationID").eqNullSafe(F.col("zone")))
+        .groupBy("PULocationID", "mean_fare")
+        .agg(F.sum("n").alias("trips"), F.sqrt(F.sum(squares) / F.sum("n")).alias("std_fare"))
     )
     f, st = fares.alias("f"), stats.alias("st")
     far = F.abs(F.col("f.fare_amount") - F.col("st.mean_fare")) > 3 * F.col("st.std_fare")
