@@ -105,25 +105,63 @@ def test_clean_stream_runs_continuously_and_picks_up_new_files(spark, small, tmp
     assert both == clean_trips(trips.where(trips.source_month.isin(months[:2]))).count()
 
 
-def test_dedupe_state_forgets_months_left_behind(spark, small, tmp_path):
+def test_month_that_lands_again_is_counted_once_by_every_stream(spark, small, tmp_path):
+    from tripyard.plans.common import pickup_zone_labels
+
     trips = tables.trip_records(spark, small)
-    months = source_months(trips)
-    raw, out, ck = str(tmp_path / "raw"), str(tmp_path / "distinct"), str(tmp_path / "ck")
+    months = source_months(trips)[:2]
+    raw, at = str(tmp_path / "raw"), lambda name: str(tmp_path / name)
+    labels, refs = pickup_zone_labels(spark, small), wj.fact_references(spark, small)
+    warehouse = Warehouse(spark, at("wh"), tables.warehouse_trips(spark, small))
+    warehouse.create()
+
+    def drain():
+        ts.stream_clean_trips(spark, raw, at("clean"), at("ck-clean"))
+        ts.stream_dedupe_trips(spark, raw, at("distinct"), at("ck-distinct"))
+        ts.stream_running_revenue_by_vendor(spark, raw, at("vendor"), at("ck-vendor"))
+        ts.stream_zone_last_seen(spark, raw, at("seen"), at("ck-seen"))
+        ts.stream_hourly_pickups_by_borough(spark, raw, labels, at("hourly"), at("ck-hourly"))
+        ts.stream_fact_append(spark, raw, warehouse, refs, at("orphans"), at("ck-fact"))
+        facts = warehouse.read("trips")
+        assert facts.count() == facts.select("trip_id").distinct().count()
+        zones = [ts.read_stream_zone(spark, at(name)) for name in ("clean", "distinct")]
+        totals = [spark.read.parquet(at(name)) for name in ("vendor", "seen")]
+        results = [*zones, *totals, ts.hourly_pickups_in_span(spark, at("hourly")), facts.drop("trip_id")]
+        return [sorted(map(str, df.collect())) for df in results]
+
+    for month in months:
+        lake.land_raw_month(spark, trips, raw, month)
+    once = drain()
     lake.land_raw_month(spark, trips, raw, months[0])
-    q = ts.stream_dedupe_trips(spark, raw, out, ck, processing_time="1 second", wait=False, month_lag="31 days")
-    try:
-        q.processAllAvailable()
-        for m in months[1:]:
-            lake.land_raw_month(spark, trips, raw, m)
-            q.processAllAvailable()
-        # One more trigger lets the last watermark advance evict state.
-        lake.land_raw_month(spark, trips, raw, months[-1])
-        q.processAllAvailable()
-        state_rows = q.lastProgress["stateOperators"][0]["numRowsTotal"]
-    finally:
-        q.stop()
+    assert all(once) and drain() == once
+
+
+def test_interleaved_files_of_all_months_lose_no_row(spark, small, tmp_path):
+    trips = tables.trip_records(spark, small)
+    raw, out, ck = (str(tmp_path / name) for name in ("raw", "distinct", "ck"))
+    lake.land_months(spark, trips.repartition(20), raw)
+    ts.stream_dedupe_trips(spark, raw, out, ck)
     assert ts.read_stream_zone(spark, out).count() == trips.distinct().count()
-    assert state_rows < trips.distinct().count() / 2
+
+
+def test_hourly_span_includes_a_delivered_month_without_clean_trips(spark, small, tmp_path):
+    from tripyard.plans.common import pickup_zone_labels
+
+    trips = tables.trip_records(spark, small)
+    first, second = source_months(trips)[:2]
+    # Trips of the second month's file that began in it are invalid; those in the first month's file are late by a month.
+    rows = trips.where(trips.source_month == first).limit(5).selectExpr(
+        "* EXCEPT (passenger_count, trip_distance, fare_amount, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime)",
+        "1L AS passenger_count", "1D AS trip_distance", "5D AS fare_amount", "6D AS total_amount",
+        f"to_timestamp_ntz('{second}-03 10:00:00') AS tpep_pickup_datetime",
+        f"to_timestamp_ntz('{second}-03 10:09:00') AS tpep_dropoff_datetime",
+    ).select(trips.columns)
+    lake.land_raw_month(spark, rows, str(tmp_path / "raw"), first)
+    invalid = rows.selectExpr("* EXCEPT (source_month, fare_amount)", "0D AS fare_amount", f"'{second}' AS source_month")
+    lake.land_raw_month(spark, invalid.select(trips.columns), str(tmp_path / "raw"), second)
+    out = str(tmp_path / "hourly")
+    ts.stream_hourly_pickups_by_borough(spark, str(tmp_path / "raw"), pickup_zone_labels(spark, small), out, str(tmp_path / "ck"))
+    assert ts.hourly_pickups_in_span(spark, out).agg({"trips": "sum"}).first()[0] == 5
 
 
 def test_fact_stream_quarantines_every_orphan(spark, odd, tmp_path):

@@ -1,16 +1,15 @@
 """Structured Streaming jobs over the raw zone.
 
-Monthly files land in the raw zone (``source_month=YYYY-MM`` folders); a file
-stream picks them up in arrival order.  Every job keeps its progress in a
-checkpoint folder, so stopping it at any point and starting it again with the
-same folders neither loses nor repeats rows:
-
-* row sinks use Spark's file sink, whose commit log makes each micro-batch
-  visible exactly once;
-* aggregate sinks keep their state in the checkpoint and rewrite the whole
-  (small) result table on each micro-batch, which is idempotent;
-* the fact append writes each micro-batch as one warehouse batch named after
-  the batch id, so a replayed batch replaces its own rows with the same ids.
+Monthly files land in the raw zone (``source_month=YYYY-MM`` folders).  A file
+stream notices new files in any order and tells which months they belong to;
+each of these months is then worked on as a whole, and its part of the output is
+replaced.  This makes every job safe to repeat:
+
+* a month that lands again, with or without changes, is counted once;
+* an old month may arrive late, and files of several months may interleave;
+* a job stopped at any point and started again with the same folders neither
+  loses nor repeats rows;
+* no job keeps rows as state.
 
 The jobs run with ``availableNow`` by default (drain what has landed, then
 stop), which suits a scheduled run; pass ``processingTime`` to run continuously.
@@ -19,6 +18,7 @@ stop), which suits a scheduled run; pass ``processingTime`` to run continuously.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,112 +30,129 @@ from tripyard.functions.timecols import hour_start, month_start
 from tripyard.operators.cleaning import clean_trips
 from tripyard.operators.conform import assign_serial_ids_with_count, conform_trips
 from tripyard.operators.constraints import is_orphan, prepare_parent_keys, with_missing_parent_flags
-from tripyard.schema import FACT_NAMES, RAW_NAMES_WITH_MONTH, RAW_SCHEMA
+from tripyard.schema import FACT_NAMES, MONTH_COLUMN, RAW_NAMES_WITH_MONTH, RAW_SCHEMA
 from tripyard.sources import fs, lake
 from tripyard.sources.warehouse import Warehouse
 
 
-def raw_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """The raw zone as a stream of rows, files taken in arrival order.
+def stream_months(
+    spark: SparkSession,
+    raw_root: str,
+    checkpoint: str,
+    load: Callable[[DataFrame, str, int], None],
+    finish: Callable[[], None] | None = None,
+    processing_time: str | None = None,
+    wait: bool = True,
+) -> StreamingQuery:
+    """Call ``load(rows, month, epoch)`` with all rows of every month that has new files, in
+    month order, then ``finish()``.
 
-    ``max_files_per_trigger`` bounds a micro-batch; a month lands as many part
-    files, so the bound is set well above one file.
+    Only the month of the new files is read from the stream, which takes no data
+    pages.  ``load`` must replace what it wrote for the month before.  Files that a
+    newer landing has replaced in the meantime are passed over; the newer ones
+    follow in the next micro-batch.
     """
-    return (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(raw_root)
-        .select(*RAW_NAMES_WITH_MONTH)
-    )
-
-
-def _trigger(writer, processing_time: str | None):
-    return writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-
-
-def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
+    new_files = spark.readStream.schema(RAW_SCHEMA).option("ignoreMissingFiles", "true").parquet(raw_root)
+
+    def run(batch: DataFrame, epoch: int) -> None:
+        months = sorted(r[0] for r in batch.distinct().collect())
+        for month in months:
+            rows = spark.read.schema(RAW_SCHEMA).option("basePath", raw_root).parquet(lake.month_path(raw_root, month))
+            load(rows.select(*RAW_NAMES_WITH_MONTH), month, epoch)
+        if months and finish:
+            finish()
+
+    writer = new_files.select(MONTH_COLUMN).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    query = writer.trigger(**trigger).start()
     if wait:
         query.awaitTermination()
     return query
 
 
-def _overwrite_sink(path: str):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 # -- row streams ------------------------------------------------------------------------
 def stream_clean_trips(
     spark: SparkSession, raw_root: str, clean_root: str, checkpoint: str, processing_time: str | None = None, wait: bool = True
 ) -> StreamingQuery:
-    """Clean rows as files arrive, written to a clean zone partitioned by source_month."""
-    rows = clean_trips(raw_stream(spark, raw_root))
-    w = rows.writeStream.format("parquet").partitionBy("source_month").option("checkpointLocation", checkpoint)
-    return _run(_trigger(w, processing_time).start(clean_root), wait)
+    """Clean every month as it arrives, into a clean zone with one folder per month."""
+
+    def load(rows: DataFrame, month: str, _epoch: int) -> None:
+        lake.write_month(clean_trips(rows), clean_root, month)
+
+    return stream_months(spark, raw_root, checkpoint, load, None, processing_time, wait)
 
 
 def read_stream_zone(spark: SparkSession, root: str) -> DataFrame:
-    """A zone written by a file-sink stream (only committed files are visible)."""
+    """A zone written by a row stream."""
     return spark.read.schema(RAW_SCHEMA).parquet(root).select(*RAW_NAMES_WITH_MONTH)
 
 
 def stream_dedupe_trips(
+    spark: SparkSession, raw_root: str, out_root: str, checkpoint: str, processing_time: str | None = None, wait: bool = True
+) -> StreamingQuery:
+    """Each distinct raw row once, however many files repeat it.
+
+    The month is part of a row, so repeats never span months and each month is
+    deduplicated by itself.  Spark treats all NaN as equal, and -0.0 as 0.0.
+    """
+
+    def load(rows: DataFrame, month: str, _epoch: int) -> None:
+        lake.write_month(rows.distinct(), out_root, month)
+
+    return stream_months(spark, raw_root, checkpoint, load, None, processing_time, wait)
+
+
+# -- aggregate streams -------------------------------------------------------------------
+def _stream_totals(
     spark: SparkSession,
     raw_root: str,
     out_root: str,
     checkpoint: str,
-    processing_time: str | None = None,
-    wait: bool = True,
-    month_lag: str | None = None,
+    by_month: Callable[[DataFrame], DataFrame],
+    over_months: Callable[[DataFrame], DataFrame],
+    processing_time: str | None,
+    wait: bool,
 ) -> StreamingQuery:
-    """Each distinct raw row passes once, however many files repeat it.
+    """Keep one small aggregate per month beside the checkpoint and their total at ``out_root``."""
+    parts = f"{checkpoint.rstrip('/')}/months"
 
-    Every key is kept, so files of several months may interleave and an old month
-    may arrive again.  Where months are sure to arrive complete and in order,
-    ``month_lag`` (such as "31 days") bounds the state: keys of months that far
-    behind the newest are forgotten, and rows of those months are then dropped.
-    Spark normalises NaN and -0.0 in the keys.
-    """
-    rows = raw_stream(spark, raw_root)
-    if month_lag:
-        # Watermarks need a zoned timestamp; at month granularity with a month of
-        # slack the session zone cannot change which rows pass.
-        rows = rows.withColumn("__month_start", F.to_timestamp(F.concat("source_month", F.lit("-01 00:00:00"))))
-        rows = rows.withWatermark("__month_start", month_lag).dropDuplicates(RAW_NAMES_WITH_MONTH + ["__month_start"])
-        rows = rows.drop("__month_start")
-    else:
-        rows = rows.dropDuplicates(RAW_NAMES_WITH_MONTH)
-    w = rows.writeStream.format("parquet").partitionBy("source_month").option("checkpointLocation", checkpoint)
-    return _run(_trigger(w, processing_time).start(out_root), wait)
+    def load(rows: DataFrame, month: str, _epoch: int) -> None:
+        lake.write_month(by_month(clean_trips(rows)), parts, month)
+
+    def finish() -> None:
+        over_months(lake.read_zone(spark, parts)).write.mode("overwrite").parquet(out_root)
+
+    return stream_months(spark, raw_root, checkpoint, load, finish, processing_time, wait)
 
 
-# -- aggregate streams -------------------------------------------------------------------
 def stream_running_revenue_by_vendor(
     spark: SparkSession, raw_root: str, out_root: str, checkpoint: str, processing_time: str | None = None, wait: bool = True
 ) -> StreamingQuery:
     """Running clean-trip count and revenue (exact cents) per vendor."""
-    agg = (
-        clean_trips(raw_stream(spark, raw_root))
-        .groupBy(F.col("VendorID").alias("vendor_id"))
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum(cents("total_amount")).cast(MONEY).alias("total_amount_sum"))
-    )
-    w = agg.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(out_root)).option("checkpointLocation", checkpoint)
-    return _run(_trigger(w, processing_time).start(), wait)
+
+    def by_month(trips: DataFrame) -> DataFrame:
+        revenue = F.sum(cents("total_amount")).cast(MONEY)
+        return trips.groupBy(F.col("VendorID").alias("vendor_id")).agg(F.count("*").alias("trips"), revenue.alias("total_amount_sum"))
+
+    def over_months(parts: DataFrame) -> DataFrame:
+        revenue = F.sum("total_amount_sum").cast(MONEY)
+        return parts.groupBy("vendor_id").agg(F.sum("trips").alias("trips"), revenue.alias("total_amount_sum"))
+
+    return _stream_totals(spark, raw_root, out_root, checkpoint, by_month, over_months, processing_time, wait)
 
 
 def stream_zone_last_seen(
     spark: SparkSession, raw_root: str, out_root: str, checkpoint: str, processing_time: str | None = None, wait: bool = True
 ) -> StreamingQuery:
     """Per pickup zone, clean pickups so far and the latest pickup time, whatever the arrival order."""
-    agg = (
-        clean_trips(raw_stream(spark, raw_root))
-        .groupBy("PULocationID")
-        .agg(F.count(F.lit(1)).alias("pickups"), F.max("tpep_pickup_datetime").alias("last_pickup"))
-    )
-    w = agg.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(out_root)).option("checkpointLocation", checkpoint)
-    return _run(_trigger(w, processing_time).start(), wait)
+
+    def by_month(trips: DataFrame) -> DataFrame:
+        return trips.groupBy("PULocationID").agg(F.count("*").alias("pickups"), F.max("tpep_pickup_datetime").alias("last_pickup"))
+
+    def over_months(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("PULocationID").agg(F.sum("pickups").alias("pickups"), F.max("last_pickup").alias("last_pickup"))
+
+    return _stream_totals(spark, raw_root, out_root, checkpoint, by_month, over_months, processing_time, wait)
 
 
 def stream_hourly_pickups_by_borough(
@@ -147,37 +164,35 @@ def stream_hourly_pickups_by_borough(
     processing_time: str | None = None,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Event-time hourly clean pickups per borough, counting late rows whenever they arrive.
+    """Event-time hourly clean pickups per borough, one folder per file month.
 
-    Rows of a file may belong to the previous month, so no watermark drops
-    them; the state stays small because it is keyed by (hour, borough, file
-    month) and the number of hours is bounded by the months delivered.  The
-    span filter is applied when the result is read (``hourly_pickups_in_span``),
-    since the last month is only known once the stream is drained.
+    Rows of a file may belong to another month; ``hourly_pickups_in_span`` adds them up
+    and cuts the result to the months delivered.
     """
     labels = bounded_broadcast(
-        zone_labels.select(F.col("LocationID").alias("__zone"), F.col("borough").alias("pickup_borough"))
-    )
-    rows = clean_trips(raw_stream(spark, raw_root))
-    agg = (
-        rows.join(labels, rows["PULocationID"] == F.col("__zone"), "left")
-        .groupBy(hour_start("tpep_pickup_datetime").alias("window_start"), "pickup_borough", "source_month")
-        .agg(F.count(F.lit(1)).alias("trips"))
+        zone_labels.select(F.col("LocationID").alias("PULocationID"), F.col("borough").alias("pickup_borough"))
     )
-    w = agg.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(out_root)).option("checkpointLocation", checkpoint)
-    return _run(_trigger(w, processing_time).start(), wait)
+
+    def load(rows: DataFrame, month: str, _epoch: int) -> None:
+        hour = hour_start("tpep_pickup_datetime").alias("window_start")
+        counts = clean_trips(rows).groupBy(hour, "PULocationID").agg(F.count("*").alias("trips"))
+        named = counts.join(labels, "PULocationID", "left").groupBy("window_start", "pickup_borough")
+        lake.write_month(named.agg(F.sum("trips").alias("trips")), out_root, month)
+
+    return stream_months(spark, raw_root, checkpoint, load, None, processing_time, wait)
 
 
 def hourly_pickups_in_span(spark: SparkSession, out_root: str) -> DataFrame:
-    """Hourly counts from the first day of the smallest file month to the end of the largest."""
-    df = spark.read.parquet(out_root)
-    lo = df.select(month_start(F.min("source_month"))).scalar()
-    hi = df.select(F.add_months(month_start(F.max("source_month")), 1)).scalar()
+    """Hourly counts from the first day of the smallest delivered month to the end of the
+    largest; a month without clean trips is delivered, too."""
+    months = lake.zone_months(spark, out_root)
+    first, last = month_start(F.lit(months[0])), month_start(F.lit(months[-1]))
     day = F.to_date("window_start")
     return (
-        df.where((day >= lo) & (day < hi))
+        lake.read_zone(spark, out_root)
+        .where((day >= first) & (day < F.add_months(last, 1)))
         .groupBy("window_start", "pickup_borough")
-        .agg(F.sum("trips").cast("bigint").alias("trips"))
+        .agg(F.sum("trips").alias("trips"))
     )
 
 
@@ -194,11 +209,12 @@ def stream_fact_append(
 ) -> StreamingQuery:
     """Append clean, conformed, non-orphan trips to the fact with new consecutive ids.
 
-    Micro-batch ``n`` becomes warehouse batch ``stream-<id>-<n>``; the id is kept beside
-    the stream's checkpoint, so streams with other checkpoints never share a batch.  A batch already
-    complete (a replay after a restart) is skipped; a half-written one is
-    rewritten.  Ids start after the largest complete batch, so restarts never
-    reuse or skip an id.  Orphans go to the quarantine zone under the same name.
+    A month becomes the warehouse batch ``stream-<id>-<month>``; the id is kept beside
+    the stream's checkpoint, so streams with other checkpoints never share a batch.
+    A month that lands again replaces its batch, and its trips get new ids after the
+    largest one.  A micro-batch repeated after a stop leaves finished months as they
+    are and rewrites a half-written one.  Orphans go to the quarantine zone under the
+    same name.
     """
     cols = [c for c, _, _ in references]
     parents = prepare_parent_keys(references)
@@ -208,11 +224,12 @@ def stream_fact_append(
         stream_id = uuid.uuid4().hex[:12]
         fs.write_text(spark, id_file, stream_id)
 
-    def load(batch: DataFrame, epoch: int) -> None:
-        name = f"stream-{stream_id}-{epoch:012d}"
-        if warehouse.has_batch("trips", name):
+    def load(rows: DataFrame, month: str, epoch: int) -> None:
+        name = f"stream-{stream_id}-{month}"
+        done = f"{warehouse.batch_path('trips', name)}/_EPOCH"
+        if fs.read_text(spark, done) == str(epoch):
             return
-        flagged = with_missing_parent_flags(conform_trips(batch), parents, prepared=True)
+        flagged = with_missing_parent_flags(conform_trips(clean_trips(rows)), parents, prepared=True)
         failed = F.filter(F.array(*[F.when(F.col(f"missing_{c}"), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
         orphans = flagged.where(is_orphan(cols)).select(*FACT_NAMES, failed.alias("failed_keys"))
         lake.overwrite_parquet(orphans, f"{quarantine_root.rstrip('/')}/batch={name}")
@@ -221,7 +238,6 @@ def stream_fact_append(
         numbered, count = assign_serial_ids_with_count(loadable, start)
         warehouse.write_batch("trips", numbered, name)
         warehouse.mark_max_id(name, start + count - 1 if count else None)
+        fs.write_text(spark, done, str(epoch))
 
-    rows = clean_trips(raw_stream(spark, raw_root))
-    w = rows.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
-    return _run(_trigger(w, processing_time).start(), wait)
+    return stream_months(spark, raw_root, checkpoint, load, None, processing_time, wait)
