@@ -2,7 +2,7 @@ import pytest
 
 from tripyard.operators.dimensions import published_code_lists, seed_code_dimensions
 from tripyard.session import object_store_settings
-from tripyard.sources.warehouse import create_catalog_tables
+from tripyard.sources.warehouse import Warehouse, create_catalog_tables
 
 
 def test_catalog_tables_are_typed_and_enforce_lengths(spark, tmp_path):
@@ -10,12 +10,21 @@ def test_catalog_tables_are_typed_and_enforce_lengths(spark, tmp_path):
     assert len(names) == 6
     cols = {r.col_name: r.data_type for r in spark.sql("DESCRIBE wh_test.trips").collect() if r.col_name}
     assert cols["trip_id"] == "bigint" and cols["pickup_datetime"] == "timestamp_ntz" and cols["fare_amount"] == "float"
-    spark.sql("INSERT INTO wh_test.vendor VALUES (1, 'ok')")
+    spark.sql("INSERT INTO wh_test.vendor VALUES (1, 'ok', 'by-hand')")
     with pytest.raises(Exception):
-        spark.sql(f"INSERT INTO wh_test.vendor VALUES (2, '{'x' * 51}')")
+        spark.sql(f"INSERT INTO wh_test.vendor VALUES (2, '{'x' * 51}', 'by-hand')")
     assert spark.table("wh_test.vendor").count() == 1
 
 
+def test_catalog_tables_read_the_batches_of_a_warehouse(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    warehouse.create()
+    for k, batch in enumerate(("first", "second")):
+        warehouse.insert_rows("vendor", spark.createDataFrame([(k, batch)], "vendor_id int, vendor_name string"), batch)
+        create_catalog_tables(spark, "wh_batches", str(tmp_path / "wh"))
+        assert spark.sql("SELECT * FROM wh_batches.vendor").count() == k + 1 == warehouse.read("vendor").count()
+
+
 def test_published_code_lists_seed_the_small_dimensions(spark):
     c = published_code_lists(spark)
     rows = seed_code_dimensions(c["vendor_codes"], c["rate_codes"], c["payment_codes"]).collect()

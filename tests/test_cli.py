@@ -1,4 +1,8 @@
+from pyspark.sql import functions as F
+
 from tripyard.__main__ import main, report_functions
+from tripyard.sources import tables
+from tripyard.sources.lookup_csv import write_lookup_csv
 
 
 def test_cli_lands_cleans_and_writes_a_report(spark, small, tmp_path):
@@ -14,3 +18,18 @@ def test_every_report_is_reachable_from_the_command_line():
     names = report_functions()
     for n in ("trips_by_pickup_borough", "zone_flow_pagerank", "predict_fare_amount", "load_reconciliation"):
         assert n in names
+
+
+def test_one_monthly_file_and_the_lookup_csv_fill_six_sql_tables(spark, small, tmp_path):
+    at = lambda name: str(tmp_path / name)
+    lookup = tables.zone_lookup(spark, small).dropDuplicates(["LocationID"])
+    short = lookup.withColumns({"Zone": F.substring("Zone", 1, 90), "service_zone": F.substring("service_zone", 1, 40)})
+    write_lookup_csv(short.select("LocationID", "Borough", "Zone", "service_zone"), at("lookup"))
+    trips = tables.trip_records(spark, small)
+    for month in ("2024-03", "2024-04"):
+        trips.where(F.col("source_month") == month).drop("source_month").write.parquet(at(month))
+        places = ["--lake", at("lake"), "--warehouse", at("wh"), "--database", "built"]
+        assert main(["build", "--trips", at(month), "--lookup", at("lookup"), "--month", month, *places]) == 0
+    counts = {t: spark.sql(f"SELECT * FROM built.{t}").count() for t in ("vendor", "ratecode", "payment", "borough", "location_table", "trips")}
+    assert all(counts.values()) and counts["location_table"] == lookup.count()
+    assert spark.sql("SELECT DISTINCT batch FROM built.trips").count() == 2

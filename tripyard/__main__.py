@@ -4,6 +4,7 @@
     python -m tripyard clean    --raw ROOT --clean ROOT --month 2024-06 [--quarantine ROOT]
     python -m tripyard backfill --raw ROOT --clean ROOT [--quarantine ROOT]
     python -m tripyard refresh  --tables DIR --lake ROOT --warehouse ROOT --month 2024-06
+    python -m tripyard build    --trips FILE --lookup CSV --lake ROOT --warehouse ROOT --month 2024-06 [--database NAME]
     python -m tripyard inspect  --raw ROOT --month 2024-06 [--rows 10]
     python -m tripyard report   NAME --tables DIR [--out PATH]
 
@@ -59,6 +60,10 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--lake", required=True)
     a.add_argument("--warehouse", required=True)
     a.add_argument("--month", required=True)
+    a = sub.add_parser("build")
+    for name in ("trips", "lookup", "lake", "warehouse", "month"):
+        a.add_argument(f"--{name}", required=True)
+    a.add_argument("--database", default="tripyard")
     a = sub.add_parser("inspect")
     a.add_argument("--raw", required=True)
     a.add_argument("--month", required=True)
@@ -79,6 +84,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.cmd == "refresh":
         n = warehouse_jobs.monthly_warehouse_refresh(spark, args.tables, args.month, args.lake, args.warehouse).count()
         print(f"trips table holds {n} rows")
+    elif args.cmd == "build":
+        places = (args.trips, args.lookup, args.month, args.lake, args.warehouse, args.database)
+        for name in warehouse_jobs.build_warehouse(spark, *places):
+            print(name, spark.table(name).count())
     elif args.cmd == "inspect":
         month = lake.read_month(spark, args.raw, args.month)
         month.printSchema()

@@ -36,6 +36,7 @@ from tripyard.operators.dimensions import (
     build_location_dimension,
     code_batches,
     normalize_lookup,
+    published_code_lists,
     seed_code_dimensions,
 )
 from tripyard.operators.enrich import enrich_trips
@@ -52,7 +53,8 @@ from tripyard.plans.lake_jobs import clean_month, latest_month, source_months
 from tripyard.schema import DIMENSIONS, FACT_NAMES, RAW_TO_FACT, TRIPS
 from tripyard.session import fresh_work_dir, materialize
 from tripyard.sources import fs, lake, tables
-from tripyard.sources.warehouse import Warehouse
+from tripyard.sources.lookup_csv import scan_lookup_csv
+from tripyard.sources.warehouse import Warehouse, create_catalog_tables
 
 DIMENSION_ORDER = ("vendor", "ratecode", "payment", "borough", "location_table")
 SEED_BATCH = "seed"
@@ -117,9 +119,13 @@ UNION ALL SELECT 'payment', CAST(payment_type_id AS INTEGER), payment_name FROM
 
 def dimension_batches(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The five dimension batches in warehouse column names."""
-    c = tables.code_lists(spark, root)
-    batches = code_batches(c["vendor_codes"], c["rate_codes"], c["payment_codes"])
-    lookup = normalized_lookup(spark, root)
+    return dimensions_from(tables.zone_lookup(spark, root), tables.code_lists(spark, root))
+
+
+def dimensions_from(zone_lookup: DataFrame, codes: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five dimension batches from a zone lookup and the three code lists."""
+    batches = code_batches(codes["vendor_codes"], codes["rate_codes"], codes["payment_codes"])
+    lookup = normalize_lookup(zone_lookup)
     boroughs = build_borough_dimension(lookup)
     batches["borough"] = boroughs
     batches["location_table"] = build_location_dimension(lookup, boroughs)
@@ -492,20 +498,49 @@ def monthly_warehouse_refresh(
     """Scheduled run for one month: land, clean, ensure the warehouse and its dimensions,
     load the month's fact once.  Every step is idempotent, so a rerun after success
     adds nothing and a rerun after a stop finishes the same result."""
+    warehouse = Warehouse(spark, warehouse_root, tables.warehouse_trips(spark, root))
     trips = tables.trip_records(spark, root)
+    return _refresh(warehouse, trips, dimension_batches(spark, root), fact_references(spark, root), month, lake_root)
+
+
+def build_warehouse(
+    spark: SparkSession, trips_file: str, lookup_csv: str, month: str, lake_root: str, warehouse_root: str, database: str
+) -> list[str]:
+    """From one monthly trip file and the zone lookup CSV to six tables that ``spark.sql`` reads.
+
+    The code dimensions hold the published lists.  Run it again with the next
+    month's file to add that month.  Returns the names of the tables.
+    """
+    codes = published_code_lists(spark)
+    lookup = scan_lookup_csv(spark, lookup_csv)
+    parents = {"zone_lookup": lookup, **codes}
+    references = [(column, parents[table], key) for column, table, key in FACT_REFERENCES]
+    trips = lake.scan_parquet(spark, trips_file)
+    _refresh(Warehouse(spark, warehouse_root), trips, dimensions_from(lookup, codes), references, month, lake_root)
+    return create_catalog_tables(spark, database, warehouse_root)
+
+
+def _refresh(
+    wh: Warehouse,
+    trips: DataFrame,
+    dimensions: dict[str, DataFrame],
+    references: list[tuple[str, DataFrame, str]],
+    month: str,
+    lake_root: str,
+) -> DataFrame:
+    spark = wh.spark
     raw, clean, quarantine = lake_root + "/raw", lake_root + "/clean", lake_root + "/quarantine"
     if not lake.is_complete(spark, lake.month_path(raw, month)):
         lake.land_raw_month(spark, trips, raw, month)
     if not lake.is_complete(spark, lake.month_path(clean, month)):
         clean_month(spark, raw, clean, month)
-    wh = Warehouse(spark, warehouse_root, tables.warehouse_trips(spark, root))
     if not wh.exists():
         wh.create()
-    if not fs.exists(spark, f"{warehouse_root}/_DIMENSIONS"):
-        load_dimensions(wh, dimension_batches(spark, root))
-        fs.write_text(spark, f"{warehouse_root}/_DIMENSIONS", "")
+    if not fs.exists(spark, f"{wh.root}/_DIMENSIONS"):
+        load_dimensions(wh, dimensions)
+        fs.write_text(spark, f"{wh.root}/_DIMENSIONS", "")
     if not wh.has_batch("trips", month) and wh.load_status(month) != "rejected":
-        load_fact_month(wh, lake.read_month(spark, clean, month), fact_references(spark, root), month, quarantine, batch=month)
+        load_fact_month(wh, lake.read_month(spark, clean, month), references, month, quarantine, batch=month)
     return wh.read("trips")
 
 

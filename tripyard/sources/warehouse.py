@@ -31,21 +31,27 @@ BATCH = "batch"
 
 
 def create_catalog_tables(spark: SparkSession, database: str, location: str) -> list[str]:
-    """Declare the six warehouse tables in the session catalog as Parquet tables under ``location``.
+    """Declare the six warehouse tables in the session catalog, over the folders of the
+    ``Warehouse`` at ``location``; returns the qualified table names.
 
-    Column types come from the table specs, ``VARCHAR(n)`` included, so Spark
-    enforces the string lengths on insert.  Parquet tables accept no primary or
-    foreign keys; those rules are checked by ``Warehouse.insert_rows`` before
-    every write.  Returns the qualified table names.
+    Every complete batch is a partition, so ``spark.sql`` reads the rows that were
+    loaded; call this again after a load to add its batches.  Column types come from
+    the table specs, ``VARCHAR(n)`` included.  Load with ``Warehouse.insert_rows``, which
+    checks keys and references; the warehouse does not see rows that SQL inserts.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    warehouse = Warehouse(spark, location)
     names = []
     for name, spec in WAREHOUSE.items():
         qualified = f"{database}.{name}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({spec.ddl()}) USING parquet "
-            f"LOCATION '{location.rstrip('/')}/{name}'"
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({spec.ddl()}, {BATCH} string) USING parquet "
+            f"PARTITIONED BY ({BATCH}) LOCATION '{warehouse.table_path(name)}'"
         )
+        parts = " ".join(f"PARTITION ({BATCH}='{b}')" for b in warehouse.batches(name))
+        if parts:
+            spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {parts}")
+        spark.catalog.refreshTable(qualified)
         names.append(qualified)
     return names
 
