@@ -67,20 +67,23 @@ def branch_paths(messages: DataFrame, branches: int = 1, max_doublings: int = 40
     start = linked.union(roots.select(F.lit(None).cast("long"), "id", "total"))
     jump = start.select("id", F.col("parent").alias("up"), "total", F.lit(1).alias("length"), F.coalesce("parent", "id").alias("root"))
     jumps = [saved(jump, "reply-jumps")]
-    while jumps[-1].where("up IS NOT NULL").limit(1).count():
+    complete = jumps[0].where("up IS NULL")
+    # Only messages that have not reached their root take part in the next doubling.
+    while (open_ := jumps[-1].where("up IS NOT NULL")).limit(1).count():
         if len(jumps) > max_doublings:
             raise ValueError("replies form a circle")
-        above = jumps[-1].toDF("up", "next", "more", "further", "top")
-        jump = jumps[-1].join(above, "up", "left").select(
+        above = complete.union(open_).toDF("up", "next", "more", "further", "root")
+        jump = open_.drop("root").join(above, "up").select(
             "id",
             F.col("next").alias("up"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("length") + F.coalesce("further", F.lit(0))).alias("length"),
-            F.coalesce("top", "root").alias("root"),
+            (F.col("total") + F.col("more")).alias("total"),
+            (F.col("length") + F.col("further")).alias("length"),
+            "root",
         )
         jumps.append(saved(jump, "reply-jumps"))
+        complete = complete.union(jumps[-1].where("up IS NULL"))
 
-    leaves = jumps[-1].join(jumps[0].select(F.col("up").alias("id")), "id", "left_anti")
+    leaves = complete.join(jumps[0].select(F.col("up").alias("id")), "id", "left_anti")
     leaves = leaves.select(F.col("id").alias("leaf"), "root", (F.col("total") / F.col("length")).alias("branch_score"))
     best = Window.partitionBy("root").orderBy(F.desc("branch_score"), "leaf")
     leaves = leaves.withColumn("branch_rank", F.row_number().over(best)).where(F.col("branch_rank") <= branches)
