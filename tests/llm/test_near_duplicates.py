@@ -1,11 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.texts import ROWS, documents
 from tripyard.llm.components import connected_components
-from tripyard.llm.near_duplicates import link_similar_documents
+from tripyard.llm.near_duplicates import link_similar_documents, ngram_sets, part_keys
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -54,6 +55,29 @@ def test_equals_all_pairs(spark, size, percent):
     assert len({c for _, c in want.values()}) < len(rows) - 20
 
 
+def test_large_groups_are_dealt_into_blocks(spark):
+    """Copies that drift apart word by word link across many small blocks."""
+    rng, rows = random.Random(3), []
+    for _ in range(3):
+        words = [f"w{rng.randrange(10_000)}" for _ in range(60)]
+        for _ in range(60):
+            rows.append((len(rows), " ".join(words)))
+            words = list(words)
+            words[rng.randrange(60)] = f"e{rng.randrange(10_000)}"
+    rng.shuffle(rows)
+    got = link_similar_documents(documents(spark, rows), block_ngrams=700).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == plain(rows, 5, 80)
+
+
+def test_unrelated_short_texts_share_no_key():
+    texts = [" ".join(f"t{i}x{k}" for k in range(10 + i % 9)).encode() for i in range(2000)]
+    offsets = np.cumsum([0, *map(len, texts)])
+    grams, at = ngram_sets(np.frombuffer(b"".join(texts), np.uint8), offsets, 5)
+    count = np.diff(at)
+    keys, owners = part_keys(grams, np.repeat(np.arange(len(texts)), count), count, 80)
+    assert len({*keys.tolist()}) == len({*zip(keys.tolist(), owners.tolist(), strict=True)})
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, None)]
     got = link_similar_documents(documents(spark, rows)).collect()
