@@ -18,6 +18,15 @@ CASES = {
     "</div></p>a</ul>b<": "ab<",
     "<!-- no --><p>a</p><!-- <p>no</p> -->": "a",
     "<blockquote>q<p>r</blockquote>s": "  q\n\n  r\n\ns",
+    "a<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><g>no<text>Jan</text><text>Feb <tspan>7</tspan></text></g></svg>b": (
+        "a\nJan\nFeb 7\nb"
+    ),
+    "<svg><path d='M0'/><p>after": "after",
+    "Size<select><option>S<option selected>M<option>L</select>now": "Size M now",
+    "<select><option disabled>Pick<option>one<option>two</select>": "one",
+    "<select><option selected hidden>Choose<option>one</select>": "Choose",
+    "a<select multiple><optgroup label=Fruit><option>fig<option label=plum>x</select>b": "a\nFruit\nfig\nplum\nb",
+    "<select size=2><option>x<option>y</select>": "x\ny",
     None: "",
     "": "",
 }
@@ -33,6 +42,7 @@ def test_no_visible_word_is_lost_or_repeated():
     within its line."""
     rng = random.Random(4)
     tags = ["div", "p", "b", "ul", "li", "ol", "table", "tr", "td", "th", "dd", "dt", "dl", "pre", "span", "blockquote", "caption", "tbody"]
+    tags += ["svg><text", "select multiple><option"]
     for _ in range(3000):
         parts, words = [], []
         for _ in range(rng.randrange(30)):
@@ -40,7 +50,7 @@ def test_no_visible_word_is_lost_or_repeated():
             if kind < 0.4:
                 parts.append(f"<{rng.choice(tags)}>")
             elif kind < 0.65:
-                parts.append(f"</{rng.choice(tags)}>")
+                parts.append(f"</{rng.choice(tags).split('>')[0].split()[0]}>")
             else:
                 words.append(f"w{len(words)}")
                 parts.append(f" {words[-1]} ")

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from tripyard.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title datalist iframe object audio video canvas svg select".split())
+UNSEEN = frozenset("head script style template noscript title datalist iframe object audio video canvas".split())
+#: Parts of a drawing that are not drawn where they stand.
+UNDRAWN = frozenset("desc defs metadata symbol clippath mask pattern marker".split())
+#: Start tags that end a drawing whose end tag is missing.
+NOT_IN_SVG = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre "
+    "ruby s small span strong strike sub sup table tt u ul var".split()
+)
 #: Blocks with an empty line around them, and blocks that only begin a new line.
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre hr figure".split())
 BLOCKS = APART | frozenset(
@@ -30,7 +37,7 @@ BLOCKS = APART | frozenset(
     "caption thead tbody tfoot tr td th center menu dialog".split()
 )
 #: Elements with lines of their own, placed in the parent when they end.
-BOXES = frozenset("li dd blockquote td th tr caption table".split())
+BOXES = frozenset("li dd blockquote td th tr caption table select option".split())
 #: Tag -> open elements that its start tag ends, and elements that shield those further out.
 ENDED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -43,6 +50,8 @@ ENDED_BY = {
     "tbody": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}),
     "body": ({"head"}, {"body"}),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 }
 #: End tags that reach out of a cell.
 TABLE_PARTS = frozenset("tr table thead tbody tfoot body html".split())
@@ -94,6 +103,37 @@ class _Items:
         return f"{self.next - 1}. " if self.numbered else "- "
 
 
+class _Choice:
+    """The options of a select element, of which a browser shows the chosen one or, in a list box, all."""
+
+    def __init__(self, values: dict) -> None:
+        size = values.get("size") or ""
+        self.is_list = "multiple" in values or (re.fullmatch(r"[0-9]{1,9}", size) is not None and int(size) > 1)
+        self.texts: list[str] = []
+        self.listed: list[bool] = []
+        self.chosen = self.first = -1
+        self.group_disabled = False
+
+    def add(self, values: dict, hidden: bool, in_group: bool) -> None:
+        if "selected" in values:
+            self.chosen = len(self.texts)
+        elif self.first < 0 and "disabled" not in values and not (in_group and self.group_disabled):
+            self.first = len(self.texts)
+        self.texts.append(values.get("label") or "")
+        self.listed.append(not hidden)
+
+    def add_group(self, values: dict, hidden: bool) -> None:
+        self.group_disabled = "disabled" in values
+        self.texts.append(values.get("label") or "")
+        self.listed.append(not hidden)
+
+    def shown(self) -> list[str]:
+        if self.is_list:
+            return [text for text, listed in zip(self.texts, self.listed, strict=True) if listed and text]
+        k = self.chosen if self.chosen >= 0 else self.first
+        return [self.texts[k]] if k >= 0 and self.texts[k] else []
+
+
 class _Element:
     __slots__ = ("tag", "hidden", "box", "items")
 
@@ -106,8 +146,15 @@ class PageText(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [_Element("", False, _Box(), _Items(False))]
         self.depth: Counter[str] = Counter()  # open elements by tag
+        self.choice = _Choice({})  # of the open select element
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag in NOT_IN_SVG and self.depth["svg"]:
+            self._end_open({"svg"}, {"foreignobject"}, outermost=True)
+        if tag in ("select", "input", "textarea") and self.depth["select"]:
+            self._end_open({"select"}, set())
+            if tag == "select":  # stands for the end tag
+                return
         if tag in BLOCKS:
             self._end_open({"p"}, BOXES)
         if tag in ENDED_BY:
@@ -123,7 +170,21 @@ class PageText(HTMLParser):
         if tag in VOID:
             return
         values = dict(attrs)
-        hidden = parent.hidden or tag in UNSEEN or "hidden" in values or bool(_HIDDEN.search(values.get("style") or ""))
+        hidden = tag in UNSEEN or "hidden" in values or bool(_HIDDEN.search(values.get("style") or ""))
+        if self.depth["svg"]:
+            hidden |= tag in UNDRAWN or values.get("display") == "none" or values.get("visibility") == "hidden"
+            if tag == "text" and not parent.hidden:
+                parent.box.end_line(kept=self.depth["pre"] > 0)
+            elif tag == "tspan" and not parent.hidden and not values.keys().isdisjoint(("x", "y", "dy")):
+                parent.box.line.append(" ")
+        if tag == "select":
+            self.choice = _Choice(values)
+        elif tag == "optgroup" and self.depth["select"]:
+            self.choice.add_group(values, hidden)
+        elif tag == "option" and self.depth["select"]:
+            self.choice.add(values, hidden, self.depth["optgroup"] > 0)
+            hidden = False  # the chosen option is shown even so
+        hidden |= parent.hidden
         items = parent.items
         if tag in ("ul", "ol", "menu"):
             first = values.get("start") or "1"
@@ -139,6 +200,8 @@ class PageText(HTMLParser):
             self._end_open({tag}, set() if tag in TABLE_PARTS else {"td", "th", "table"} - {tag})
 
     def handle_data(self, data: str) -> None:
+        if self.depth["svg"] and not (self.depth["text"] or self.depth["foreignobject"]):
+            return  # only text elements of a drawing are drawn
         if not self.open[-1].hidden:
             self.open[-1].box.line.append(data)
 
@@ -162,8 +225,25 @@ class PageText(HTMLParser):
         if not element.hidden and tag in BLOCKS:
             box.end_line(tag in APART and box is outer, self.depth["pre"] > 0)
         self.depth[tag] -= 1
+        if tag == "text" and self.depth["svg"] and not element.hidden:
+            box.end_line(kept=self.depth["pre"] > 0)
         if element.hidden or box is outer:
             return
+        if tag == "option":
+            box.end_line()
+            if not self.depth["select"]:
+                outer.line.append(f" {' '.join(box.lines)} ")
+            elif not self.choice.texts[-1]:
+                self.choice.texts[-1] = " ".join(filter(None, box.lines))
+            return
+        if tag == "select":
+            shown = self.choice.shown()
+            if self.choice.is_list and shown:
+                outer.end_line(kept=self.depth["pre"] > 0)
+                outer.put(shown)
+            else:
+                outer.line += [f" {text} " for text in shown]
+            return
         if tag in ("td", "th"):
             outer.cells.append(box.lines)
         elif tag == "tr":
