@@ -10,6 +10,10 @@ CASES = {
     "<ul><li>a<li>b<ol start=3><li>x<li>y</ol><li>c</ul>end": "- a\n- b\n\n  3. x\n  4. y\n- c\n\nend",
     "<table><tr><th>Name<th>Age<tr><td>Al<td>7<tr><td>Barbara<td>41</table>": "Name     Age\nAl       7\nBarbara  41",
     "<table><tr><td><p>left</p><p>more</p></td><td>right</td></tr></table>": "left\n\nmore\nright",
+    "<table><tr><th>Name<th>Age<th>Note<tr><td>Al<td><td>a<br>b<tr><td>Bo<td>7<td>" + "long " * 13 + "</table>": (
+        "Name  Age  Note\nAl         a\n           b\nBo    7    " + " ".join(["long"] * 12) + "\n           long"
+    ),
+    "<table><tr><td><nav>menu</nav><td>x<tr><td>y<td>z</table>": "menu\nx\ny\nz",
     "<td>lone</td><td>cells</td>": "lone  cells",
     "<p hidden>x</p><div style='display: none'>x<p>x</div><script>'<p>x</p>'</script><template>x</template>shown": "shown",
     "<pre>  a\n    b\n</pre>c": "  a\n    b\n\nc",

@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import zip_longest
+from textwrap import wrap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,20 +58,22 @@ ENDED_BY = {
 TABLE_PARTS = frozenset("tr table thead tbody tfoot body html".split())
 _HIDDEN = re.compile(r"(?i)(display\s*:\s*none|visibility\s*:\s*hidden)")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-#: Columns are aligned in tables whose cells are at most this wide.
+#: Longer lines of aligned cells continue on the next line of their column.
 WIDEST_CELL = 60
+#: A table with these in a cell lays out a page; its columns are not aligned.
+LAYOUT = frozenset("table section article header footer nav aside main form".split())
 
 
 class _Box:
     """Finished lines, the line being written, and the cells or rows of a table."""
 
-    __slots__ = ("lines", "line", "apart", "cells", "rows", "is_table")
+    __slots__ = ("lines", "line", "apart", "cells", "rows", "is_table", "layout")
 
     def __init__(self, is_table: bool = False) -> None:
         self.is_table = is_table
         self.lines: list[str] = []
         self.line: list[str] = []
-        self.apart = False
+        self.apart = self.layout = False
         self.cells: list[list[str]] = []
         self.rows: list[list[list[str]]] = []
 
@@ -163,6 +166,7 @@ class PageText(HTMLParser):
             self.handle_starttag("tr", [])
         parent = self.open[-1]
         if not parent.hidden:
+            parent.box.layout |= tag in LAYOUT
             if tag == "br" and self.depth["pre"]:
                 parent.box.line.append("\n")
             elif tag == "br" or tag in BLOCKS:
@@ -244,6 +248,8 @@ class PageText(HTMLParser):
             else:
                 outer.line += [f" {text} " for text in shown]
             return
+        if tag != "table":
+            outer.layout |= box.layout
         if tag in ("td", "th"):
             outer.cells.append(box.lines)
         elif tag == "tr":
@@ -252,13 +258,13 @@ class PageText(HTMLParser):
             if outer.is_table:
                 outer.rows.append(box.cells)
             elif any(box.cells):
-                outer.put(_table_lines([box.cells]))
+                outer.put(_table_lines([box.cells], box.layout))
         elif tag == "li":
             mark = element.items.mark()
             if box.lines:
                 outer.put(_indented(box.lines, mark))
         elif tag == "table":
-            lines = box.lines + _table_lines(box.rows)
+            lines = box.lines + _table_lines(box.rows, box.layout)
             if lines:
                 outer.put(lines)
         elif box.lines:
@@ -280,14 +286,28 @@ def _indented(lines: list[str], mark: str) -> list[str]:
     return [(room if k else mark) + line if line else "" for k, line in enumerate(lines)]
 
 
-def _table_lines(rows: list[list[list[str]]]) -> list[str]:
+def _table_lines(rows: list[list[list[str]]], layout: bool) -> list[str]:
     """Rows of cells in aligned columns; tables that lay out a page go cell by cell."""
     rows = [row for row in rows if any(row)]
-    if any(len(cell) > 1 or cell and len(cell[0]) > WIDEST_CELL for row in rows for cell in row):
+    one_row = len(rows) == 1 and any(len(cell) > 1 or cell and len(cell[0]) > WIDEST_CELL for cell in rows[0])
+    if layout or one_row or max(map(len, rows), default=0) < 2:
         return [line for row in rows for cell in row for line in cell]
-    texts = [[cell[0] if cell else "" for cell in row] for row in rows]
-    widths = [max(map(len, column)) for column in zip_longest(*texts, fillvalue="")]
-    return ["  ".join(text.ljust(width) for text, width in zip(row, widths, strict=False)).rstrip() for row in texts]
+    rows = [[[part for line in cell for part in _folded(line)] for cell in row] for row in rows]
+    # A longer word does not widen its column, which would fill up every other row.
+    widths = [max(len(line) for cell in column for line in cell or [""]) for column in zip_longest(*rows, fillvalue=[])]
+    widths = [min(width, WIDEST_CELL) for width in widths]
+    return [
+        "  ".join(text.ljust(width) for text, width in zip(line, widths, strict=False)).rstrip()
+        for row in rows
+        for line in zip_longest(*row, fillvalue="")
+    ]
+
+
+def _folded(line: str) -> list[str]:
+    """The line in pieces of at most WIDEST_CELL characters; words stay whole."""
+    if len(line) <= WIDEST_CELL:
+        return [line]
+    return wrap(line, WIDEST_CELL, expand_tabs=False, replace_whitespace=False, break_long_words=False, break_on_hyphens=False)
 
 
 def page_text(page: str | None) -> str:
