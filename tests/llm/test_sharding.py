@@ -36,3 +36,10 @@ def test_counts_follow_the_hypergeometric_law():
     assert (draws.sum(axis=2) == [60, 40]).all() and (draws.sum(axis=1) == 50).all()
     assert abs(draws[:, 0, 0].mean() - 30) < 0.2
     assert abs(draws[:, 0, 0].var() - 50 * 0.6 * 0.4 * 50 / 99) < 0.6
+
+
+def test_counts_of_more_than_a_billion_rows():
+    partitions, blocks = [1_000_000, 999_500_000], [600_300_000, 400_200_000]
+    counts = draw_counts(partitions, blocks, 1)
+    assert counts.sum(axis=1).tolist() == partitions and counts.sum(axis=0).tolist() == blocks
+    assert abs(counts[0, 0] - 600_000) < 5_000

@@ -19,13 +19,26 @@ from pyspark.sql import functions as F
 from tripyard.llm import tables
 
 
+#: numpy draws hypergeometric counts only from fewer rows than this.
+NUMPY_ROWS = 1_000_000_000
+
+
 def draw_counts(partition_rows: list[int], block_rows: list[int], seed: int) -> np.ndarray:
     """Rows that go from each partition to each block; sums match both arguments."""
     rng, room = np.random.default_rng(seed), np.array(block_rows, np.int64)
     matrix = np.zeros((len(partition_rows), len(room)), np.int64)
     for k, rows in enumerate(partition_rows):
-        matrix[k] = rng.multivariate_hypergeometric(room, rows, method="marginals")
-        room -= matrix[k]
+        while rows and room.sum() >= NUMPY_ROWS:  # draw the places themselves, some at a time
+            some = min(rows, 5_000_000)
+            places = rng.choice(int(room.sum()), some, replace=False, shuffle=False)
+            drawn = np.bincount(np.searchsorted(room.cumsum(), places, "right"), minlength=len(room))
+            matrix[k] += drawn
+            room -= drawn
+            rows -= some
+        if rows:
+            drawn = rng.multivariate_hypergeometric(room, rows, method="marginals")
+            matrix[k] += drawn
+            room -= drawn
     return matrix
 
 
