@@ -16,6 +16,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -96,13 +97,19 @@ class Vocabulary:
         return [encode_by_words(t, self.words) + end if t else end for t in texts]
 
 
+@cache
+def vocabulary_at(path: str) -> Vocabulary:
+    """One vocabulary per worker process: later tasks know the words of earlier ones."""
+    return Vocabulary(path)
+
+
 def write_token_records(docs: DataFrame, tokenizer_path: str, out: str, end_id: int = 0) -> None:
     """Encode every text, append ``end_id``, and write the records in ascending doc_id
     order below ``out``.  Null texts count as empty; rows without a doc_id come first,
     as id -1.  ``tokenizer_path`` must be readable on every executor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(tokenizer_path)
+        vocabulary = vocabulary_at(tokenizer_path)
         for batch in batches:
             for k in range(0, len(batch), 500):
                 ids, texts = (c.to_pylist() for c in batch.slice(k, 500).columns)

@@ -46,6 +46,27 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[i
         first = last
 
 
+def text_parts(batch: pa.RecordBatch, gap: np.ndarray, column: str = "text") -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The same slices, but long texts are cut, too, at bytes that ``gap`` marks: the row
+    each part belongs to, bytes, offsets of the parts."""
+    for first, last, data, offsets in text_slices(batch, column):
+        if len(data) <= 2 * SLICE_BYTES:
+            yield np.arange(first, last), data, offsets
+            continue
+        begin = 0
+        while begin < len(data):
+            end = begin + SLICE_BYTES
+            while end < len(data):
+                gaps = np.flatnonzero(gap[data[end : end + SLICE_BYTES]])
+                if len(gaps):
+                    end += int(gaps[0])
+                    break
+                end += SLICE_BYTES
+            part = data[begin:end]
+            yield np.array([first]), part, np.array([0, len(part)])
+            begin = end
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, word: np.ndarray = SPACED_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every maximal run of word bytes that stays within one text."""
     inside = np.zeros(len(data) + 1, bool)
@@ -91,6 +112,13 @@ class SpanHash:
         np.cumsum((data + np.uint64(1)) * _powers_of("up", _BASE, n), out=self.sums[1:])
         self.down = _powers_of("down", _INVERSE, n + 1)
 
+    @classmethod
+    def of_strings(cls, strings: np.ndarray) -> np.ndarray:
+        """Hashes of whole strings."""
+        texts = [s.encode() for s in strings]
+        ends = np.cumsum([0, *map(len, texts)])
+        return cls(np.frombuffer(b"".join(texts), np.uint8)).of(ends[:-1], ends[1:])
+
     def raw(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self.sums[end] - self.sums[start]) * self.down[start]
 
