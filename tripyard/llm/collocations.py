@@ -31,8 +31,8 @@ _WORD = ~(_STOP | np.isin(_BYTES, list(b" \t")))
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of the filter: 16 MB, whatever the size of the corpus.
 _FILTER_BITS = 1 << 27
-#: Rows that a task adds up before it hands them on.
-_AT_ONCE = 2_000_000
+#: Numbers (rows times columns) that a task adds up before it hands them on.
+_AT_ONCE = 3_000_000
 
 
 class Tally:
@@ -49,13 +49,16 @@ class Tally:
 
     def add(self, keys: np.ndarray, *columns: np.ndarray) -> None:
         self.parts.append(self._sum(keys, None, *columns))
-        self.size += len(self.parts[-1][0])
+        self.size += self._numbers()
         if self.size > _AT_ONCE and len(self.parts) > 1:
             self._merge()
 
     def _merge(self) -> None:
         self.parts = [self._sum(*map(np.concatenate, zip(*self.parts, strict=True)))]
-        self.size = len(self.parts[0][0])
+        self.size = self._numbers()
+
+    def _numbers(self) -> int:
+        return len(self.parts[-1]) * len(self.parts[-1][0])
 
     def take(self) -> tuple[np.ndarray, ...] | None:
         """Keys, counts and columns added up so far, which are then forgotten."""

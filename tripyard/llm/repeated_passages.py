@@ -106,11 +106,26 @@ def _suffix_rows(texts: DataFrame) -> DataFrame:
 
 def _window_hashes(around: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every window, the row it is in and its position there."""
-    data = np.frombuffer(b"".join(around), np.uint8)
-    offsets = np.concatenate([[0], np.cumsum([len(b) for b in around])])
-    starts = _starts(offsets)
-    row = np.searchsorted(offsets, starts, "right") - 1
-    return mix(SpanHash(data).raw(starts, starts + WINDOW)), row, starts - offsets[row]
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32))]
+    for k in range(0, len(around), 2000):  # the hashes take many times the memory of the bytes
+        some = around[k : k + 2000]
+        data = np.frombuffer(b"".join(some), np.uint8)
+        offsets = np.concatenate([[0], np.cumsum([len(b) for b in some])])
+        starts = _starts(offsets)
+        row = np.searchsorted(offsets, starts, "right") - 1
+        hashes = mix(SpanHash(data).raw(starts, starts + WINDOW))
+        found.append((hashes, (k + row).astype(np.int32), (starts - offsets[row]).astype(np.int32)))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    order = np.argsort(values)
+    same = values[order[1:]] == values[order[:-1]]
+    again = np.zeros(len(values), bool)
+    again[order[1:][same]] = True
+    again[order[:-1][same]] = True
+    return again
 
 
 def _compare_neighbours(suffixes: DataFrame, at_once: int = 1000) -> DataFrame:
@@ -118,8 +133,7 @@ def _compare_neighbours(suffixes: DataFrame, at_once: int = 1000) -> DataFrame:
 
     def compare(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         hashes, row, at = _window_hashes([r[2] for r in rows])
-        _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        again = times[which] > 1
+        again = _repeated(hashes)
         row, at = row[again], at[again]
         new = np.ones(len(row), bool)
         new[1:] = (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)
