@@ -4,10 +4,11 @@ A phrase of up to four words is the beginning of a window of four words.  So onl
 are counted, padded where a piece of text ends, and Spark's ROLLUP adds them up to their
 first three words, two, one, and to all words of the language.
 
-Most windows are too rare to matter.  A first pass counts words and pairs of neighbours;
-those that reach the threshold set a bit in a filter of fixed size.  A window is padded
-from its first pair outside the filter on: no phrase that holds this pair can reach the
-threshold.  Bits that are set by chance only let more windows through.
+Most windows are too rare to matter.  So words and pairs of neighbours are counted first,
+then runs of three among those pairs, by their hashes; what reaches the threshold sets a
+bit in a filter of fixed size.  A window is padded from the first run outside the filter
+on: no phrase that holds this run can reach the threshold.  Bits that are set by chance
+only let more windows through.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ _WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 _BYTES = np.arange(256)
 _STOP = np.isin(_BYTES, list(b".,;:!?\n\x0b\x0c\r"))  # ends a piece
 _WORD = ~(_STOP | np.isin(_BYTES, list(b" \t")))
-_PAIR = np.uint64(0x9E3779B97F4A7C15)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of the filter: 16 MB, whatever the size of the corpus.
 _FILTER_BITS = 1 << 27
 #: Numbers (rows times columns) that a task adds up before it hands them on.
@@ -70,8 +71,9 @@ class Tally:
 
 
 def _words(batch: pa.RecordBatch, languages: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per slice of the texts: bytes, start, end and hash of every word, its language's
-    number, keys of the word and of it and the next one, and whether that is in the same piece."""
+    """Per slice of the texts: bytes; start, end, hash and row of every word; keys of the
+    word in its language and of the runs of two and three words that begin with it; and
+    whether these runs lie within one piece."""
     salts = SpanHash.of_strings(languages)
     for row, data, offsets in text_parts(batch, _STOP):
         data = LOWER[data]
@@ -81,22 +83,31 @@ def _words(batch: pa.RecordBatch, languages: np.ndarray) -> Iterator[tuple[np.nd
         hashes = SpanHash(data).of(start, end)
         text = row[np.searchsorted(offsets, start, "right") - 1] if len(row) > 1 else np.full(len(start), row[0])
         piece = np.cumsum(_STOP[data])[start]
-        joined = np.zeros(len(start), bool)
-        joined[:-1] = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
+        two = np.zeros(len(start), bool)
+        two[:-1] = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
         keys = mix(hashes ^ salts[text])
-        pairs = mix(keys * _PAIR + np.roll(keys, -1))
-        yield data, start, end, hashes, text, keys, pairs, joined
+        pairs = mix(keys * _STEP + np.roll(keys, -1))
+        threes = mix(pairs * _STEP + np.roll(keys, -2))
+        yield data, start, end, hashes, text, (keys, pairs, threes), (two, two & np.roll(two, -1))
+
+
+def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the filter has the keys."""
+    place = keys & np.uint64(8 * len(bits) - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def frequent_keys(docs: DataFrame, least: int) -> np.ndarray:
-    """The filter: a bit for every word and pair of neighbours found ``least`` times."""
+def _frequent(docs: DataFrame, least: int, pairs_known: np.ndarray | None = None) -> np.ndarray:
+    """The filter: a bit for every word and pair of neighbours found ``least`` times.  With
+    such a filter, the same and a bit for every run of three words."""
+    known = docs.sparkSession.sparkContext.broadcast(pairs_known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally()
+        bits, tally = known.value, Tally()
 
         def rows() -> Iterator[pa.RecordBatch]:
             found = tally.take()
@@ -106,8 +117,12 @@ def frequent_keys(docs: DataFrame, least: int) -> np.ndarray:
 
         for batch in batches:
             languages = np.array(batch.column(0).to_pylist(), object)
-            for *_, keys, pairs, joined in _words(batch, languages):
-                tally.add(np.concatenate([keys, pairs[joined]]))
+            for *_, (keys, pairs, threes), (two, three) in _words(batch, languages):
+                if bits is None:
+                    tally.add(np.concatenate([keys, pairs[two]]))
+                else:
+                    pair = _marked(bits, pairs)
+                    tally.add(threes[three & pair & np.roll(pair, -1)])
                 if tally.size > _AT_ONCE:
                     yield from rows()
         yield from rows()
@@ -115,10 +130,10 @@ def frequent_keys(docs: DataFrame, least: int) -> np.ndarray:
     counts = _texts(docs).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     place = F.pmod("key", F.lit(_FILTER_BITS)) + 1  # Spark numbers the bits of its bitmaps from 1
     blocks = counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(place).alias("block"))
-    found = np.zeros(_FILTER_BITS // 8, np.uint8)
+    found = np.zeros(_FILTER_BITS // 8, np.uint8) if pairs_known is None else pairs_known.copy()
     # At most 4096 bitmaps of 4 KB.
     for block, bits in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect():
-        found[(block - 1) * len(bits) : block * len(bits)] = np.frombuffer(bits, np.uint8)
+        found[(block - 1) * len(bits) : block * len(bits)] |= np.frombuffer(bits, np.uint8)
     return found
 
 
@@ -126,16 +141,12 @@ def count_windows(docs: DataFrame, least: int) -> DataFrame:
     """lang, w1 to w4 and n: counts of the windows that begin at each word, per task.  Words
     are padded with '' behind the end of a piece and where nothing frequent can follow;
     other words than frequent ones are counted together as ''."""
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_keys(docs, least))
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, least, _frequent(docs, least)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = frequent.value
         tally, names, known = Tally(), {}, {0: ""}
 
-        def marked(keys: np.ndarray) -> np.ndarray:
-            place = keys & np.uint64(_FILTER_BITS - 1)
-            return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
         def rows() -> Iterator[pa.RecordBatch]:
             found = tally.take()
             if found:
@@ -152,21 +163,19 @@ def count_windows(docs: DataFrame, least: int) -> DataFrame:
         for batch in batches:
             languages = np.array(batch.column(0).to_pylist(), object)
             numbers = np.array([names.setdefault(x, len(names)) for x in languages], np.int64)
-            for data, start, end, hashes, text, keys, pairs, joined in _words(batch, languages):
-                here = marked(keys)
-                goes_on = joined & marked(pairs) & here & np.roll(here, -1)
-                words = [np.where(here, hashes, 0)]
-                follows = goes_on
-                for k in range(1, LONGEST):
-                    words.append(np.where(follows, np.roll(hashes, -k), 0))
-                    follows = follows & np.roll(goes_on, -k)
+            for data, start, end, hashes, text, (keys, pairs, threes), (two, three) in _words(batch, languages):
+                here = _marked(bits, keys)
+                two = two & here & np.roll(here, -1) & _marked(bits, pairs)
+                three = three & two & np.roll(two, -1) & _marked(bits, threes)
+                four = three & np.roll(three, -1)
+                words = [np.where(held, np.roll(hashes, -k), 0) for k, held in enumerate((here, two, three, four))]
                 for at in np.unique(words[0], return_index=True)[1].tolist():
                     h = int(words[0][at])
                     if h not in known:
                         known[h] = data[start[at] : end[at]].tobytes().decode()
                 window = numbers[text].astype(np.uint64)
                 for word in words:
-                    window = mix(window * _PAIR + word)
+                    window = mix(window * _STEP + word)
                 tally.add(window, numbers[text], *words)
                 if tally.size > _AT_ONCE:
                     yield from rows()
