@@ -4,7 +4,18 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.duckdb_check import assert_same_rows
-from tripyard.plans import demand, distribution, lake_jobs, quality, revenue, stream_jobs, warehouse_jobs, zones
+from tripyard.plans import (
+    demand,
+    distribution,
+    fleet,
+    lake_jobs,
+    month_changes,
+    quality,
+    revenue,
+    stream_jobs,
+    warehouse_jobs,
+    zones,
+)
 
 REPORTS = [
     (zones.trips_by_pickup_borough, zones.TRIPS_BY_PICKUP_BOROUGH_SQL),
@@ -36,6 +47,8 @@ REPORTS = [
     (demand.store_and_forward_share, demand.STORE_AND_FORWARD_SHARE_SQL),
     (demand.rolling_7day_trips_by_borough, demand.ROLLING_7DAY_TRIPS_BY_BOROUGH_SQL),
     (demand.month_over_month_growth, demand.MONTH_OVER_MONTH_GROWTH_SQL),
+    (fleet.peak_trips_in_progress, fleet.PEAK_TRIPS_SQL),
+    (fleet.shareable_trips_by_zone, fleet.SHAREABLE_TRIPS_SQL),
     (distribution.fare_percentiles_by_rate_code, distribution.FARE_PERCENTILES_BY_RATE_CODE_SQL),
     (distribution.approx_fare_quantiles, distribution.APPROX_FARE_QUANTILES_SQL),
     (distribution.approx_heavy_hitter_zones, distribution.APPROX_HEAVY_HITTER_ZONES_SQL),
@@ -76,6 +89,7 @@ JOBS = [
     (warehouse_jobs.run_load_fact_month, warehouse_jobs.LATEST_MONTH_FACT_LOAD_SQL),
     (warehouse_jobs.run_resume_fact_loads, warehouse_jobs.ALL_MONTHS_FACT_LOAD_SQL),
     (warehouse_jobs.run_monthly_warehouse_refresh, warehouse_jobs.REFRESHED_TRIPS_SQL),
+    (month_changes.run_withdraw_fact_month, month_changes.RETURNED_MONTH_SQL),
     (stream_jobs.run_stream_clean_trips, lake_jobs.ALL_CLEAN_TRIPS_SQL),
     (stream_jobs.run_stream_dedupe_trips, stream_jobs.DISTINCT_RAW_TRIPS_SQL),
     (stream_jobs.run_stream_running_revenue_by_vendor, stream_jobs.RUNNING_REVENUE_BY_VENDOR_SQL),

@@ -85,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
         n = warehouse_jobs.monthly_warehouse_refresh(spark, args.tables, args.month, args.lake, args.warehouse).count()
         print(f"trips table holds {n} rows")
     elif args.cmd == "build":
-        places = (args.trips, args.lookup, args.month, args.lake, args.warehouse, args.database)
+        places = ({args.month: args.trips}, args.lookup, args.lake, args.warehouse, args.database)
         for name in warehouse_jobs.build_warehouse(spark, *places):
             print(name, spark.table(name).count())
     elif args.cmd == "inspect":

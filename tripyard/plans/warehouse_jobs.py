@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +29,10 @@ from tripyard.operators.conform import (
 from tripyard.operators.constraints import (
     check_column_domains,
     check_primary_key,
+    domain_violations,
     is_orphan,
     prepare_parent_keys,
+    varchar_too_long,
     with_missing_parent_flags,
 )
 from tripyard.operators.dimensions import (
@@ -50,7 +54,7 @@ from tripyard.plans.common import (
     pickup_zone_labels,
 )
 from tripyard.plans.lake_jobs import clean_month, latest_month, source_months
-from tripyard.schema import DIMENSIONS, FACT_NAMES, RAW_TO_FACT, TRIPS
+from tripyard.schema import DIMENSIONS, FACT_NAMES, RAW_TO_FACT, TRIPS, WAREHOUSE, TableSpec
 from tripyard.session import fresh_work_dir, materialize
 from tripyard.sources import fs, lake, tables
 from tripyard.sources.lookup_csv import scan_lookup_csv
@@ -222,8 +226,8 @@ _CAST_SQL = ", ".join(
     f"CAST({fact} AS {'INTEGER' if t == 'int' else 'FLOAT' if t == 'float' else 'TIMESTAMP'}) AS {fact}"
     for _, fact, t in RAW_TO_FACT
 )
-_FACT_COLS_SQL = ", ".join(FACT_NAMES)
-_FACT_ORDER_SQL = ", ".join(
+FACT_COLS_SQL = ", ".join(FACT_NAMES)
+FACT_ORDER_SQL = ", ".join(
     f"{c} NULLS FIRST" for c in ["pickup_datetime", "dropoff_datetime"] + [c for c in FACT_NAMES if c not in ("pickup_datetime", "dropoff_datetime")]
 )
 CONFORMED_CTE_SQL = f"""
@@ -241,12 +245,12 @@ loadable AS (
 ),
 stored_max AS (SELECT coalesce(max(trip_id), 0) AS m FROM warehouse_trips)"""
 
-CONFORMED_TRIPS_SQL = f"WITH {CLEAN_TRIPS_SQL}, {CONFORMED_CTE_SQL} SELECT {_FACT_COLS_SQL} FROM conf"
+CONFORMED_TRIPS_SQL = f"WITH {CLEAN_TRIPS_SQL}, {CONFORMED_CTE_SQL} SELECT {FACT_COLS_SQL} FROM conf"
 
 NUMBERED_TRIPS_SQL = f"""
 WITH {CLEAN_TRIPS_SQL}, {CONFORMED_CTE_SQL}
-SELECT CAST((SELECT m FROM stored_max) + row_number() OVER (ORDER BY {_FACT_ORDER_SQL}) AS BIGINT) AS trip_id,
-       {_FACT_COLS_SQL}
+SELECT CAST((SELECT m FROM stored_max) + row_number() OVER (ORDER BY {FACT_ORDER_SQL}) AS BIGINT) AS trip_id,
+       {FACT_COLS_SQL}
 FROM conf
 """
 
@@ -359,6 +363,11 @@ def stage_fact_month(
     return materialize(with_missing_parent_flags(typed, references, prepared=prepared))
 
 
+def staged_month_fits(staged: DataFrame) -> bool:
+    """Whether every value of a staged month fits its fact column."""
+    return not staged.where(~F.col("__fits")).limit(1).count()
+
+
 def finish_fact_month(
     warehouse: Warehouse,
     staged: DataFrame,
@@ -366,11 +375,13 @@ def finish_fact_month(
     month: str,
     quarantine_root: str,
     batch: str,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Reject the staged month whole if a value does not fit, else quarantine its
-    orphans, number the rest after the largest stored id and append them."""
-    if staged.where(~F.col("__fits")).limit(1).count():
-        warehouse.record_load(batch, "rejected")
+    orphans, number the rest after the largest id ever given and append them, in place
+    of the month's earlier trips if they came with a new ``delivery``."""
+    if not staged_month_fits(staged):
+        warehouse.record_load(f"{batch}~{delivery}" if delivery else batch, "rejected")
         return warehouse.spark.createDataFrame([], TRIPS.spark_schema)
     cols = [c for c, _, _ in references]
     failed = F.filter(F.array(*[F.when(F.col(f"missing_{c}"), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
@@ -379,10 +390,10 @@ def finish_fact_month(
     loadable = staged.where(~is_orphan(cols)).select(*FACT_NAMES)
     start = warehouse.next_trip_id()
     numbered, count = assign_serial_ids_with_count(loadable, start)
-    warehouse.write_batch("trips", numbered, batch)
-    warehouse.mark_max_id(batch, start + count - 1 if count else None)
+    folder = warehouse.write_batch("trips", numbered, batch, delivery)
+    warehouse.mark_max_id(folder, start + count - 1 if count else None)
     warehouse.record_load(batch, "loaded")
-    return warehouse.read_batch("trips", batch)
+    return warehouse.read_batch("trips", folder)
 
 
 def load_fact_month(
@@ -431,8 +442,7 @@ def resume_fact_loads(
     under the same batch name.  Ids continue from the largest complete batch,
     so a resumed run numbers exactly as an uninterrupted one.
     """
-    done = set(warehouse.batches("trips"))
-    todo = [m for m in sorted(months) if m not in done and warehouse.load_status(m) != "rejected"]
+    todo = [m for m in sorted(months) if not warehouse.has_month(m) and warehouse.load_status(m) != "rejected"]
     if not todo:
         return []
     parents = prepare_parent_keys(references)
@@ -468,8 +478,8 @@ def run_load_fact_month(spark: SparkSession, root: str, month: str | None = None
 LATEST_MONTH_FACT_LOAD_SQL = f"""
 WITH {CLEAN_TRIPS_SQL}, {CONFORMED_CTE_SQL},
 m AS (SELECT max(source_month) AS m FROM trip_records)
-SELECT CAST((SELECT m FROM stored_max) + row_number() OVER (ORDER BY {_FACT_ORDER_SQL}) AS BIGINT) AS trip_id,
-       {_FACT_COLS_SQL}
+SELECT CAST((SELECT m FROM stored_max) + row_number() OVER (ORDER BY {FACT_ORDER_SQL}) AS BIGINT) AS trip_id,
+       {FACT_COLS_SQL}
 FROM loadable WHERE source_month = (SELECT m FROM m)
 """
 
@@ -485,9 +495,9 @@ def run_resume_fact_loads(spark: SparkSession, root: str, work_root: str | None
 
 ALL_MONTHS_FACT_LOAD_SQL = f"""
 WITH {CLEAN_TRIPS_SQL}, {CONFORMED_CTE_SQL}
-SELECT CAST((SELECT m FROM stored_max) + row_number() OVER (ORDER BY source_month, {_FACT_ORDER_SQL}) AS BIGINT)
+SELECT CAST((SELECT m FROM stored_max) + row_number() OVER (ORDER BY source_month, {FACT_ORDER_SQL}) AS BIGINT)
          AS trip_id,
-       {_FACT_COLS_SQL}
+       {FACT_COLS_SQL}
 FROM loadable
 """
 
@@ -504,30 +514,74 @@ def monthly_warehouse_refresh(
 
 
 def build_warehouse(
-    spark: SparkSession, trips_file: str, lookup_csv: str, month: str, lake_root: str, warehouse_root: str, database: str
+    spark: SparkSession,
+    trip_files: dict[str, str],
+    lookup_csv: str,
+    lake_root: str,
+    warehouse_root: str,
+    database: str,
+    codes: dict[str, DataFrame] | None = None,
 ) -> list[str]:
-    """From one monthly trip file and the zone lookup CSV to six tables that ``spark.sql`` reads.
-
-    The code dimensions hold the published lists.  Run it again with the next
-    month's file to add that month.  Returns the names of the tables.
+    """From monthly trip files (month -> path) and the zone lookup CSV to six tables that
+    ``spark.sql`` reads.
+
+    Code and lookup rows that do not fit the warehouse are set aside below the lake, one by
+    one, and trips whose codes or zones are then unknown are quarantined.  Without code
+    lists (``vendor_codes``, ``rate_codes``, ``payment_codes``) the published ones are used.
+    Run it again with more files to add their months; what is loaded stays as it is.
+    Returns the names of the tables.
     """
-    codes = published_code_lists(spark)
-    lookup = scan_lookup_csv(spark, lookup_csv)
-    parents = {"zone_lookup": lookup, **codes}
-    references = [(column, parents[table], key) for column, table, key in FACT_REFERENCES]
-    trips = lake.scan_parquet(spark, trips_file)
-    _refresh(Warehouse(spark, warehouse_root), trips, dimensions_from(lookup, codes), references, month, lake_root)
+    warehouse = Warehouse(spark, warehouse_root)
+    batches, unfit = fitting_dimensions(scan_lookup_csv(spark, lookup_csv), codes or published_code_lists(spark))
+    for table, rows in unfit.items():
+        lake.overwrite_parquet(rows, f"{lake_root}/unfit/{table}")
+    references = [(key.column, key.parent, key.parent_column) for key in TRIPS.foreign_keys]
+    for month in sorted(trip_files):
+        trips = lake.scan_parquet(spark, trip_files[month])
+        _refresh(warehouse, trips, batches, references, month, lake_root)
     return create_catalog_tables(spark, database, warehouse_root)
 
 
+def fitting_dimensions(
+    lookup: DataFrame, codes: dict[str, DataFrame]
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The five dimension batches without rows whose text is too long for its column or
+    whose key is missing, and these rows.
+
+    Of several lookup rows with one LocationID, the smallest (Borough, Zone, service_zone)
+    loads.  Boroughs are numbered over the rows that load.
+    """
+    def fits(df: DataFrame, spec: TableSpec, source: dict[str, str] | None = None) -> F.Column:
+        key = F.col((source or {}).get(spec.key, spec.key))
+        bad = [p for n, p in domain_violations(spec, source) if (source or {}).get(n, n) in df.columns]
+        return F.coalesce(~reduce(or_, bad), F.lit(True)) & key.isNotNull()
+
+    batches, unfit = {}, {}
+    for table, rows in code_batches(codes["vendor_codes"], codes["rate_codes"], codes["payment_codes"]).items():
+        fitting = fits(rows, WAREHOUSE[table])
+        batches[table], unfit[table] = rows.where(fitting), rows.where(~fitting)
+
+    lookup = normalize_lookup(lookup)
+    zone = {"pulocation_id": "LocationID", "zone_name": "Zone"}
+    fitting = fits(lookup, WAREHOUSE["location_table"], zone) & ~varchar_too_long(F.col("Borough"), 50)
+    unfit["location_table"] = lookup.where(~fitting)
+    best = F.min(F.struct("Borough", "Zone", "service_zone")).alias("best")
+    lookup = lookup.where(fitting).groupBy("LocationID").agg(best).select("LocationID", "best.*")
+    batches["borough"] = build_borough_dimension(lookup)
+    batches["location_table"] = build_location_dimension(lookup, batches["borough"])
+    return batches, unfit
+
+
 def _refresh(
     wh: Warehouse,
     trips: DataFrame,
     dimensions: dict[str, DataFrame],
-    references: list[tuple[str, DataFrame, str]],
+    references: list[tuple[str, DataFrame | str, str]],
     month: str,
     lake_root: str,
 ) -> DataFrame:
+    """Whatever is missing of one month: its files, the dimensions, its trips.  References
+    name a table of the warehouse or bring their own rows."""
     spark = wh.spark
     raw, clean, quarantine = lake_root + "/raw", lake_root + "/clean", lake_root + "/quarantine"
     if not lake.is_complete(spark, lake.month_path(raw, month)):
@@ -539,8 +593,9 @@ def _refresh(
     if not fs.exists(spark, f"{wh.root}/_DIMENSIONS"):
         load_dimensions(wh, dimensions)
         fs.write_text(spark, f"{wh.root}/_DIMENSIONS", "")
-    if not wh.has_batch("trips", month) and wh.load_status(month) != "rejected":
-        load_fact_month(wh, lake.read_month(spark, clean, month), references, month, quarantine, batch=month)
+    if not wh.has_month(month) and wh.load_status(month) != "rejected":
+        parents = [(column, wh.read(p) if isinstance(p, str) else p, key) for column, p, key in references]
+        load_fact_month(wh, lake.read_month(spark, clean, month), parents, month, quarantine, batch=month)
     return wh.read("trips")
 
 
@@ -554,9 +609,9 @@ def run_monthly_warehouse_refresh(spark: SparkSession, root: str, month: str | N
 REFRESHED_TRIPS_SQL = f"""
 WITH {CLEAN_TRIPS_SQL}, {CONFORMED_CTE_SQL},
 m AS (SELECT max(source_month) AS m FROM trip_records)
-SELECT trip_id, {_FACT_COLS_SQL} FROM warehouse_trips
+SELECT trip_id, {FACT_COLS_SQL} FROM warehouse_trips
 UNION ALL
-SELECT CAST((SELECT m FROM stored_max) + row_number() OVER (ORDER BY {_FACT_ORDER_SQL}) AS BIGINT), {_FACT_COLS_SQL}
+SELECT CAST((SELECT m FROM stored_max) + row_number() OVER (ORDER BY {FACT_ORDER_SQL}) AS BIGINT), {FACT_COLS_SQL}
 FROM loadable WHERE source_month = (SELECT m FROM m)
 """
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tripyard.schema import MONTH_COLUMN
 from tripyard.sources import fs
+from tripyard.sources.layouts import common_layout, read_in_layout
 
 _MONTH = re.compile(r"^\d{4}-\d{2}$")
 SUCCESS = "_SUCCESS"
@@ -70,63 +71,28 @@ def zone_months(spark: SparkSession, zone_root: str, complete_only: bool = True)
     return sorted(months)
 
 
-def _common_schema(schemas: list[T.StructType]) -> T.StructType:
-    """Every column of any month, in order of appearance, with a type that holds all values."""
-    found: dict[str, T.DataType] = {}
-    whole = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-    for field in (f for s in schemas for f in s.fields):
-        a, b = found.get(field.name, field.dataType), field.dataType
-        if a == b:
-            kind = a
-        elif isinstance(a, whole) and isinstance(b, whole):
-            kind = T.LongType()
-        elif isinstance(a, T.NumericType) and isinstance(b, T.NumericType):
-            kind = T.DoubleType()
-        else:
-            kind = T.StringType()
-        found[field.name] = kind
-    return T.StructType([T.StructField(name, kind, True) for name, kind in found.items()])
-
-
 def read_zone(
     spark: SparkSession, zone_root: str, months: list[str] | None = None, schema: T.StructType | None = None
 ) -> DataFrame | None:
     """Complete months of a zone as one DataFrame with a string ``source_month``.
 
-    Monthly files may drift in column types (a count stored as double one
-    month and bigint the next), which a single Parquet read cannot merge.  Each
-    month is read with its own footer schema and, when the months disagree,
-    cast by name to ``schema`` (default: the first month's types) before the
-    union.  Returns None when the zone holds no complete month.
+    Monthly files may drift: columns come and go, change their type or the case of their
+    name.  Each month is read with its own footer schema and brought to ``schema``
+    (default: all columns of all months, with types that hold every value; see
+    ``sources.layouts``).  Returns None when the zone holds no complete month.
     """
     available = zone_months(spark, zone_root)
     wanted = available if months is None else [m for m in months if m in available]
     if not wanted:
         return None
-    paths = [month_path(zone_root, m) for m in wanted]
-    own = [spark.read.parquet(p).schema for p in paths]
-    data = [T.StructType([f for f in sch.fields if f.name != MONTH_COLUMN]) for sch in own]
-    target = schema or _common_schema(data)
     month_field = T.StructField(MONTH_COLUMN, T.StringType(), True)
-    if all(d == target for d in data):
-        full = T.StructType(list(target.fields) + [month_field])
-        return spark.read.schema(full).option("basePath", zone_root).parquet(*paths)
-    parts = []
-    for path, d in zip(paths, data):
-        df = spark.read.schema(T.StructType(list(d.fields) + [month_field])).option("basePath", zone_root).parquet(path)
-        parts.append(
-            df.select(
-                *[
-                    (F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-                    for f in target.fields
-                ],
-                MONTH_COLUMN,
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+
+    def with_month(s: T.StructType) -> T.StructType:
+        return T.StructType([*(f for f in s.fields if f.name != MONTH_COLUMN), month_field])
+
+    schemas = {month_path(zone_root, m): with_month(spark.read.parquet(month_path(zone_root, m)).schema) for m in wanted}
+    layout = with_month(schema or common_layout(list(schemas.values())))
+    return read_in_layout(spark, schemas, layout, basePath=zone_root)
 
 
 def read_month(spark: SparkSession, zone_root: str, month: str) -> DataFrame:
@@ -145,6 +111,15 @@ def write_month(df: DataFrame, zone_root: str, month: str) -> None:
     overwrite_parquet(out, month_path(zone_root, month))
 
 
+def withdraw_month(spark: SparkSession, zone_root: str, month: str) -> None:
+    """Take a month out of a zone: its folder is replaced by an empty one without the
+    commit marker, which every reader passes over.  A month that isn't there stays so."""
+    if is_complete(spark, month_path(zone_root, month)):
+        nothing = spark.createDataFrame([], read_month(spark, zone_root, month).drop(MONTH_COLUMN).schema)
+        unmarked = nothing.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unmarked.parquet(month_path(zone_root, month))
+
+
 def land_raw_month(spark: SparkSession, source: DataFrame | str, raw_root: str, month: str) -> None:
     """Copy one source month into the raw zone, rows and values unchanged.
 

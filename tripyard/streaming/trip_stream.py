@@ -212,7 +212,7 @@ def stream_fact_append(
     A month becomes the warehouse batch ``stream-<id>-<month>``; the id is kept beside
     the stream's checkpoint, so streams with other checkpoints never share a batch.
     A month that lands again replaces its batch, and its trips get new ids after the
-    largest one.  A micro-batch repeated after a stop leaves finished months as they
+    largest one ever given.  A micro-batch repeated after a stop leaves finished months as they
     are and rewrites a half-written one.  Orphans go to the quarantine zone under the
     same name.
     """
@@ -226,8 +226,8 @@ def stream_fact_append(
 
     def load(rows: DataFrame, month: str, epoch: int) -> None:
         name = f"stream-{stream_id}-{month}"
-        done = f"{warehouse.batch_path('trips', name)}/_EPOCH"
-        if fs.read_text(spark, done) == str(epoch):
+        delivery = f"epoch-{epoch}"
+        if any((b.name, b.delivery) == (name, delivery) for b in warehouse.current("trips")):
             return
         flagged = with_missing_parent_flags(conform_trips(clean_trips(rows)), parents, prepared=True)
         failed = F.filter(F.array(*[F.when(F.col(f"missing_{c}"), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
@@ -236,8 +236,7 @@ def stream_fact_append(
         loadable = flagged.where(~is_orphan(cols)).select(*FACT_NAMES)
         start = warehouse.next_trip_id()
         numbered, count = assign_serial_ids_with_count(loadable, start)
-        warehouse.write_batch("trips", numbered, name)
-        warehouse.mark_max_id(name, start + count - 1 if count else None)
-        fs.write_text(spark, done, str(epoch))
+        folder = warehouse.write_batch("trips", numbered, name, delivery)
+        warehouse.mark_max_id(folder, start + count - 1 if count else None)
 
     return stream_months(spark, raw_root, checkpoint, load, None, processing_time, wait)
