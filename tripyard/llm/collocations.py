@@ -33,7 +33,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of the filter: 16 MB, whatever the size of the corpus.
 _FILTER_BITS = 1 << 27
 #: Numbers (rows times columns) that a task adds up before it hands them on.
-_AT_ONCE = 3_000_000
+_AT_ONCE = 2_000_000
 
 
 class Tally:
@@ -187,7 +187,9 @@ def count_windows(docs: DataFrame, least: int) -> DataFrame:
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """lang, words (an array) and n: how often each phrase of one to four words occurs, if
     at least ``least`` times, and under no words the number of all words of the language."""
-    totals = count_windows(docs, least).rollup("lang", *_WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("open"))
+    # Every window once, before ROLLUP makes a row for each of its prefixes.
+    windows = count_windows(docs, least).groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
+    totals = windows.rollup("lang", *_WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("open"))
     # A window with its last j words rolled up has the j lowest bits set.
     size = F.lit(LONGEST) - F.bit_count("open")
     words = F.slice(F.array(*_WORDS), F.lit(1), size)
