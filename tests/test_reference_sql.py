@@ -49,6 +49,8 @@ REPORTS = [
     (demand.month_over_month_growth, demand.MONTH_OVER_MONTH_GROWTH_SQL),
     (fleet.peak_trips_in_progress, fleet.PEAK_TRIPS_SQL),
     (fleet.shareable_trips_by_zone, fleet.SHAREABLE_TRIPS_SQL),
+    (fleet.match_empty_cabs, fleet.EMPTY_CABS_SQL),
+    (zones.publish_trip_flows, zones.PUBLISH_TRIP_FLOWS_SQL),
     (distribution.fare_percentiles_by_rate_code, distribution.FARE_PERCENTILES_BY_RATE_CODE_SQL),
     (distribution.approx_fare_quantiles, distribution.APPROX_FARE_QUANTILES_SQL),
     (distribution.approx_heavy_hitter_zones, distribution.APPROX_HEAVY_HITTER_ZONES_SQL),

@@ -104,3 +104,62 @@ SELECT PULocationID, count(*) AS trips, count(*) FILTER (WHERE shareable) AS sha
        count(*) FILTER (WHERE shareable) / count(*) AS share
 FROM near GROUP BY 1
 """
+
+
+def match_empty_cabs(spark: SparkSession, root: str, patience_seconds: int = 3600) -> DataFrame:
+    """Per zone: pickups, drop-offs, how many pickups took a cab that had just been emptied
+    there, and how long these cabs had waited on average."""
+    return reuse_of_cabs(clean_trip_records(spark, root).distinct(), patience_seconds)
+
+
+def reuse_of_cabs(trips: DataFrame, patience_seconds: int = 3600) -> DataFrame:
+    """A pickup takes the cab emptied last in its zone.  Count a drop-off as a step up and a
+    pickup as a step down: a pickup then takes the cab of the last step up at its own
+    height, which is the event before it there.  A cab that has waited longer than the
+    patience is gone, and so are all that were emptied before it.
+
+    Heights are summed up within each hour and carried on from hour to hour.
+    """
+    ends = F.explode(F.array(
+        F.struct(F.col("DOLocationID").alias("zone_id"), F.col("tpep_dropoff_datetime").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("PULocationID").alias("zone_id"), F.col("tpep_pickup_datetime").alias("at"), F.lit(-1).alias("step")),
+    ))
+    events = trips.select(ends.alias("e")).select("e.zone_id", epoch_seconds("e.at").alias("at"), "e.step").where("zone_id IS NOT NULL")
+    events = events.withColumn("hour", _slice(F.col("at")))
+    by_hour = events.groupBy("zone_id", "hour").agg(F.sum("step").alias("change"))
+    earlier = Window.partitionBy("zone_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = by_hour.select("zone_id", "hour", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("carried"))
+
+    # Drop-offs come before pickups of the same moment.
+    within = Window.partitionBy("zone_id", "hour").orderBy("at", F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
+    heights = events.withColumn("after", F.sum("step").over(within)).join(carried, ["zone_id", "hour"])
+    height = F.col("carried") + F.col("after") + F.when(F.col("step") < 0, 1).otherwise(0)
+    level = Window.partitionBy("zone_id", "height").orderBy("at", F.desc("step"))
+    waits = heights.withColumn("height", height).withColumn("wait", F.when(F.col("step") < 0, F.col("at") - F.lag("at").over(level)))
+    waited = F.when(F.col("wait") <= patience_seconds, F.col("wait"))
+    return waits.groupBy("zone_id").agg(
+        F.count_if(F.col("step") < 0).alias("pickups"),
+        F.count_if(F.col("step") > 0).alias("dropoffs"),
+        F.count(waited).alias("reused"),
+        (F.sum(waited).cast("double") / F.nullif(F.count(waited), F.lit(0))).alias("mean_wait_seconds"),
+    )
+
+
+EMPTY_CABS_SQL = f"""
+WITH {CLEAN_TRIPS_SQL}, t AS (SELECT DISTINCT * FROM clean),
+events AS (
+  SELECT DOLocationID AS zone_id, tpep_dropoff_datetime AS moment, 1 AS step FROM t WHERE DOLocationID IS NOT NULL
+  UNION ALL SELECT PULocationID, tpep_pickup_datetime, -1 FROM t WHERE PULocationID IS NOT NULL
+),
+heights AS (
+  SELECT *, sum(step) OVER (PARTITION BY zone_id ORDER BY moment, step DESC ROWS UNBOUNDED PRECEDING)
+            + CASE WHEN step < 0 THEN 1 ELSE 0 END AS height FROM events
+),
+waits AS (
+  SELECT *, CASE WHEN step < 0 THEN epoch(moment) - epoch(lag(moment) OVER (PARTITION BY zone_id, height ORDER BY moment, step DESC))
+            END AS wait FROM heights
+)
+SELECT zone_id, count(*) FILTER (WHERE step < 0) AS pickups, count(*) FILTER (WHERE step > 0) AS dropoffs,
+       count(*) FILTER (WHERE wait <= 3600) AS reused, avg(wait) FILTER (WHERE wait <= 3600) AS mean_wait_seconds
+FROM waits GROUP BY 1
+"""

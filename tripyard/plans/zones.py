@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.money import MONEY, cents
-from tripyard.functions.timecols import epoch_seconds, hour_of, seconds_between
+from tripyard.functions.timecols import epoch_seconds, hour_of, month_of, seconds_between
 from tripyard.session import materialize
 from tripyard.operators.dimensions import build_borough_dimension, build_location_dimension, location_borough_ids
 from tripyard.plans.common import (
@@ -397,3 +397,50 @@ SELECT PULocationID, DOLocationID, count(*) AS trips,
        quantile_cont(epoch(tpep_dropoff_datetime - tpep_pickup_datetime), 0.9) AS p90_seconds
 FROM clean GROUP BY 1, 2
 """
+
+
+def publish_trip_flows(spark: SparkSession, root: str, least: int = 10) -> DataFrame:
+    """Monthly trip flows in which every row stands for at least ``least`` distinct trips.
+
+    Level 1 has pickup and drop-off zones.  Flows that are too rare there pass to level 2,
+    with the drop-off borough instead of its zone, and what is too rare then to level 3, between
+    boroughs.  The rest is withheld.  Trips are added up once; the levels work on those sums.
+    """
+    trips = clean_trip_records(spark, root).distinct()
+    flows = trips.groupBy(
+        month_of("tpep_pickup_datetime").alias("month"), F.col("PULocationID").alias("pickup_zone"), F.col("DOLocationID").alias("dropoff_zone")
+    ).agg(F.count("*").alias("trips"), F.sum(cents("total_amount")).alias("total_amount_sum"))
+    for end in ("pickup", "dropoff"):
+        names = _labels(spark, root, f"{end}_zone", f"{end}_borough").drop("zone_name")
+        flows = flows.join(names, f"{end}_zone", "left")
+
+    boroughs = ["pickup_borough", "dropoff_borough"]
+    rest, levels = materialize(flows), []
+    for level, zones in enumerate((["pickup_zone", "dropoff_zone"], ["pickup_zone"], []), 1):
+        sums = F.sum("trips").alias("trips"), F.sum("total_amount_sum").cast(MONEY).alias("total_amount_sum")
+        grouped = rest.groupBy("month", *zones, *boroughs).agg(*sums)
+        shown = [F.col(z) if z in zones else F.lit(None).cast("int").alias(z) for z in ("pickup_zone", "dropoff_zone")]
+        levels.append(grouped.where(F.col("trips") >= least).select(F.lit(level).alias("level"), "month", *shown, *boroughs, "trips", "total_amount_sum"))
+        rest = grouped.where(F.col("trips") < least)
+    return levels[0].union(levels[1]).union(levels[2])
+
+
+PUBLISH_TRIP_FLOWS_SQL = f"""
+WITH {CLEAN_TRIPS_SQL}, {NORMALIZED_LOOKUP_SQL}, {ZONE_LABELS_SQL},
+t AS (
+  SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, PULocationID AS pz, DOLocationID AS dz,
+         p.borough AS pb, d.borough AS db, TRY_CAST(total_amount AS DECIMAL(18,2)) AS amount
+  FROM (SELECT DISTINCT * FROM clean) c
+  LEFT JOIN zl p ON c.PULocationID = p.LocationID LEFT JOIN zl d ON c.DOLocationID = d.LocationID
+),
+one AS (SELECT *, count(*) OVER (PARTITION BY month, pz, dz) AS n FROM t),
+two AS (SELECT * EXCLUDE n, count(*) OVER (PARTITION BY month, pz, db) AS n FROM one WHERE n < 10),
+three AS (SELECT * EXCLUDE n, count(*) OVER (PARTITION BY month, pb, db) AS n FROM two WHERE n < 10)
+SELECT level, month, pickup_zone, dropoff_zone, pb AS pickup_borough, db AS dropoff_borough, count(*) AS trips,
+       CAST(sum(amount) AS DECIMAL(18,2)) AS total_amount_sum
+FROM (
+  SELECT 1 AS level, month, pz AS pickup_zone, dz AS dropoff_zone, pb, db, amount FROM one WHERE n >= 10
+  UNION ALL SELECT 2, month, pz, NULL, pb, db, amount FROM two WHERE n >= 10
+  UNION ALL SELECT 3, month, NULL, NULL, pb, db, amount FROM three WHERE n >= 10
+) GROUP BY ALL
+"""
