@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from tripyard.llm.web_archive import chunked, page_records, parse_records, payload_digest, read_archives, unchunked, write_archives
+from tripyard.llm.web_archive import archived_pages, chunked, page_records, parse_records, payload_digest, read_archives, unchunked, write_archives
 from tripyard.session import fresh_work_dir
 
 LONG = "<p>" + "é漢 long page\r\n\r\nWARC/1.1\r\n" * 900
@@ -60,3 +60,11 @@ def test_chunks_and_fields():
     (record,) = page_records("urn:x", "http://a.example/", b"body", None, 10_000)
     ((fields, _),) = parse_records(record + b"\r\n\r\n")
     assert fields["warc-type"] == "response" and fields["warc-target-uri"] == "http://a.example/"
+
+
+def test_query_takes_pages_without_an_id(spark, tmp_path):
+    rows = [(None, "u", "<p>a</p>"), (1, "u", "<p>a</p>"), (2, None, "<p>a</p>"), (3, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = archived_pages(spark, str(tmp_path)).collect()
+    found = {(r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in got}
+    assert found == {(None, 8, "revisit", 2), (1, 8, "revisit", 2), (2, 8, "response", None), (3, 0, "response", None)}

@@ -168,7 +168,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["row", "tokens", "n_tokens"])
 
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"), "text")
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, tokens binary, n_tokens long")
+    return rows.mapInArrow(run, tables.schema_with_row(rows, "tokens binary, n_tokens long"))
 
 
 def token_digests(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -243,8 +243,7 @@ def remove_repeated_passages(docs: DataFrame, whole_characters: bool = False, fr
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
     rows = docs.select(F.col("doc_id").cast("long"), others.alias("row"), "text")
     rows = rows.join(find_repeated_passages(rows, frequent), "doc_id", "left").select("row", "text", "spans")
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
+    return rows.mapInArrow(run, tables.schema_with_row(rows, "kept binary, n_bytes long, n_removed long, n_spans long"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

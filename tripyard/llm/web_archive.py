@@ -217,10 +217,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive every page, read the archives back, and return what they say of each page."""
+    """Archive every page, read the archives back, and return what they say of each page.
+    Pages without an id are archived, too."""
     out = fresh_work_dir(spark, "archives")
     write_archives(read_table(spark, root, "pages"), out)
-    page = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+):", 1).cast("long")
+    page = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+):", 1).try_cast("long")
     return read_archives(spark, out).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
