@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.duckdb_check import run_sql
 from tripyard.functions.timecols import seconds_between
+from tripyard.operators.cleaning import clean_trips
 from tripyard.plans import graph, learning
 from tripyard.plans.common import CLEAN_TRIPS_SQL, clean_trip_records
+from tripyard.sources.tables import read_table
 
 
 def test_pagerank_matches_power_iteration(spark):
@@ -114,6 +116,19 @@ def test_tip_model_is_no_worse_than_the_majority_class(spark):
     assert acc >= max(rate, 1 - rate) - 0.02
 
 
+def test_tip_probabilities_beat_the_constant_tip_rate(spark):
+    """Whether riders tip depends on the ride in hail_trips, so a model has to find it."""
+    train, _ = learning.split_last_month(clean_trips(read_table(spark, data_dir("sf0.01"), "hail_trips")).where("payment_type = 1"))
+    rate = train.where("tip_amount IS NOT NULL AND NOT isnan(tip_amount)").select(F.avg((F.col("tip_amount") > 0).cast("double"))).first()[0]
+    out = learning.tip_probabilities(clean_trips(read_table(spark, data_dir("sf0.01"), "hail_trips"))).where("tipped IS NOT NULL")
+
+    def log_loss(p):
+        return F.avg(-F.log(F.when(F.col("tipped"), p).otherwise(1 - p)))
+
+    model, constant = out.select(log_loss(F.col("tip_probability")), log_loss(F.lit(rate))).first()
+    assert model < 0.9 * constant
+
+
 def test_one_month_is_not_enough_to_learn(spark):
     import pytest
 

@@ -7,6 +7,7 @@ from tripyard.plans import warehouse_jobs as wj
 from tripyard.plans.common import clean_trip_records
 from tripyard.plans.lake_jobs import source_months
 from tripyard.schema import FACT_NAMES
+from tripyard.session import checkpoint_root
 from tripyard.sources import fs, tables
 from tripyard.sources.warehouse import Warehouse
 from tests.rows import trip, trips_df
@@ -143,3 +144,15 @@ def test_orphans_go_to_quarantine_with_their_failing_keys(spark, tmp_path):
     assert sorted(r.trip_id for r in out.collect()) == [1, 2]
     q = lake.read_month(spark, str(tmp_path / "q"), "2024-03").collect()
     assert sorted(tuple(r.failed_keys) for r in q) == [("vendor_id",), ("vendor_id", "dropoff_location_id")]
+
+
+def test_a_loaded_month_leaves_no_staged_rows_behind(spark, tmp_path):
+    trips = trips_df(spark, [trip(), trip(PULocationID=999)])
+    folder = f"{checkpoint_root(spark)}/tripyard"
+    before = fs.list_children(spark, folder)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.create()
+    references = [("pickup_location_id", spark.createDataFrame([(10,)], "id int"), "id")]
+    loaded = wj.load_fact_month(wh, trips, references, "2024-03", str(tmp_path / "q"), batch="2024-03")
+    assert [r.trip_id for r in loaded.collect()] == [1]
+    assert fs.list_children(spark, folder) == before

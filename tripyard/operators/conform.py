@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.operators.constraints import domain_violations
 from tripyard.schema import FACT_NAMES, RAW_TO_FACT, TRIPS
-from tripyard.session import ensure_checkpoint_dir
+from tripyard.session import Staged, ensure_checkpoint_dir
 
 # Fact column -> raw column holding its value before the cast.
 FACT_SOURCE = {fact: raw for raw, fact, _ in RAW_TO_FACT}
@@ -58,16 +61,23 @@ def assign_serial_ids(
     rows are checkpointed to the shared checkpoint folder so the numbering is
     computed once; the row count of each partition (one number per partition,
     the only thing that reaches the driver) gives each partition its offset.
+    Jobs that write the rows and are done use ``numbered_trips``, which leaves
+    nothing behind.
     """
-    return assign_serial_ids_with_count(df, start, id_column, num_partitions)[0]
+    ensure_checkpoint_dir(df.sparkSession)
+    return _add_offsets(_numbered_ranges(df, num_partitions).checkpoint(eager=True), start, id_column)[0]
 
 
-def assign_serial_ids_with_count(
-    df: DataFrame, start: int | F.Column, id_column: str = "trip_id", num_partitions: int | None = None
-) -> tuple[DataFrame, int]:
-    """As assign_serial_ids, also returning the number of rows numbered."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+@contextmanager
+def numbered_trips(df: DataFrame, start: int) -> Iterator[tuple[DataFrame, int]]:
+    """The rows with ids as ``assign_serial_ids`` gives them, and their number.  They are
+    staged as Parquet until the ``with`` block ends."""
+    with Staged(_numbered_ranges(df), "numbered") as numbered:
+        yield _add_offsets(numbered, start, "trip_id")
+
+
+def _numbered_ranges(df: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """The rows with the number of their range of the fact order and their position in it."""
     order = fact_order(df)
     tagged = df.withColumn("__tb", F.monotonically_increasing_id())
     # Without an explicit count the ranges start at spark.sql.shuffle.partitions
@@ -75,20 +85,23 @@ def assign_serial_ids_with_count(
     # order, so numbering within each resulting partition is still correct.
     keys = [*order, F.col("__tb")]
     ranged = tagged.repartitionByRange(num_partitions, *keys) if num_partitions else tagged.repartitionByRange(*keys)
-    ranged = ranged.sortWithinPartitions(*order, F.col("__tb"))
-    numbered = ranged.withColumn("__pid", F.spark_partition_id()).withColumn(
+    ranged = ranged.sortWithinPartitions(*order, F.col("__tb")).drop("__tb")
+    return ranged.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__pos", F.monotonically_increasing_id() - F.shiftleft(F.col("__pid").cast("bigint"), 33)
     )
-    numbered = numbered.checkpoint(eager=True)
-    sizes = dict(numbered.groupBy("__pid").count().collect())
-    offsets, total = [], 0
-    for pid in range(max(sizes, default=-1) + 1):
-        offsets.append(total)
-        total += sizes.get(pid, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]), F.col("__pid") + 1)
-    start_col = start if isinstance(start, F.Column) else F.lit(start)
-    out = numbered.withColumn(id_column, (start_col + offset + F.col("__pos")).cast("bigint"))
-    return out.select(id_column, *[c for c in df.columns]), total
+
+
+def _add_offsets(numbered: DataFrame, start: int | F.Column, id_column: str) -> tuple[DataFrame, int]:
+    """Ids from positions: each range starts where the one before it ends."""
+    sizes = sorted(numbered.groupBy("__pid").count().collect())
+    firsts = accumulate((n for _, n in sizes), initial=0)
+    offsets = numbered.sparkSession.createDataFrame(
+        [(pid, first) for (pid, _), first in zip(sizes, firsts, strict=False)], "__pid int, __first long"
+    )
+    start = start if isinstance(start, F.Column) else F.lit(start)
+    out = numbered.join(F.broadcast(offsets), "__pid")  # one row per range
+    ids = (start + F.col("__first") + F.col("__pos")).cast("bigint").alias(id_column)
+    return out.select(ids, *[c for c in numbered.columns if c not in ("__pid", "__pos")]), sum(n for _, n in sizes)
 
 
 def next_id(stored: DataFrame | None, id_column: str = "trip_id") -> int:

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast
+from tripyard.functions.joins import BROADCAST_MAX_ROWS
 from tripyard.schema import TableSpec
 
 INT_MIN, INT_MAX = -2147483648, 2147483647
@@ -126,25 +126,18 @@ def is_orphan(columns: list[str]) -> Column:
 def check_foreign_keys(df: DataFrame, references: list[tuple[str, DataFrame, str]], group_by: list[str]) -> DataFrame:
     """(group columns..., column_name, key_value, rows) for non-NULL keys without a parent.
 
-    Each row is exploded into one (column, value) pair per reference and
-    partially aggregated before the shuffle; the anti join then runs against the
-    small set of parent keys.  A row missing in two columns counts under each.
+    Rows are flagged against the small sets of parent keys in the scan; only orphans
+    are then turned into one row per missing key, and partially aggregated before the
+    shuffle.  A row missing in two columns counts under each.
     """
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("key_value")) for c, _, _ in references])
+    columns = [c for c, _, _ in references]
+    flagged = with_missing_parent_flags(df.select(*group_by, *columns), references)
+    missing = F.array(
+        *[F.when(F.col(f"missing_{c}"), F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("key_value"))) for c in columns]
     )
-    counts = (
-        df.select(*group_by, pairs.alias("p"))
-        .select(*group_by, "p.column_name", "p.key_value")
-        .where(F.col("key_value").isNotNull())
-        .groupBy(*group_by, "column_name", "key_value")
+    return (
+        flagged.where(is_orphan(columns))
+        .select(*group_by, F.explode(F.filter(missing, lambda pair: pair.isNotNull())).alias("p"))
+        .groupBy(*group_by, "p.column_name", "p.key_value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    parents = None
-    for c, parent, key in references:
-        p = parent.select(F.lit(c).alias("column_name"), F.col(key).cast("bigint").alias("key_value"))
-        parents = p if parents is None else parents.unionByName(p)
-    parents = bounded_broadcast(parents.where(F.col("key_value").isNotNull()).distinct())
-    return counts.join(parents, ["column_name", "key_value"], "left_anti").select(
-        *group_by, "column_name", "key_value", "rows"
-    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.cleaning import clean_trips
-from tripyard.operators.conform import assign_serial_ids_with_count
+from tripyard.operators.conform import numbered_trips
 from tripyard.operators.constraints import is_orphan, with_missing_parent_flags
 from tripyard.plans.common import CLEAN_TRIPS_SQL, clean_trip_records
 from tripyard.plans.lake_jobs import clean_month, latest_month, source_months
@@ -27,7 +27,7 @@ from tripyard.plans.warehouse_jobs import (
     staged_month_fits,
 )
 from tripyard.schema import FACT_NAMES, MONTH_COLUMN, TRIPS, WAREHOUSE
-from tripyard.session import fresh_work_dir, materialize
+from tripyard.session import Staged, fresh_work_dir
 from tripyard.sources import fs, lake, tables
 from tripyard.sources.warehouse import WITHDRAWN, Warehouse
 
@@ -52,11 +52,11 @@ def replace_fact_month(
     if any((b.name, b.delivery) == (month, delivery) for b in warehouse.current("trips")):
         return "loaded"
     raw, clean, quarantine = _zones(lake_root)
-    staged = stage_fact_month(clean_trips(corrected), references, month)
-    if staged_month_fits(staged):
-        lake.land_raw_month(spark, corrected, raw, month)
-        clean_month(spark, raw, clean, month)
-    finish_fact_month(warehouse, staged, references, month, quarantine, month, delivery)
+    with stage_fact_month(clean_trips(corrected), references, month) as staged:
+        if staged_month_fits(staged):
+            lake.land_raw_month(spark, corrected, raw, month)
+            clean_month(spark, raw, clean, month)
+        finish_fact_month(warehouse, staged, references, month, quarantine, month, delivery)
     return warehouse.load_status(f"{month}~{delivery}") or "loaded"
 
 
@@ -130,18 +130,18 @@ def release_quarantined_trips(warehouse: Warehouse, references: References, quar
 def _decide(warehouse: Warehouse, orphans: DataFrame, references: References, folder: str) -> bool:
     """Write down which orphans are released, with their ids, and which remain."""
     spark, columns = warehouse.spark, [c for c, _, _ in references]
-    flagged = materialize(with_missing_parent_flags(orphans, references))
-    known = flagged.where(~is_orphan(columns)).select(*FACT_NAMES, MONTH_COLUMN)
-    months = source_months(known)
-    if not months:
-        return False
-    numbered, _ = assign_serial_ids_with_count(known, warehouse.next_trip_id())
-    lake.land_months(spark, numbered, f"{folder}/released")
-    failed = F.filter(F.array(*[F.when(F.col(f"missing_{c}"), F.lit(c)) for c in columns]), lambda c: c.isNotNull())
-    remaining = flagged.where(is_orphan(columns)).select(*FACT_NAMES, failed.alias("failed_keys"), MONTH_COLUMN)
-    for month in months:  # a month may have no orphans left
-        lake.land_raw_month(spark, remaining, f"{folder}/remaining", month)
-    fs.write_text(spark, f"{folder}/_DECIDED", " ".join(months))
+    with Staged(with_missing_parent_flags(orphans, references), "orphans") as flagged:
+        known = flagged.where(~is_orphan(columns)).select(*FACT_NAMES, MONTH_COLUMN)
+        months = source_months(known)
+        if not months:
+            return False
+        with numbered_trips(known, warehouse.next_trip_id()) as (numbered, _):
+            lake.land_months(spark, numbered, f"{folder}/released")
+        failed = F.filter(F.array(*[F.when(F.col(f"missing_{c}"), F.lit(c)) for c in columns]), lambda c: c.isNotNull())
+        remaining = flagged.where(is_orphan(columns)).select(*FACT_NAMES, failed.alias("failed_keys"), MONTH_COLUMN)
+        for month in months:  # a month may have no orphans left
+            lake.land_raw_month(spark, remaining, f"{folder}/remaining", month)
+        fs.write_text(spark, f"{folder}/_DECIDED", " ".join(months))
     return True
 
 

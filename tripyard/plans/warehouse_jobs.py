@@ -20,10 +20,10 @@ from tripyard.functions.joins import bounded_broadcast
 from tripyard.functions.timecols import date_of, month_of
 from tripyard.operators.conform import (
     assign_serial_ids,
-    assign_serial_ids_with_count,
     conform_trips,
     fits_fact_types,
     next_id,
+    numbered_trips,
     renamed_trips,
 )
 from tripyard.operators.constraints import (
@@ -55,7 +55,7 @@ from tripyard.plans.common import (
 )
 from tripyard.plans.lake_jobs import clean_month, latest_month, source_months
 from tripyard.schema import DIMENSIONS, FACT_NAMES, RAW_TO_FACT, TRIPS, WAREHOUSE, TableSpec
-from tripyard.session import fresh_work_dir, materialize
+from tripyard.session import Staged, fresh_work_dir, materialize
 from tripyard.sources import fs, lake, tables
 from tripyard.sources.lookup_csv import scan_lookup_csv
 from tripyard.sources.warehouse import Warehouse, create_catalog_tables
@@ -351,16 +351,16 @@ def fact_references(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
 
 def stage_fact_month(
     clean: DataFrame, references: list[tuple[str, DataFrame, str]], month: str, prepared: bool = False
-) -> DataFrame:
+) -> Staged:
     """One pass over a month of clean trips: fact-typed values with their fit and
-    missing-parent flags, checkpointed to the shared checkpoint folder."""
+    missing-parent flags, staged until the month is loaded."""
     clean = clean.where(F.col("source_month") == month) if "source_month" in clean.columns else clean
     renamed = renamed_trips(clean)
     casts = {fact: t for _, fact, t in RAW_TO_FACT}
     typed = renamed.select(
         fits_fact_types(renamed).alias("__fits"), *[F.col(c).try_cast(casts[c]).alias(c) for c in FACT_NAMES]
     )
-    return materialize(with_missing_parent_flags(typed, references, prepared=prepared))
+    return Staged(with_missing_parent_flags(typed, references, prepared=prepared), "month")
 
 
 def staged_month_fits(staged: DataFrame) -> bool:
@@ -389,8 +389,8 @@ def finish_fact_month(
     lake.write_month(orphans, quarantine_root, month)
     loadable = staged.where(~is_orphan(cols)).select(*FACT_NAMES)
     start = warehouse.next_trip_id()
-    numbered, count = assign_serial_ids_with_count(loadable, start)
-    folder = warehouse.write_batch("trips", numbered, batch, delivery)
+    with numbered_trips(loadable, start) as (numbered, count):
+        folder = warehouse.write_batch("trips", numbered, batch, delivery)
     warehouse.mark_max_id(folder, start + count - 1 if count else None)
     warehouse.record_load(batch, "loaded")
     return warehouse.read_batch("trips", folder)
@@ -415,11 +415,11 @@ def load_fact_month(
     twice; the resumable jobs pass the month itself.
 
     The source month is read once: a staging pass writes the conformed values
-    with their fit and parent flags to the shared checkpoint folder, and the
+    with their fit and parent flags to the shared work folder, and the
     domain check, the quarantine and the numbering all read that stage.
     """
-    staged = stage_fact_month(clean, references, month, prepared)
-    return finish_fact_month(warehouse, staged, references, month, quarantine_root, batch or f"{month}-{fs_token()}")
+    with stage_fact_month(clean, references, month, prepared) as staged:
+        return finish_fact_month(warehouse, staged, references, month, quarantine_root, batch or f"{month}-{fs_token()}")
 
 
 def fs_token() -> str:
@@ -447,7 +447,7 @@ def resume_fact_loads(
         return []
     parents = prepare_parent_keys(references)
 
-    def stage(m: str) -> DataFrame:
+    def stage(m: str) -> Staged:
         src = clean_months[m] if isinstance(clean_months, dict) else clean_months
         return stage_fact_month(src, parents, m, prepared=True)
 
@@ -456,7 +456,8 @@ def resume_fact_loads(
     with ThreadPoolExecutor(max_workers=max(1, concurrent_months)) as pool:
         staged = [pool.submit(stage, m) for m in todo]
         for m, future in zip(todo, staged):
-            finish_fact_month(warehouse, future.result(), parents, m, quarantine_root, batch=m)
+            with future.result() as rows:
+                finish_fact_month(warehouse, rows, parents, m, quarantine_root, batch=m)
     return todo
 
 
@@ -687,36 +688,37 @@ def reload_duplicate_detection(spark: SparkSession, root: str) -> DataFrame:
     side), so a row repeated many times is one join key, not a skewed one, and
     the stored fact is first cut to the pickup dates the new rows have.
     """
-    new = materialize(
+    counted = (
         conform_trips(clean_trip_records(spark, root), keep=["source_month"])
         .groupBy("source_month", *FACT_NAMES)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # Only stored rows on a pickup date of the new rows can match; the dates are
-    # few (bounded by the calendar), so they prune the stored fact before its shuffle.
-    dates = new.select(date_of("pickup_datetime").alias("__d")).distinct()
-    stored_all = tables.warehouse_trips(spark, root).select(*FACT_NAMES)
-    stored = (
-        stored_all.join(bounded_broadcast(dates), date_of(stored_all["pickup_datetime"]).eqNullSafe(F.col("__d")), "left_semi")
-        .distinct()
-    )
-    a, b = new.alias("a"), stored.alias("b")
-    cond = None
-    for c in FACT_NAMES:
-        e = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
-        cond = e if cond is None else cond & e
-    hits = a.join(b, cond, "left_semi").groupBy("source_month").agg(F.sum("n").alias("already_stored"))
-    totals = new.groupBy("source_month").agg(F.sum("n").alias("new_rows"))
-    months = tables.trip_records(spark, root).select("source_month").distinct()
-    return (
-        months.join(totals, "source_month", "left")
-        .join(hits, "source_month", "left")
-        .select(
-            "source_month",
-            F.coalesce("new_rows", F.lit(0)).cast("bigint").alias("new_rows"),
-            F.coalesce("already_stored", F.lit(0)).cast("bigint").alias("already_stored"),
+    with Staged(counted, "counted") as new:
+        # Only stored rows on a pickup date of the new rows can match; the dates are
+        # few (bounded by the calendar), so they prune the stored fact before its shuffle.
+        dates = new.select(date_of("pickup_datetime").alias("__d")).distinct()
+        stored_all = tables.warehouse_trips(spark, root).select(*FACT_NAMES)
+        stored = (
+            stored_all.join(bounded_broadcast(dates), date_of(stored_all["pickup_datetime"]).eqNullSafe(F.col("__d")), "left_semi")
+            .distinct()
+        )
+        a, b = new.alias("a"), stored.alias("b")
+        cond = None
+        for c in FACT_NAMES:
+            e = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+            cond = e if cond is None else cond & e
+        hits = a.join(b, cond, "left_semi").groupBy("source_month").agg(F.sum("n").alias("already_stored"))
+        totals = new.groupBy("source_month").agg(F.sum("n").alias("new_rows"))
+        months = tables.trip_records(spark, root).select("source_month").distinct()
+        return materialize(
+            months.join(totals, "source_month", "left")
+            .join(hits, "source_month", "left")
+            .select(
+                "source_month",
+                F.coalesce("new_rows", F.lit(0)).cast("bigint").alias("new_rows"),
+                F.coalesce("already_stored", F.lit(0)).cast("bigint").alias("already_stored"),
+            )
         )
-    )
 
 
 RELOAD_DUPLICATE_DETECTION_SQL = f"""

@@ -6,7 +6,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tripyard.sources import fs
 
 
 def get_session(app_name: str = "tripyard", master: str | None = None, conf: dict | None = None) -> SparkSession:
@@ -66,6 +68,25 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+class Staged:
+    """Rows of any number, written once as Parquet to a new folder of the shared work area.
+
+    ``with Staged(df, "purpose") as rows`` reads them from there, as often as needed and
+    only the columns needed; the folder is removed when the block ends.
+    """
+
+    def __init__(self, df: DataFrame, purpose: str):
+        self.spark, self.schema = df.sparkSession, df.schema
+        self.path = fresh_work_dir(self.spark, purpose)
+        df.write.parquet(self.path)
+
+    def __enter__(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def __exit__(self, *_: object) -> None:
+        fs.delete_folder(self.spark, self.path)
+
+
 def object_store_settings(endpoint: str | None = None, path_style_access: bool = True) -> dict[str, str]:
     """Session settings for an S3-compatible store through Hadoop's s3a connector.
 

@@ -58,6 +58,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def _normal(uri: str) -> str:
     """One spelling per location: ``file:///x`` and ``file:/x`` compare equal."""
     uri = uri.rstrip("/")

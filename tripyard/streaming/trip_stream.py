@@ -28,7 +28,7 @@ from tripyard.functions.joins import bounded_broadcast
 from tripyard.functions.money import MONEY, cents
 from tripyard.functions.timecols import hour_start, month_start
 from tripyard.operators.cleaning import clean_trips
-from tripyard.operators.conform import assign_serial_ids_with_count, conform_trips
+from tripyard.operators.conform import conform_trips, numbered_trips
 from tripyard.operators.constraints import is_orphan, prepare_parent_keys, with_missing_parent_flags
 from tripyard.schema import FACT_NAMES, MONTH_COLUMN, RAW_NAMES_WITH_MONTH, RAW_SCHEMA
 from tripyard.sources import fs, lake
@@ -235,8 +235,8 @@ def stream_fact_append(
         lake.overwrite_parquet(orphans, f"{quarantine_root.rstrip('/')}/batch={name}")
         loadable = flagged.where(~is_orphan(cols)).select(*FACT_NAMES)
         start = warehouse.next_trip_id()
-        numbered, count = assign_serial_ids_with_count(loadable, start)
-        folder = warehouse.write_batch("trips", numbered, name, delivery)
+        with numbered_trips(loadable, start) as (numbered, count):
+            folder = warehouse.write_batch("trips", numbered, name, delivery)
         warehouse.mark_max_id(folder, start + count - 1 if count else None)
 
     return stream_months(spark, raw_root, checkpoint, load, None, processing_time, wait)
