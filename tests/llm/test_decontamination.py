@@ -47,6 +47,14 @@ def test_equals_brute_force(spark):
     assert got[1]["spans"] and got[8]["item_ids"] == ["3"]
 
 
+@pytest.mark.parametrize("group_bytes", [1, 1000, 1 << 20])
+def test_many_small_automata_find_the_same(spark, group_bytes):
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    order = lambda df: sorted(df.collect(), key=lambda r: r["doc_id"])
+    got = find_benchmark_passages(documents(spark), items, automaton_chars=20, group_bytes=group_bytes)
+    assert order(got) == order(find_benchmark_passages(documents(spark), items))
+
+
 def test_empty_tables_and_size_bound(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     rows = find_benchmark_passages(documents(spark), none).collect()
