@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 
@@ -31,6 +32,13 @@ CASES = {
     "<select><option selected hidden>Choose<option>one</select>": "Choose",
     "a<select multiple><optgroup label=Fruit><option>fig<option label=plum>x</select>b": "a\nFruit\nfig\nplum\nb",
     "<select size=2><option>x<option>y</select>": "x\ny",
+    "<div style='visibility:hidden'>x<p style='visibility: visible'>seen <i>too</i></p>x</div>": "seen too",
+    "<div style='display:none'>x<p style='visibility: visible'>x</p></div><p style='visibility:hidden'>x<select><option>x</select>": "",
+    "<details>x<summary>More</summary>x<p>x<summary>x</summary></details><details open><summary>Less</summary>b</details>": "More\nLess\nb",
+    "<dialog>x<p>x</dialog><dialog open>asked</dialog>": "asked",
+    "<table><tr><th colspan=2>Name<th>Age<tr><td>Al<td>Bo<td>7</table>": "Name    Age\nAl  Bo  7",
+    "<table><tr><td rowspan=2>both<td>a<td>b<tr><td>c<td>d<tr><td>e<td>f<td>g</table>": "both  a  b\n      c  d\ne     f  g",
+    "<table><tr><td colspan=999999>A wide title<tr><td>a<td>b<tr><td rowspan=0 colspan=x>c<td>d</table>": "A wide title\na  b\nc  d",
     None: "",
     "": "",
 }
@@ -62,6 +70,16 @@ def test_no_visible_word_is_lost_or_repeated():
         assert sorted(w for w in text.split() if w[0] == "w") == sorted(words), "".join(parts)
 
 
+def test_deep_lists_and_wide_spans_take_little_time():
+    begin = time.process_time()
+    text = page_text("".join(f"<ul><li>w{k}" for k in range(5000)))
+    assert [line.split()[-1] for line in text.split("\n") if line] == [f"w{k}" for k in range(5000)]
+    assert len(text) < 100 * 5000
+    rows = "<tr>" + "<td colspan=1000 rowspan=1000>a" * 3
+    assert page_text(f"<table>{rows * 700}</table>").split() == ["a"] * 2100
+    assert time.process_time() - begin < 5
+
+
 def test_deep_nesting_and_table(spark):
     assert page_text("<div>" * 20_000 + "deep") == "deep"
     rows = [(1, "x", "<p>a"), (2, "y", None)]

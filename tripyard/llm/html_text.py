@@ -10,11 +10,13 @@ left out with everything in them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import zip_longest
+from itertools import accumulate, zip_longest
 from textwrap import wrap
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,14 +58,25 @@ ENDED_BY = {
 }
 #: End tags that reach out of a cell.
 TABLE_PARTS = frozenset("tr table thead tbody tfoot body html".split())
-_HIDDEN = re.compile(r"(?i)(display\s*:\s*none|visibility\s*:\s*hidden)")
+_HIDDEN = re.compile(r"(?i)display\s*:\s*none")
+_VISIBILITY = re.compile(r"(?i)visibility\s*:\s*(visible|hidden|collapse)")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 #: Longer lines of aligned cells continue on the next line of their column.
 WIDEST_CELL = 60
+#: Cells that span columns or rows are placed within this many columns.
+WIDEST_TABLE = 1000
+#: Lists and quotes nested deeper are not indented further.
+DEEPEST_INDENT = 20
 #: A table with these in a cell lays out a page; its columns are not aligned.
 LAYOUT = frozenset("table section article header footer nav aside main form".split())
 
 
+class _Cell(NamedTuple):
+    lines: list[str]
+    across: int = 1
+    down: int = 1
+
+
 class _Box:
     """Finished lines, the line being written, and the cells or rows of a table."""
 
@@ -74,8 +87,8 @@ class _Box:
         self.lines: list[str] = []
         self.line: list[str] = []
         self.apart = self.layout = False
-        self.cells: list[list[str]] = []
-        self.rows: list[list[list[str]]] = []
+        self.cells: list[_Cell] = []
+        self.rows: list[list[_Cell]] = []
 
     def end_line(self, apart: bool = False, kept: bool = False) -> None:
         text = "".join(self.line)
@@ -138,10 +151,15 @@ class _Choice:
 
 
 class _Element:
-    __slots__ = ("tag", "hidden", "box", "items")
+    """An open element.  ``hidden`` holds for all that is in it; ``invisible`` until an
+    element in it is made visible; ``closed`` for all but the first summary in it."""
+
+    __slots__ = ("tag", "hidden", "invisible", "closed", "summarized", "box", "items", "span")
 
-    def __init__(self, tag: str, hidden: bool, box: _Box, items: _Items):
-        self.tag, self.hidden, self.box, self.items = tag, hidden, box, items
+    def __init__(self, tag: str, hidden: bool, box: _Box, items: _Items, invisible: bool = False):
+        self.tag, self.hidden, self.invisible, self.box, self.items = tag, hidden, invisible, box, items
+        self.closed = self.summarized = False
+        self.span = 1, 1
 
 
 class PageText(HTMLParser):
@@ -165,7 +183,7 @@ class PageText(HTMLParser):
         if tag in ("td", "th") and self.open[-1].tag != "tr":
             self.handle_starttag("tr", [])
         parent = self.open[-1]
-        if not parent.hidden:
+        if not (parent.hidden or parent.closed):
             parent.box.layout |= tag in LAYOUT
             if tag == "br" and self.depth["pre"]:
                 parent.box.line.append("\n")
@@ -174,9 +192,12 @@ class PageText(HTMLParser):
         if tag in VOID:
             return
         values = dict(attrs)
-        hidden = tag in UNSEEN or "hidden" in values or bool(_HIDDEN.search(values.get("style") or ""))
+        style = values.get("style") or ""
+        hidden = tag in UNSEEN or "hidden" in values or bool(_HIDDEN.search(style)) or tag == "dialog" and "open" not in values
+        visibility = _VISIBILITY.findall(style)
         if self.depth["svg"]:
-            hidden |= tag in UNDRAWN or values.get("display") == "none" or values.get("visibility") == "hidden"
+            hidden |= tag in UNDRAWN or values.get("display") == "none"
+            visibility = visibility or _VISIBILITY.findall(f"visibility:{values.get('visibility')}")
             if tag == "text" and not parent.hidden:
                 parent.box.end_line(kept=self.depth["pre"] > 0)
             elif tag == "tspan" and not parent.hidden and not values.keys().isdisjoint(("x", "y", "dy")):
@@ -188,12 +209,18 @@ class PageText(HTMLParser):
         elif tag == "option" and self.depth["select"]:
             self.choice.add(values, hidden, self.depth["optgroup"] > 0)
             hidden = False  # the chosen option is shown even so
-        hidden |= parent.hidden
+        hidden |= parent.hidden or parent.closed and (tag != "summary" or parent.summarized)
+        parent.summarized |= tag == "summary"
+        invisible = visibility[-1].lower() != "visible" if visibility else parent.invisible
         items = parent.items
         if tag in ("ul", "ol", "menu"):
             first = values.get("start") or "1"
             items = _Items(tag == "ol", int(first) if re.fullmatch(r"-?[0-9]{1,9}", first) else 1)
-        self.open.append(_Element(tag, hidden, _Box(tag == "table") if tag in BOXES else parent.box, items))
+        element = _Element(tag, hidden, _Box(tag == "table") if tag in BOXES else parent.box, items, invisible)
+        element.closed = tag == "details" and "open" not in values
+        if tag in ("td", "th"):
+            element.span = _number(values.get("colspan")), _number(values.get("rowspan"))
+        self.open.append(element)
         self.depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -206,8 +233,9 @@ class PageText(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.depth["svg"] and not (self.depth["text"] or self.depth["foreignobject"]):
             return  # only text elements of a drawing are drawn
-        if not self.open[-1].hidden:
-            self.open[-1].box.line.append(data)
+        element = self.open[-1]
+        if not (element.hidden or element.invisible or element.closed):
+            element.box.line.append(data)
 
     def _end_open(self, tags: set[str], shields: frozenset | set[str], outermost: bool = False) -> None:
         """Close the nearest (or outermost) of ``tags`` with what is in it, as far as the first shield."""
@@ -241,7 +269,7 @@ class PageText(HTMLParser):
                 self.choice.texts[-1] = " ".join(filter(None, box.lines))
             return
         if tag == "select":
-            shown = self.choice.shown()
+            shown = [] if element.invisible else self.choice.shown()
             if self.choice.is_list and shown:
                 outer.end_line(kept=self.depth["pre"] > 0)
                 outer.put(shown)
@@ -251,26 +279,29 @@ class PageText(HTMLParser):
         if tag != "table":
             outer.layout |= box.layout
         if tag in ("td", "th"):
-            outer.cells.append(box.lines)
+            outer.cells.append(_Cell(box.lines, *element.span))
         elif tag == "tr":
             if box.lines:  # text between cells
                 outer.put(box.lines)
             if outer.is_table:
                 outer.rows.append(box.cells)
-            elif any(box.cells):
+            elif any(cell.lines for cell in box.cells):
                 outer.put(_table_lines([box.cells], box.layout))
         elif tag == "li":
             mark = element.items.mark()
             if box.lines:
-                outer.put(_indented(box.lines, mark))
+                outer.put(_indented(box.lines, mark, self._is_deep()))
         elif tag == "table":
             lines = box.lines + _table_lines(box.rows, box.layout)
             if lines:
                 outer.put(lines)
         elif box.lines:
-            outer.put(_indented(box.lines, "" if tag == "caption" else "  "))
+            outer.put(box.lines if tag == "caption" or self._is_deep() else _indented(box.lines, "  "))
         outer.apart |= tag in APART
 
+    def _is_deep(self) -> bool:
+        return self.depth["li"] + self.depth["dd"] + self.depth["blockquote"] >= DEEPEST_INDENT
+
     def text(self, page: str) -> str:
         self.feed(page)
         self.close()
@@ -281,26 +312,64 @@ class PageText(HTMLParser):
         return "\n".join(box.lines)
 
 
-def _indented(lines: list[str], mark: str) -> list[str]:
+def _number(value: str | None) -> int:
+    """Columns or rows that a cell spans."""
+    return min(max(int(value), 1), WIDEST_TABLE) if re.fullmatch(r"[0-9]{1,9}", value or "") else 1
+
+
+def _indented(lines: list[str], mark: str, deep: bool = False) -> list[str]:
+    if deep:
+        return [mark + lines[0], *lines[1:]]
     room = " " * len(mark)
     return [(room if k else mark) + line if line else "" for k, line in enumerate(lines)]
 
 
-def _table_lines(rows: list[list[list[str]]], layout: bool) -> list[str]:
+def _placed(rows: list[list[_Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """The cells of each row with the columns they begin in and end before: cells from
+    rows above that reach down move later ones on."""
+    taken: dict[int, int] = {}  # column -> last row taken by a cell that began above
+    placed = []
+    for k, row in enumerate(rows):
+        column, cells = 0, []
+        for lines, across, down in row:
+            while taken.get(column, -1) >= k:
+                column += 1
+            after = column + across
+            if down > 1 and after <= WIDEST_TABLE:
+                taken.update(dict.fromkeys(range(column, after), k + down - 1))
+            cells.append((column, after, lines))
+            column = after
+        placed.append(cells)
+    return placed
+
+
+def _table_lines(rows: list[list[_Cell]], layout: bool) -> list[str]:
     """Rows of cells in aligned columns; tables that lay out a page go cell by cell."""
-    rows = [row for row in rows if any(row)]
-    one_row = len(rows) == 1 and any(len(cell) > 1 or cell and len(cell[0]) > WIDEST_CELL for cell in rows[0])
-    if layout or one_row or max(map(len, rows), default=0) < 2:
-        return [line for row in rows for cell in row for line in cell]
-    rows = [[[part for line in cell for part in _folded(line)] for cell in row] for row in rows]
-    # A longer word does not widen its column, which would fill up every other row.
-    widths = [max(len(line) for cell in column for line in cell or [""]) for column in zip_longest(*rows, fillvalue=[])]
-    widths = [min(width, WIDEST_CELL) for width in widths]
-    return [
-        "  ".join(text.ljust(width) for text, width in zip(line, widths, strict=False)).rstrip()
-        for row in rows
-        for line in zip_longest(*row, fillvalue="")
+    placed = [row for row in _placed(rows) if any(lines for _, _, lines in row)]
+    one_row = len(placed) == 1 and any(len(cell) > 1 or cell and len(cell[0]) > WIDEST_CELL for _, _, cell in placed[0])
+    columns = sorted({column for row in placed for column, _, _ in row})
+    if layout or one_row or len(columns) < 2:
+        return [line for row in placed for _, _, cell in row for line in cell]
+    # Columns in which no cell begins take no room: cells are known by their first and last column.
+    cells = [
+        [(bisect_left(columns, a), bisect_left(columns, b) - 1, [part for line in lines for part in _folded(line)]) for a, b, lines in row]
+        for row in placed
     ]
+    # A longer word does not widen its column, which would fill up every other row.
+    widths = [0] * len(columns)
+    for first, last, lines in sorted((cell for row in cells for cell in row), key=lambda cell: cell[1] - cell[0]):
+        room = sum(widths[first:last]) + 2 * (last - first)
+        widths[last] = max(widths[last], min(max(map(len, lines), default=0), WIDEST_CELL) - room)
+    begins = list(accumulate((width + 2 for width in widths), initial=0))
+    out = []
+    for row in cells:
+        for texts in zip_longest(*(lines for _, _, lines in row), fillvalue=""):
+            line = ""
+            for (first, _, _), text in zip(row, texts, strict=True):
+                if text:
+                    line = (line and line + "  ").ljust(begins[first]) + text
+            out.append(line.rstrip())
+    return out
 
 
 def _folded(line: str) -> list[str]:
