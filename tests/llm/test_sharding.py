@@ -1,9 +1,10 @@
+import time
 from collections import Counter
 
 import numpy as np
 
 from tests.llm.texts import ROWS, documents
-from tripyard.llm.sharding import draw_counts, shuffle_into_shards
+from tripyard.llm.sharding import _draw_left, draw_counts, shuffle_into_shards
 
 
 def test_every_row_once_in_even_gapless_shards(spark):
@@ -43,3 +44,23 @@ def test_counts_of_more_than_a_billion_rows():
     counts = draw_counts(partitions, blocks, 1)
     assert counts.sum(axis=1).tolist() == partitions and counts.sum(axis=0).tolist() == blocks
     assert abs(counts[0, 0] - 600_000) < 5_000
+
+
+def test_counts_of_fifty_billion_rows_take_seconds():
+    begin = time.process_time()
+    partitions, blocks = [500_000_000] * 100, [1_000_000_000] * 50
+    counts = draw_counts(partitions, blocks, 1)
+    assert counts.sum(axis=1).tolist() == partitions and counts.sum(axis=0).tolist() == blocks
+    deviation = (500_000_000 * 0.02 * 0.98 * 0.99) ** 0.5
+    assert 0.9 < np.std(counts - 10_000_000) / deviation < 1.1
+    assert time.process_time() - begin < 20
+
+
+def test_large_draws_follow_the_same_law_as_small_ones():
+    rng = np.random.default_rng(5)
+    for left, right, rows in [(30, 70, 20), (5, 3, 7), (1000, 9000, 9500), (1, 1, 1), (4, 6, 0), (4, 6, 10)]:
+        ours = np.array([_draw_left(rng, left, right, rows) for _ in range(20_000)])
+        numpy = rng.hypergeometric(left, right, rows, 20_000)
+        assert abs(ours.mean() - numpy.mean()) <= 0.05 * max(1, numpy.std())
+        assert abs(ours.std() - numpy.std()) <= 0.05 * max(1, numpy.std())
+        assert ours.min() >= max(0, rows - right) and ours.max() <= min(rows, left)

@@ -28,20 +28,39 @@ def draw_counts(partition_rows: list[int], block_rows: list[int], seed: int) ->
     rng, room = np.random.default_rng(seed), np.array(block_rows, np.int64)
     matrix = np.zeros((len(partition_rows), len(room)), np.int64)
     for k, rows in enumerate(partition_rows):
-        while rows and room.sum() >= NUMPY_ROWS:  # draw the places themselves, some at a time
-            some = min(rows, 5_000_000)
-            places = rng.choice(int(room.sum()), some, replace=False, shuffle=False)
-            drawn = np.bincount(np.searchsorted(room.cumsum(), places, "right"), minlength=len(room))
-            matrix[k] += drawn
-            room -= drawn
-            rows -= some
-        if rows:
-            drawn = rng.multivariate_hypergeometric(room, rows, method="marginals")
-            matrix[k] += drawn
-            room -= drawn
+        matrix[k] = _deal(rng, room, rows)
+        room -= matrix[k]
     return matrix
 
 
+def _deal(rng: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
+    """How many of ``rows`` rows each block gets; blocks too large for numpy are split in halves first."""
+    if room.sum() < NUMPY_ROWS:
+        return rng.multivariate_hypergeometric(room, rows, method="marginals")
+    if len(room) == 1:
+        return np.array([rows])
+    half = len(room) // 2
+    left = _draw_left(rng, int(room[:half].sum()), int(room[half:].sum()), rows)
+    return np.concatenate([_deal(rng, room[:half], left), _deal(rng, room[half:], rows - left)])
+
+
+def _draw_left(rng: np.random.Generator, left: int, right: int, rows: int) -> int:
+    """One hypergeometric count: how many of ``rows`` places fall among the ``left`` ones.
+
+    The probabilities follow from their ratios, starting at the most likely count.  Counts
+    over nine standard deviations away are below the precision of a double.
+    """
+    total = left + right
+    mode = (rows + 1) * (left + 1) // (total + 2)
+    reach = 60 + int(9 * (rows * (left / total) * (right / total) * ((total - rows) / (total - 1))) ** 0.5)
+    counts = np.arange(max(0, rows - right, mode - reach), min(rows, left, mode + reach) + 1, dtype=np.float64)
+    now, after = counts[:-1], counts[1:]
+    steps = np.log((left - now) / after * (rows - now) / (right - rows + after))
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    chances = np.cumsum(np.exp(logs - logs.max()))
+    return int(counts[np.searchsorted(chances, rng.random() * chances[-1], "right")])
+
+
 def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, max_block_rows: int = 1_000_000) -> DataFrame:
     """``row`` (all columns of the input, whatever their names), shard and slot.
 
