@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.llm import tables
 from tripyard.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -397,7 +398,7 @@ def render_pages(pages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["row", "text"])
 
     rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in pages.columns if c != "html")).alias("row"), "html")
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, text string")
+    return rows.mapInArrow(run, tables.schema_with_row(rows, "text string"))
 
 
 def visible_page_text(spark: SparkSession, root: str) -> DataFrame:
