@@ -1,5 +1,6 @@
 import pytest
 
+from tests.conftest import plan_text
 from tripyard.operators.dimensions import published_code_lists, seed_code_dimensions
 from tripyard.session import object_store_settings
 from tripyard.sources.warehouse import Warehouse, create_catalog_tables
@@ -25,6 +26,15 @@ def test_catalog_tables_read_the_batches_of_a_warehouse(spark, tmp_path):
         assert spark.sql("SELECT * FROM wh_batches.vendor").count() == k + 1 == warehouse.read("vendor").count()
 
 
+def test_joins_with_lookups_do_not_deal_out_the_trips(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    warehouse.create()
+    warehouse.insert_rows("vendor", spark.createDataFrame([(1, "one")], "vendor_id int, vendor_name string"), "first")
+    create_catalog_tables(spark, "wh_joins", str(tmp_path / "wh"))
+    plan = plan_text(spark.sql("SELECT * FROM wh_joins.trips LEFT JOIN wh_joins.vendor USING (vendor_id)"))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_published_code_lists_seed_the_small_dimensions(spark):
     c = published_code_lists(spark)
     rows = seed_code_dimensions(c["vendor_codes"], c["rate_codes"], c["payment_codes"]).collect()

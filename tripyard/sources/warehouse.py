@@ -110,6 +110,9 @@ def create_catalog_tables(spark: SparkSession, database: str, location: str) ->
             spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS " + ", ".join(f"PARTITION ({BATCH}='{b}')" for b in sorted(gone)))
         if current:
             spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({BATCH}='{b}')" for b in current))
+        # Without its size, a lookup counts as too large to broadcast, and joins would deal the
+        # trips out by their few vendors or boroughs.  Only file sizes are read.
+        spark.sql(f"ANALYZE TABLE {qualified} COMPUTE STATISTICS NOSCAN")
         spark.catalog.refreshTable(qualified)
         names.append(qualified)
     return names
