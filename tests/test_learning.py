@@ -2,6 +2,7 @@
 against held-out error thresholds, forecast and clusters by their shape."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -158,3 +159,17 @@ def test_equal_fares_do_not_deviate(spark, tmp_path):
     trips_df(spark, [trip(fare_amount=12.1)] * 7).write.parquet(str(tmp_path / "trip_records.parquet"))
     row = zone_fare_outliers(spark, str(tmp_path)).first()
     assert (row.trips, row.mean_fare, row.std_fare, row.outliers) == (7, 12.1, 0.0, 0)
+
+
+@pytest.mark.parametrize("predict", [learning.predict_fare_amount])
+def test_more_training_rows_make_more_tasks(spark, small, monkeypatch, predict):
+    partitions, fit = [], learning.Pipeline.fit
+
+    def counted_fit(self, rows):
+        partitions.append(rows.rdd.getNumPartitions())
+        return fit(self, rows)
+
+    monkeypatch.setattr(learning, "ROWS_PER_TASK", 50, raising=False)
+    monkeypatch.setattr(learning.Pipeline, "fit", counted_fit)
+    predict(spark, small, max_iter=1)
+    assert partitions[0] > spark.sparkContext.defaultParallelism
