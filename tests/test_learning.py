@@ -161,7 +161,7 @@ def test_equal_fares_do_not_deviate(spark, tmp_path):
     assert (row.trips, row.mean_fare, row.std_fare, row.outliers) == (7, 12.1, 0.0, 0)
 
 
-@pytest.mark.parametrize("predict", [learning.predict_fare_amount, learning.predict_trip_duration])
+@pytest.mark.parametrize("predict", [learning.predict_fare_amount, learning.predict_trip_duration, learning.predict_tip_given])
 def test_more_training_rows_make_more_tasks(spark, small, monkeypatch, predict):
     partitions, fit = [], learning.Pipeline.fit
 
