@@ -4,6 +4,7 @@ dimensions are broadcast, and fact rows are never shuffled for a join."""
 import re
 
 from tests.conftest import data_dir, plan_text
+from tests.rows import trip, trips_df
 from tripyard.plans import learning, quality, zones
 from tripyard.plans.common import clean_trip_records
 from tripyard.sources import lake
@@ -30,6 +31,15 @@ def test_reconciliation_joins_parents_by_broadcast_only(spark, small):
     assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_only_rows_with_a_repeated_hash_are_grouped_by_all_columns(spark, tmp_path):
+    nan, zero = trip(fare_amount=float("nan"), VendorID=None), trip(extra=0.0, source_month="2024-04")
+    rows = [trip(), trip(), trip(tip_amount=3.0), nan, nan, nan, zero, trip(extra=-0.0, source_month="2024-04")]
+    trips_df(spark, rows).write.parquet(f"{tmp_path}/trip_records.parquet")
+    report = quality.duplicate_trip_report(spark, str(tmp_path))
+    assert sorted((r.source_month, r.VendorID or 0, r.copies) for r in report.collect()) == [("2024-03", 0, 3), ("2024-03", 1, 2), ("2024-04", 1, 2)]
+    assert "LeftSemi" in plan_text(report)
+
+
 def test_ordered_preview_is_a_top_k(spark, small):
     df = lake.preview_rows(clean_trip_records(spark, small), 10, ["tpep_pickup_datetime"])
     assert "TakeOrderedAndProject" in plan_text(df)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripyard.functions.joins import BROADCAST_MAX_ROWS
 from tripyard.functions.money import MONEY, cents
 from tripyard.functions.rules import clean_condition, rule_failed, validity_rules
 from tripyard.functions.text import MISSING_TOKENS, SENTINELS, strip_whitespace
@@ -20,6 +21,7 @@ from tripyard.plans.common import (
     clean_trip_records,
 )
 from tripyard.schema import RAW_COLUMNS, RAW_FOREIGN_KEYS, RAW_NAMES_WITH_MONTH
+from tripyard.session import materialize
 from tripyard.sources import tables
 
 
@@ -62,11 +64,19 @@ FROM trip_records WHERE strftime(tpep_pickup_datetime, '%Y-%m') <> source_month
 def duplicate_trip_report(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows occurring more than once (NULLs and NaNs equal), with their number of copies.
 
-    A groupBy on all columns: the partial aggregate collapses copies before the
-    shuffle, so a row repeated millions of times costs one map-side entry.
+    Most rows occur once, and a table of whole rows takes much memory.  So rows are
+    counted by a 64-bit hash first, and only those whose hash repeats are grouped by all
+    columns.  Both times the partial aggregate collapses copies before the shuffle, so a
+    row repeated millions of times costs one map-side entry.
     """
+    trips = tables.trip_records(spark, root)
+    row_hash = F.xxhash64(*RAW_NAMES_WITH_MONTH).alias("row_hash")
+    repeated = trips.groupBy(row_hash).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("row_hash")
+    repeated = materialize(repeated)
+    few = repeated.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
     return (
-        tables.trip_records(spark, root)
+        trips.withColumn("row_hash", row_hash)
+        .join(repeated.hint("broadcast" if few else "shuffle_hash"), "row_hash", "left_semi")
         .groupBy(*RAW_NAMES_WITH_MONTH)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
