@@ -31,6 +31,7 @@ from tripyard.operators.cleaning import clean_trips
 from tripyard.operators.conform import conform_trips, numbered_trips
 from tripyard.operators.constraints import is_orphan, prepare_parent_keys, with_missing_parent_flags
 from tripyard.schema import FACT_NAMES, MONTH_COLUMN, RAW_NAMES_WITH_MONTH, RAW_SCHEMA
+from tripyard.session import Staged
 from tripyard.sources import fs, lake
 from tripyard.sources.warehouse import Warehouse
 
@@ -229,14 +230,15 @@ def stream_fact_append(
         delivery = f"epoch-{epoch}"
         if any((b.name, b.delivery) == (name, delivery) for b in warehouse.current("trips")):
             return
-        flagged = with_missing_parent_flags(conform_trips(clean_trips(rows)), parents, prepared=True)
         failed = F.filter(F.array(*[F.when(F.col(f"missing_{c}"), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
-        orphans = flagged.where(is_orphan(cols)).select(*FACT_NAMES, failed.alias("failed_keys"))
-        lake.overwrite_parquet(orphans, f"{quarantine_root.rstrip('/')}/batch={name}")
-        loadable = flagged.where(~is_orphan(cols)).select(*FACT_NAMES)
-        start = warehouse.next_trip_id()
-        with numbered_trips(loadable, start) as (numbered, count):
-            folder = warehouse.write_batch("trips", numbered, name, delivery)
+        # Staged, the month is cleaned and matched with its parents once for all that follows.
+        with Staged(with_missing_parent_flags(conform_trips(clean_trips(rows)), parents, prepared=True), "month") as flagged:
+            orphans = flagged.where(is_orphan(cols)).select(*FACT_NAMES, failed.alias("failed_keys"))
+            lake.overwrite_parquet(orphans, f"{quarantine_root.rstrip('/')}/batch={name}")
+            loadable = flagged.where(~is_orphan(cols)).select(*FACT_NAMES)
+            start = warehouse.next_trip_id()
+            with numbered_trips(loadable, start) as (numbered, count):
+                folder = warehouse.write_batch("trips", numbered, name, delivery)
         warehouse.mark_max_id(folder, start + count - 1 if count else None)
 
     return stream_months(spark, raw_root, checkpoint, load, None, processing_time, wait)
