@@ -2,8 +2,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ROWS, documents
+from tripyard.llm import repeated_passages
 from tripyard.llm.repeated_passages import remove_repeated_passages
 
 
@@ -35,8 +37,9 @@ def shared_passages(seed):
     return rows + [(500, passages[-1] * 3), (501, "é" * 400)]
 
 
-@pytest.mark.parametrize("frequent", [50_000, 10])
-def test_equals_brute_force(spark, frequent):
+@pytest.mark.parametrize(("frequent", "held"), [(50_000, 0), (10, 4_000_000), (10, 0)])
+def test_equals_brute_force(spark, monkeypatch, frequent, held):
+    monkeypatch.setattr(repeated_passages, "HELD", held, raising=False)
     rows = ROWS + shared_passages(3)
     cut = remove_repeated_passages(documents(spark, rows).repartition(4), frequent=frequent).collect()
     got = {r["row"]["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in cut}
@@ -44,6 +47,13 @@ def test_equals_brute_force(spark, frequent):
     assert sum(r["n_removed"] > 0 for r in cut) > 40
 
 
+def test_frequent_passages_are_found_whole(spark):
+    passage = "".join(random.Random(5).choices("abcdefgh ", k=450))
+    docs = documents(spark, [(i, f"{i} {passage} {i}") for i in range(30)]).select("doc_id", F.lit(1).alias("row"), "text")
+    spans = repeated_passages.find_repeated_passages(docs, frequent=10).collect()
+    assert len(spans) == 30 and max(len(r["spans"]) for r in spans) < 20  # it holds 251 windows
+
+
 def test_whole_characters_repeated_rows_and_empty_table(spark):
     rows = shared_passages(4)
     cut = remove_repeated_passages(documents(spark, rows), whole_characters=True).collect()

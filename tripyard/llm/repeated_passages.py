@@ -26,6 +26,8 @@ from tripyard.llm import tables
 from tripyard.llm.words import SpanHash, mix, text_slices
 
 WINDOW, LEAD = 200, 32
+#: Hashes of repeated windows that a task holds at most: 32 MB.
+HELD = 4_000_000
 _SPAN = WINDOW - LEAD + 1  # positions in a window at which a lead can begin
 
 
@@ -128,21 +130,25 @@ def _repeated(values: np.ndarray) -> np.ndarray:
     return again
 
 
+def _passages(ids: np.ndarray, begins: np.ndarray, row: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """doc_id, start and end of the runs of neighbouring windows; these are given by their
+    row, of which ``ids`` and ``begins`` have document and position, and their place in it."""
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(row))[: len(first)] - 1
+    owner = row[first]
+    columns = [ids[owner], begins[owner] + at[first], begins[owner] + at[last] + WINDOW]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
+
+
 def _compare_neighbours(suffixes: DataFrame, at_once: int = 1000) -> DataFrame:
     """doc_id, start and end of the repeated passages among sorted suffixes."""
 
     def compare(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         hashes, row, at = _window_hashes([r[2] for r in rows])
         again = _repeated(hashes)
-        row, at = row[again], at[again]
-        new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(row))[: len(first)] - 1
-        ids, begins = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
-        owner = row[first]
-        columns = [ids[owner], begins[owner] + at[first], begins[owner] + at[last] + WINDOW]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
+        return _passages(np.array([r[0] for r in rows]), np.array([r[1] for r in rows]), row[again], at[again])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lead, rows = None, []
@@ -160,20 +166,43 @@ def _compare_neighbours(suffixes: DataFrame, at_once: int = 1000) -> DataFrame:
 
 
 def _match_windows(suffixes: DataFrame) -> DataFrame:
-    """The same for leading bytes too frequent for one task: windows meet by their hash,
-    counted before they are exchanged."""
+    """The same for leading bytes too frequent for one task: windows meet by their hash.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Each task counts its windows before they are exchanged.  Frequent leading bytes mostly
+    stand in the same few passages, so the hashes that repeat are few; up to ``HELD`` of
+    them go to every task, which then finds whole passages.  Beyond, each window is joined.
+    """
+    suffixes = tables.saved(suffixes, "frequent-suffixes")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
+            hashes, times = np.unique(_window_hashes(batch.column(3).to_pylist())[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], ["hash", "n"])
+
+    counts = suffixes.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    again = tables.saved(counts.where("n > 1").select("hash"), "repeated-windows")
+
+    if again.count() <= HELD:
+        hashes = np.asarray(again.toArrow().column(0)).astype(np.int64)
+        known = suffixes.sparkSession.sparkContext.broadcast(np.sort(hashes.view(np.uint64)))
+
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
                 hashes, row, at = _window_hashes(batch.column(3).to_pylist())
-                ids, begins = np.asarray(batch.column(1)), np.asarray(batch.column(2))
-                columns = [pa.array(hashes.view(np.int64)), pa.array(ids[row]), pa.array(begins[row] + at)]
-                yield pa.RecordBatch.from_arrays(columns, ["hash", "doc_id", "start"])
+                found = np.searchsorted(known.value, hashes) < np.searchsorted(known.value, hashes, "right")
+                yield _passages(np.asarray(batch.column(1)), np.asarray(batch.column(2)), row[found], at[found])
+
+        return suffixes.mapInArrow(mark, "doc_id long, start long, end long")
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, row, at = _window_hashes(batch.column(3).to_pylist())
+            ids, begins = np.asarray(batch.column(1)), np.asarray(batch.column(2))
+            columns = [pa.array(hashes.view(np.int64)), pa.array(ids[row]), pa.array(begins[row] + at)]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "doc_id", "start"])
 
-    found = suffixes.mapInArrow(run, "hash long, doc_id long, start long")
-    again = found.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
-    return found.join(again, "hash").select("doc_id", "start", (F.col("start") + WINDOW).alias("end"))
+    found = suffixes.mapInArrow(windows, "hash long, doc_id long, start long").join(again, "hash")
+    return found.select("doc_id", "start", (F.col("start") + WINDOW).alias("end"))
 
 
 def find_repeated_passages(docs: DataFrame, frequent: int = 50_000) -> DataFrame:
