@@ -89,3 +89,17 @@ def test_odd_rows_and_no_rows(spark):
     rows = [(text, None) for _, text in ROWS]
     assert found(spark, rows, least=2) == plain(rows, 2)
     assert found(spark, [], least=2) == [] == found(spark, [(None, None)], least=1)
+
+
+def test_windows_come_added_up_and_without_rare_runs_of_four(spark):
+    texts = ["a b c"] * 5 + ["b c d"] * 5 + ["a b c d"]
+    docs = spark.createDataFrame([(t, "a lang") for t in texts], "text string, lang string").repartition(3)
+    windows = collocations.count_windows(docs, 5).collect()
+    assert sorted(tuple(r) for r in windows) == [
+        ("a lang", "a", "b", "c", "", 6),
+        ("a lang", "b", "c", "", "", 5),
+        ("a lang", "b", "c", "d", "", 6),
+        ("a lang", "c", "", "", "", 5),
+        ("a lang", "c", "d", "", "", 6),
+        ("a lang", "d", "", "", "", 6),
+    ]
