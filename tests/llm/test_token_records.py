@@ -1,12 +1,23 @@
 import os
+import random
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.texts import ROWS, documents
-from tripyard.llm.token_records import frame, index_token_records, read_frames, with_token_offsets, write_token_records
+from tripyard.llm import token_records
+from tripyard.llm.token_records import (
+    Vocabulary,
+    frame,
+    index_token_records,
+    read_frames,
+    with_token_offsets,
+    write_token_records,
+)
 from tripyard.session import fresh_work_dir
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -56,3 +67,39 @@ def test_damage_is_noticed():
         damaged[at] ^= 1
         with pytest.raises(ValueError):
             list(read_frames(memoryview(bytes(damaged))))
+
+
+def test_white_space_anywhere_is_encoded_as_the_library_does():
+    # Random texts made up for the test.
+    parts = ["a", "Bc", "it's", "\u6f22", "7", ".", "<|endoftext|>", " ", " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\u3000", "\x1c", "\x85", "\u0120"]
+    rng = random.Random(1)
+    texts = ["", " ", *("".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5000))]
+    vocabulary = Vocabulary(PATH)
+    expected = [[*vocabulary.tokenizer.encode(t, add_special_tokens=False).ids, 0] for t in texts]
+    assert [np.frombuffer(t, "<u2").tolist() for t in vocabulary.encode_all(pa.array(texts), 0)] == expected
+
+
+def test_looking_up_known_words_costs_little_more_than_cutting_the_texts():
+    words = [f"w{i}" for i in range(50_000)]
+    rng = random.Random(1)
+    texts = [" ".join(rng.choices(words, k=1000)) for _ in range(1000)]
+    column, vocabulary = pa.array(texts), Vocabulary(PATH)
+    vocabulary.encode_all(column, 0)
+
+    def cpu_seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    cut = min(cpu_seconds(lambda: [t.split(" ") for t in texts]) for _ in range(5))
+    assert min(cpu_seconds(lambda: vocabulary.encode_all(column, 0)) for _ in range(5)) < 4 * cut
+
+
+def test_remembered_words_take_bounded_memory(monkeypatch):
+    monkeypatch.setattr(token_records, "MAX_BYTES", 20_000)
+    vocabulary = Vocabulary(PATH)
+    for i in range(50):
+        text = " ".join(f"{i}{'long' * 100}{k}" for k in range(20))
+        (tokens,) = vocabulary.encode_all(pa.array([text]), 0)
+        assert np.frombuffer(tokens, "<u2").tolist() == [*vocabulary.tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        assert vocabulary.words.nbytes + vocabulary.ids.nbytes < 40_000

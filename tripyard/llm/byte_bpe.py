@@ -55,7 +55,7 @@ class WordCache(dict):
         return ids
 
 
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 def encode_by_words(text: str, words: WordCache) -> bytes:
@@ -71,7 +71,7 @@ def encode_by_words(text: str, words: WordCache) -> bytes:
 
 
 def _uneven(text: str, words: WordCache) -> bytes:
-    first, *rest = _SINGLE_SPACE.split(text)
+    first, *rest = SINGLE_SPACE.split(text)
     parts = [words.encode(first)] if first else []
     for part in rest:
         parts.append(words.encode(" " + part) if part[-1].isspace() else words[part])

@@ -17,20 +17,27 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripyard.llm import tables
-from tripyard.llm.byte_bpe import MAX_WORDS, WordCache, encode_by_words
+from tripyard.llm.byte_bpe import SINGLE_SPACE
 from tripyard.session import fresh_work_dir
 
 _HEAD = struct.Struct("<QI")
 _CHECKSUM = struct.Struct("<I")
+#: Bytes of words and their ids remembered by one worker process, about two million words.
+MAX_BYTES = 64 << 20
+#: Bytes of text encoded at once.
+SLICE_BYTES = 4 << 20
+_SPACE = r"[\s\x0B\x1C-\x1F\x85\p{Z}]"
+#: White space beside a space or at an end of the text.
+_UNEVEN = f"^{_SPACE}|{_SPACE}$| {_SPACE}|{_SPACE} "
 
 
 def masked_checksum(data: bytes) -> int:
@@ -58,43 +65,89 @@ def read_frames(content: memoryview) -> Iterator[tuple[int, memoryview]]:
         at += length + 17
 
 
+def split_texts(texts: pa.Array) -> pa.Array:
+    """Cut every text at its single spaces between other characters, where a piece of the
+    vocabulary's split pattern always begins, so that the stretches can be encoded one by one."""
+    uneven = pc.match_substring_regex(texts, _UNEVEN)
+    if not uneven.true_count:
+        return pc.split_pattern(texts, " ")
+    cut = pa.array([SINGLE_SPACE.split(t) for t in texts.filter(uneven).to_pylist()], pa.list_(texts.type))
+    order = np.argsort(uneven.to_numpy(zero_copy_only=False), kind="stable")
+    return pa.concat_arrays([pc.split_pattern(texts.filter(pc.invert(uneven)), " "), cut]).take(pa.array(np.argsort(order)))
+
+
+def binary_array(lengths: np.ndarray, data: np.ndarray) -> pa.Array:
+    offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 class Vocabulary:
-    """A tokenizers file; every distinct word is encoded once and remembered."""
+    """A tokenizers file, with the ids of the words met so far.
+
+    Words and ids are Arrow columns: the words of many texts are looked up at once, and
+    millions of them take little memory."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.words = WordCache(lambda text: self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids))
         vocabulary = self.tokenizer.get_vocab()
         #: Whether a token begins with a space, which the vocabulary file writes as this letter.
         self.begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.begins_word[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.width).tobytes()
-
-    def learn(self, words: list[str]) -> None:
-        """Encode new words many at a time, and cut the ids where a token begins with a space."""
-        runs = [words[k : k + 1000] for k in range(0, len(words), 1000)]
-        found = self.tokenizer.encode_batch_fast([f" {' '.join(run)}" for run in runs], add_special_tokens=False)
-        for run, encoding in zip(runs, found, strict=True):
-            ids = np.array(encoding.ids, self.width)
-            starts = (np.flatnonzero(self.begins_word[ids]) * ids.itemsize).tolist()
-            packed = ids.tobytes()
-            self.words.update(zip(run, map(packed.__getitem__, map(slice, starts, [*starts[1:], len(packed)])), strict=True))
-
-    def encode_all(self, texts: list[str], end_id: int) -> list[bytes]:
-        split = [text.split(" ") for text in texts]
-        new = set(chain.from_iterable(split)).difference(self.words)
-        new = [w for w in new if w and not (w[0].isspace() or w[-1].isspace())]
-        if len(self.words) + len(new) > MAX_WORDS:
-            self.words.clear()
-            new = [w for w in set(chain.from_iterable(split)) if w and not (w[0].isspace() or w[-1].isspace())]
-        self.learn(new)
-        end = self._pack([end_id])
-        return [encode_by_words(t, self.words) + end if t else end for t in texts]
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def encode(self, text: str) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.width)
+
+    def encode_words(self, words: list[str]) -> pa.Array:
+        """Encode a space and each word, a thousand at a time, and cut the ids where a token
+        begins with a space.  Words have no spaces in them and no white space at their ends."""
+        runs = [self.encode(f" {' '.join(words[k : k + 1000])}") for k in range(0, len(words), 1000)]
+        ids = np.concatenate([np.empty(0, self.width), *runs])
+        starts = np.flatnonzero(self.begins_word[ids])
+        if len(starts) != len(words):
+            raise ValueError("the vocabulary does not begin a token at every space")
+        return binary_array(np.diff(starts, append=len(ids)) * ids.itemsize, ids)
+
+    def encode_stretches(self, stretches: list[str]) -> pa.Array:
+        """Encode a space and each stretch, whatever white space it has."""
+        ids = [self.encode(f" {s}") for s in stretches]
+        return binary_array(np.array([i.nbytes for i in ids], np.int64), np.concatenate([np.empty(0, self.width), *ids]))
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """Packed ids of a space and each of these distinct words; new ones are encoded and remembered."""
+        if self.words.nbytes + self.ids.nbytes > MAX_BYTES:
+            self.forget()
+        found = pc.index_in(words, value_set=self.words)
+        new = np.flatnonzero(found.is_null())
+        if len(new):
+            is_spaced = pc.match_substring_regex(words.take(new), f" |{_SPACE}$").to_numpy(zero_copy_only=False)
+            single, spaced = new[~is_spaced], new[is_spaced]
+            found = found.fill_null(0).to_numpy().copy()
+            found[np.concatenate((single, spaced))] = np.arange(len(self.words), len(self.words) + len(new))
+            single, spaced = words.take(single), words.take(spaced)
+            self.ids = pa.concat_arrays([self.ids, self.encode_words(single.to_pylist()), self.encode_stretches(spaced.to_pylist())])
+            self.words = pa.concat_arrays([self.words, single, spaced])
+        return self.ids.take(found)
+
+    def encode_all(self, texts: pa.Array, end_id: int) -> list[bytes]:
+        """Packed ids of every text, each followed by ``end_id``."""
+        parts = split_texts(texts.cast(pa.large_string()))
+        at, parts = parts.offsets.to_numpy(), parts.flatten()
+        is_first = np.zeros(len(parts), bool)
+        is_first[at[:-1]] = True
+        firsts = [self.encode(t).tobytes() for t in parts.filter(pa.array(is_first)).to_pylist()]
+        words = parts.filter(pa.array(~is_first)).dictionary_encode()
+        ids = self.look_up(words.dictionary).take(words.indices)
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(ids).to_numpy())))[at - np.arange(len(at))].tolist()
+        packed, end = memoryview(ids.buffers()[2] or b""), np.array([end_id], self.width).tobytes()
+        return [b"".join((first, packed[a:b], end)) for first, a, b in zip(firsts, ends, ends[1:], strict=False)]
 
 
 @cache
@@ -111,10 +164,11 @@ def write_token_records(docs: DataFrame, tokenizer_path: str, out: str, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_at(tokenizer_path)
         for batch in batches:
-            for k in range(0, len(batch), 500):
-                ids, texts = (c.to_pylist() for c in batch.slice(k, 500).columns)
+            rows = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
+            for k in range(0, len(batch), rows):
+                ids, texts = batch.slice(k, rows).columns
                 tokens = vocabulary.encode_all(texts, end_id)
-                records = [frame(i.to_bytes(8, "little", signed=True) + t) for i, t in zip(ids, tokens, strict=True)]
+                records = [frame(i.to_bytes(8, "little", signed=True) + t) for i, t in zip(ids.to_pylist(), tokens, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
